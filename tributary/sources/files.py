@@ -95,18 +95,25 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.format(fmt).load(table_path(folder, name, fmt))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 schema: T.StructType | None = None, fmt: str = "parquet",
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files named ``<name>.<fmt>`` as they arrive in ``folder``.
+def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
+                  pattern: str = "*.parquet", fmt: str = "parquet",
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files matching ``pattern`` as they arrive in ``folder``.
 
     ``files_per_trigger`` caps how many new files one micro-batch takes;
     ``None`` takes all that are waiting.
     """
-    schema = schema or SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.{fmt}")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if fmt == "csv":
         reader = reader.option("header", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.format(fmt).load(folder)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 schema: T.StructType | None = None, fmt: str = "parquet",
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the drops of table ``name`` (files ``<name>*.<fmt>``) in ``folder``."""
+    return stream_folder(spark, folder, schema or SCHEMAS[name], f"{name}*.{fmt}", fmt,
+                         files_per_trigger)
