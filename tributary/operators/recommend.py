@@ -39,13 +39,6 @@ def split_column(columns: list[Column], weights: list[float], names: list[str],
     return expr.otherwise(names[-1]) if expr is not None else F.lit(names[-1])
 
 
-def int_ids(df: DataFrame, *cols: str) -> DataFrame:
-    """Cast id columns to 32-bit integers, as ALS requires; others are dropped."""
-    for c in cols:
-        df = df.withColumn(c, F.col(c).try_cast("int"))
-    return df.where(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull()) if cols else df
-
-
 def fit_explicit(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 10,
                  max_iter: int = 5, reg: float = 0.1, seed: int = 42) -> ALSModel:
     """Factorise explicit star ratings; unseen ids get no prediction."""
@@ -80,7 +73,7 @@ def keep_known_ids(df: DataFrame, train: DataFrame, user: str, item: str) -> Dat
     """
     users = train.select(user).distinct()
     items = train.select(item).distinct()
-    return df.join(users, user, "left_semi").join(items, item, "left_semi")
+    return df.join(users, user, "left_semi").join(items, item, "left_semi").select(*df.columns)
 
 
 def flatten_recommendations(recs: DataFrame, key: str, target: str,
