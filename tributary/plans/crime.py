@@ -91,8 +91,8 @@ def convictions_by_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
 def convictions_sliding_window(spark: SparkSession, folder: str, size: str = "10 seconds",
                                slide: str = "5 seconds") -> DataFrame:
     """Convictions per sliding window of arrival time, largest first."""
-    out = windowed(reports(spark, folder), "received_at", size, slide,
-                   aggs=[F.sum(convictions()).alias("convictions")])
+    typed = reports(spark, folder).select("received_at", convictions().alias("_conv"))
+    out = windowed(typed, "received_at", size, slide, aggs=[F.sum("_conv").alias("convictions")])
     return out.orderBy(F.col("convictions").desc_nulls_last(), "window_start")
 
 

@@ -127,12 +127,19 @@ def followed_author_posts(spark: SparkSession, folder: str,
             .select("partition", "offset", "author", "text"))
 
 
-def approx_mention_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null authors per mention (HyperLogLog++)."""
+def approx_mention_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null authors per mention.
+
+    Mentions are many and most have few authors. A HyperLogLog++ sketch
+    accurate to 1% keeps a fixed buffer of about 12 KB per group, so with
+    millions of mentions the sketches outweigh the data; distinct (mention,
+    author) pairs followed by a count is exact and needs one row per pair,
+    combined on the map side at both steps.
+    """
     tagged = posts(spark, folder).select("author",
                                          F.explode(mentions(F.col("text"))).alias("mention"))
-    return tagged.groupBy("mention").agg(
-        F.approx_count_distinct("author", rsd).alias("distinct_authors"))
+    pairs = tagged.select("mention", "author").distinct()
+    return pairs.groupBy("mention").agg(F.count("author").alias("distinct_authors"))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------
@@ -214,6 +221,10 @@ SELECT to_timestamp(epoch_us(timestamp) // 3600000000 * 3600) AS window_start, k
 FROM hits GROUP BY 1, 2
 """
 
+APPROX_MENTION_REACH_SQL = _MENTIONS_SQL + """
+SELECT mention, count(DISTINCT author) AS distinct_authors FROM mentions GROUP BY mention
+"""
+
 FOLLOWED_AUTHOR_POSTS_SQL = _POSTS_SQL + """
 SELECT partition, "offset", author, text FROM posts
 WHERE author IN ('kaka_0_0', 'loka_0_1', 'mika_0_2')
