@@ -128,3 +128,67 @@ def test_report_validation_reasons(spark):
             ("a", "b", "c", "d", "0", "2016", "0", now)]
     out = validated_reports(spark.createDataFrame(rows, cols)).collect()
     assert [r.reason for r in out] == [None, "value", "year", "month", "value", "month"]
+
+
+def test_two_decimals_formats_single_values(spark):
+    from tributary.functions import two_decimals
+    df = _one_col(spark, [2.675, 1234.5, None, -0.005], "double")
+    assert _col_values(df, two_decimals("x")) == ["2.68", "1234.50", None, "-0.01"]
+
+
+def test_tokenize_modes(spark):
+    from tributary.plans.words import tokenize
+    df = spark.createDataFrame([(" a  B ", 1)], "value string, n int")
+    assert [r.word for r in tokenize(df, mode="space").collect()] == ["", "a", "", "B", ""]
+    assert [r.word for r in tokenize(df, mode="space_trim").collect()] == ["", "a", "", "B"]
+    assert [(r.n, r.word) for r in tokenize(df, mode="word", keep=["n"]).collect()] == [
+        (1, ""), (1, "a"), (1, "b")]
+
+
+def test_label_recommendations_dedupes_catalogue(spark):
+    from tributary.operators.recommend import label_recommendations
+    recs = spark.createDataFrame([(1, 10, 0.9), (1, 11, 0.5), (2, 10, 0.7)],
+                                 "user int, item int, rating float")
+    catalogue = spark.createDataFrame([(10, "x"), (10, "x"), (10, "y"), (12, "z")],
+                                      "item bigint, label string")
+    got = sorted((r.user, r.item, r.label)
+                 for r in label_recommendations(recs, catalogue, "item", "label").collect())
+    assert got == [(1, 10, "x"), (1, 10, "y"), (2, 10, "x"), (2, 10, "y")]
+    one = label_recommendations(recs, catalogue, "item", "label", user="user", user_value=2)
+    assert sorted(r.label for r in one.collect()) == ["x", "y"]
+
+
+def test_json_topic_round_trip(spark):
+    from tributary.sources.topics import decode_json_topic, encode_json_topic
+    ts = dt.datetime(2023, 11, 14, 22, 13, 20, 999000)
+    df = spark.createDataFrame([(1, 'a "q"', ts), (2, None, None)],
+                               "id bigint, name string, at timestamp")
+    msgs = encode_json_topic(df, "mysql-02", "people").collect()
+    assert msgs[0].topic == "mysql-02people" and msgs[0].key is None
+    assert msgs[0].value == '{"id":1,"name":"a \\"q\\"","at":1700000000999}'
+    assert msgs[1].value == '{"id":2,"name":null,"at":null}'
+    records = spark.createDataFrame([(0, i, bytearray(m.value.encode())) for i, m in enumerate(msgs)],
+                                    "partition int, offset bigint, value binary")
+    back = decode_json_topic(records, df.select("id", "name").schema).collect()
+    assert [(r.id, r.name) for r in back] == [(1, 'a "q"'), (2, None)]
+
+
+def test_read_csv_is_all_text_without_schema(spark, scratch):
+    from tributary.sources.files import read_csv
+    path = f"{scratch}/ratings.csv"
+    with open(path, "w") as out:
+        out.write("userID,movieId,rating\n1,2,3.5\n7,x,?\n")
+    df = read_csv(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] * 3
+    assert [tuple(r) for r in df.collect()] == [("1", "2", "3.5"), ("7", "x", "?")]
+
+
+def test_signals_keep_id_zero_unless_asked(spark):
+    from tributary.plans.purchases import signals_of
+    rows = [("1", 0, "a", 1, "d", 1.0, 0, "c"), ("2", 5, "b", 0, "d", 1.0, 3, "c"),
+            ("3", None, "b", 2, "d", 1.0, 3, "c"), ("4", 7, "b", 2, "d", 1.0, None, "c")]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, StockCode bigint, Description string, "
+                                        "Quantity bigint, InvoiceDate string, UnitPrice double, "
+                                        "CustomerID bigint, Country string")
+    assert [tuple(r) for r in signals_of(lines).collect()] == [(0, 0, 1)]
+    assert signals_of(lines, drop_zero_ids=True).count() == 0

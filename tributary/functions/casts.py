@@ -69,3 +69,12 @@ def mean_two_decimals(total: Column, n: Column) -> Column:
     signed = F.when(cents < 0, -rounded).otherwise(rounded)
     text = (signed / F.lit(100).cast("decimal(3,0)")).cast("decimal(38,2)").cast("string")
     return F.when(n > 0, text)
+
+
+def two_decimals(x: Column | str) -> Column:
+    """A number as text with exactly two decimals, rounded half away from zero.
+
+    NULL stays NULL (never the text "null"), and no thousands separators are
+    added.
+    """
+    return F.round(_col(x).cast("decimal(38,6)"), 2).cast("decimal(38,2)").cast("string")

@@ -105,6 +105,21 @@ def top_items_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
                                    model.getItemCol())
 
 
+def label_recommendations(recs: DataFrame, catalogue: DataFrame, item: str, label: str,
+                          user: str | None = None, user_value=None) -> DataFrame:
+    """Join recommendations to the distinct (item, label) pairs of a catalogue.
+
+    The catalogue is de-duplicated before the join, so an item with two
+    labels gives two rows and repeated catalogue rows give none extra; with
+    ``user`` only that user's rows are kept.
+    """
+    labels = catalogue.select(F.col(item).alias("_item"), label).distinct()
+    if user is not None:
+        recs = recs.where(F.col(user) == F.lit(user_value))
+    joined = recs.join(labels, recs[item] == labels["_item"]).drop("_item")
+    return joined.distinct()
+
+
 def model_path(spark, name: str) -> str:
     """A new versioned folder for a model under the shared folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -28,10 +28,24 @@ def project(df: DataFrame, columns: list[str], rename: dict[str, str] | None = N
     return df.select(*[F.col(c).alias(rename.get(c, c)) for c in columns])
 
 
-def sql_over(df: DataFrame, view: str, query: str) -> DataFrame:
-    """Register ``df`` (batch or stream) as a temporary view and run ``query``."""
+def sql_over(df: DataFrame, view: str, query: str, args: dict | None = None) -> DataFrame:
+    """Register ``df`` (batch or stream) as a temporary view and run ``query``.
+
+    ``args`` fill named parameter markers such as ``:year``.
+    """
     df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(query)
+    return df.sparkSession.sql(query, args=args) if args else df.sparkSession.sql(query)
+
+
+def follow_authors(posts: DataFrame, authors: list[str], on: str) -> DataFrame:
+    """Rows whose ``on`` is one of ``authors`` (exact text); NULL never matches.
+
+    The list is a parameter of bounded size, so it is broadcast and joined as
+    a semi join, which works on a stream as well as on a table.
+    """
+    spark = posts.sparkSession
+    followed = spark.createDataFrame([(a,) for a in authors], f"{on} string")
+    return posts.join(F.broadcast(followed), on, "left_semi").select(*posts.columns)
 
 
 def count_by(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tributary.functions import plain_count, whole_number
 from tributary.operators.ranking import leaderboard
-from tributary.operators.relational import count_by, project, sql_over
-from tributary.operators.windows import windowed
+from tributary.operators.relational import count_by, project, sql_over, sum_by
+from tributary.operators.windows import sliding_sum, tumbling_sum
 from tributary.session import new_run_dir
 from tributary.sources.files import read_table, stream_table
 from tributary.streaming.runner import run_to_completion
@@ -76,31 +76,29 @@ def convictions_by_category_for_year(spark: SparkSession, folder: str,
                                      year: str = "2016") -> DataFrame:
     """SQL over the report stream: convictions per major category for one year."""
     typed = reports(spark, folder, streaming=True).withColumn("convictions", convictions())
-    typed.createOrReplaceTempView("crime_reports_stream")
-    totals = spark.sql(CATEGORY_FOR_YEAR_QUERY, args={"year": year})
+    totals = sql_over(typed, "crime_reports_stream", CATEGORY_FOR_YEAR_QUERY, {"year": year})
     result = run_to_completion(totals, "convictions_by_category_for_year", mode="complete")
     return leaderboard(result, "convictions", ["major_category"])
 
 
 def convictions_by_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
     """Convictions per exact arrival timestamp (no window)."""
-    return reports(spark, folder).groupBy("received_at") \
-        .agg(F.sum(convictions()).alias("convictions"))
+    return sum_by(reports(spark, folder), ["received_at"], convictions(), "convictions")
 
 
 def convictions_sliding_window(spark: SparkSession, folder: str, size: str = "10 seconds",
                                slide: str = "5 seconds") -> DataFrame:
     """Convictions per sliding window of arrival time, largest first."""
     typed = reports(spark, folder).select("received_at", convictions().alias("_conv"))
-    out = windowed(typed, "received_at", size, slide, aggs=[F.sum("_conv").alias("convictions")])
+    out = sliding_sum(typed, "received_at", F.col("_conv"), "convictions", size, slide)
     return out.orderBy(F.col("convictions").desc_nulls_last(), "window_start")
 
 
 def convictions_tumbling_window(spark: SparkSession, folder: str,
                                 size: str = "10 seconds") -> DataFrame:
     """Convictions per non-overlapping window of arrival time."""
-    return windowed(reports(spark, folder), "received_at", size,
-                    aggs=[F.sum(convictions()).alias("convictions")])
+    typed = reports(spark, folder).select("received_at", convictions().alias("_conv"))
+    return tumbling_sum(typed, "received_at", F.col("_conv"), "convictions", size)
 
 
 def convictions_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import NON_WORD_RUN, has_keyword
-from tributary.operators.ranking import global_row_number, leaderboard
+from tributary.operators.ranking import global_row_number
+from tributary.operators.relational import follow_authors
 from tributary.operators.windows import windowed
 from tributary.sources.files import read_table, stream_table
 from tributary.sources.topics import decoded, drop_redeliveries
@@ -122,9 +123,8 @@ def followed_author_posts(spark: SparkSession, folder: str,
     The list is a parameter of bounded size, so it is joined as a broadcast
     semi join rather than shipped inside the filter expression.
     """
-    followed = spark.createDataFrame([(a,) for a in authors], "author string")
-    return (posts(spark, folder).join(F.broadcast(followed), "author", "left_semi")
-            .select("partition", "offset", "author", "text"))
+    return follow_authors(posts(spark, folder), list(authors), "author") \
+        .select("partition", "offset", "author", "text")
 
 
 def approx_mention_reach(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,14 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import epoch_millis, millis_to_text, whole_number
-from tributary.operators.recommend import (fit_implicit, keep_known_ids, load_model, model_path,
-                                           rmse, save_model, split_column, top_items_for,
-                                           top_items_per_user)
+from tributary.functions import millis_to_text, whole_number
+from tributary.operators.recommend import (fit_implicit, keep_known_ids, label_recommendations,
+                                           load_model, model_path, rmse, save_model,
+                                           split_column, top_items_for, top_items_per_user)
 from tributary.operators.relational import profile
 from tributary.session import new_run_dir
 from tributary.sources.changes import Cursor, capture_changes
 from tributary.sources.files import read_table, stream_folder
+from tributary.sources.topics import encode_json_topic
 from tributary.streaming.runner import BATCH_COLUMN, StreamRun, start_stream, written_batches
 
 log = logging.getLogger(__name__)
@@ -58,16 +59,23 @@ def retail_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "retail_sales")
 
 
-def is_purchase() -> Column:
-    """A line usable as a purchase: positive quantity, customer and stock code present."""
-    return ((F.col("Quantity") > 0) & F.col("CustomerID").isNotNull()
+def is_purchase(drop_zero_ids: bool = False) -> Column:
+    """A line usable as a purchase: positive quantity, customer and stock code present.
+
+    Id 0 is a real customer and item by default; ``drop_zero_ids`` treats it
+    as missing.
+    """
+    cond = ((F.col("Quantity") > 0) & F.col("CustomerID").isNotNull()
             & F.col("StockCode").isNotNull())
+    if drop_zero_ids:
+        cond = cond & (F.col("CustomerID") != 0) & (F.col("StockCode") != 0)
+    return cond
 
 
-def signals_of(lines: DataFrame) -> DataFrame:
+def signals_of(lines: DataFrame, drop_zero_ids: bool = False) -> DataFrame:
     """(CustomerID, StockCode, purch = 1) per purchase line; repeats stay."""
-    return lines.where(is_purchase()).select("CustomerID", "StockCode",
-                                             F.lit(1).cast("int").alias("purch"))
+    return lines.where(is_purchase(drop_zero_ids)).select(
+        "CustomerID", "StockCode", F.lit(1).cast("int").alias("purch"))
 
 
 def purchase_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,17 +288,9 @@ def purchase_change_rounds(spark: SparkSession, folder: str, hours: int = ROUND_
 
 def feed_messages(changes: DataFrame, prefix: str = FEED_PREFIX,
                   table: str = FEED_TABLE) -> DataFrame:
-    """Changed rows as bare JSON messages on topic ``prefix + table``.
-
-    Fields keep the table's column order, timestamps become epoch
-    milliseconds and NULLs are written as ``null``; the key is NULL.
-    """
-    body = F.struct("id", "customerid", "invoice_id", "socketcode",
-                    epoch_millis("create_ts").alias("create_ts"),
-                    epoch_millis("update_ts").alias("update_ts"))
-    return changes.select(F.lit(prefix + table).alias("topic"),
-                          F.lit(None).cast("binary").alias("key"),
-                          F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    """Changed rows as bare JSON messages on topic ``prefix + table``."""
+    return encode_json_topic(changes.select("id", "customerid", "invoice_id", "socketcode",
+                                            "create_ts", "update_ts"), prefix, table)
 
 
 def purchase_feed_encode(spark: SparkSession, folder: str, prefix: str = FEED_PREFIX,
@@ -334,14 +334,12 @@ def recommend_for_batch(batch: DataFrame, batch_id: int, model: ALSModel,
     customers = (decode_feed(batch).select(F.col("customerid").alias("_customer_text"))
                  .distinct().withColumn("_customer_int", whole_number("_customer_text")))
     recs = top_items_for(model, customers.select(F.col("_customer_int").alias("CustomerID")), k)
-    labels = catalogue.select(F.col("StockCode").alias("_item"), "Description")
-    labelled = (recs.join(customers, recs["CustomerID"] == customers["_customer_int"])
-                .join(labels, recs["StockCode"] == labels["_item"])
-                .select(recs["StockCode"].cast("int").alias("StockCode"),
-                        F.col("_customer_text").alias("customerid"),
-                        F.col("rating").cast("float").alias("rating"), "Description")
-                .distinct())
-    return labelled.withColumn("create_ts", F.current_timestamp()) \
+    named = (recs.join(customers, recs["CustomerID"] == customers["_customer_int"])
+             .select("StockCode", F.col("_customer_text").alias("customerid"), "rating"))
+    labelled = label_recommendations(named, catalogue, "StockCode", "Description")
+    return labelled.select(F.col("StockCode").cast("int"), "customerid",
+                           F.col("rating").cast("float"), "Description") \
+        .withColumn("create_ts", F.current_timestamp()) \
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 

@@ -31,6 +31,17 @@ def lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFram
     return read_table(spark, folder, "text_lines")
 
 
+SPLITTERS = {"space": split_spaces, "space_trim": split_spaces_trimmed, "word": normalized_words}
+
+
+def tokenize(df: DataFrame, text: str = "value", mode: str = "space",
+             keep: list[str] | None = None) -> DataFrame:
+    """One row per token of ``text`` under a named rule: ``space`` (every
+    piece between single spaces), ``space_trim`` (trailing empty pieces
+    dropped) or ``word`` (lowercased runs of ASCII word characters)."""
+    return words_of(df, SPLITTERS[mode], text, keep)
+
+
 def words_of(df: DataFrame, splitter, text: str = "value",
              keep: list[str] | None = None) -> DataFrame:
     """One row per word of ``text``, carrying the ``keep`` columns along."""

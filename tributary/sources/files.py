@@ -95,6 +95,34 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.format(fmt).load(table_path(folder, name, fmt))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan CSV files with a header; every column is a string unless ``schema`` is given."""
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def stream_lines(spark: SparkSession, path: str | None = None, fmt: str = "text",
+                 with_timestamp: bool = False, **options: str) -> DataFrame:
+    """Stream text lines as ``value`` (and ``timestamp`` when asked).
+
+    With ``fmt="text"`` new files in ``path`` are read line by line and, with
+    ``with_timestamp``, stamped with the micro-batch time. Other formats, such
+    as ``socket`` with ``host``, ``port`` and ``includeTimestamp``, pass
+    their options straight to Spark.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.format(fmt)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    lines = reader.load(path) if path is not None else reader.load()
+    if with_timestamp and fmt == "text":
+        lines = lines.withColumn("timestamp", F.current_timestamp())
+    return lines
+
+
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
                   pattern: str = "*.parquet", fmt: str = "parquet",
                   files_per_trigger: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.text import utf8_text
 
@@ -40,6 +41,32 @@ def decoded(records: DataFrame, key_name: str = "key", value_name: str = "value"
                           utf8_text("key").alias(key_name), utf8_text("value").alias(value_name))
 
 
+def decode_json_topic(records: DataFrame, schema: T.StructType,
+                      keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Parse each UTF-8 JSON value with the fixed ``schema`` and flatten it.
+
+    Field names match case-sensitively; missing fields, and fields whose JSON
+    type does not fit, are NULL; a value that is not a JSON object gives all
+    fields NULL. The ``keep`` columns are carried along.
+    """
+    parsed = F.from_json(utf8_text("value"), schema)
+    return records.select(*keep, parsed.alias("_json")).select(
+        *keep, *[F.col(f"_json.{f.name}").alias(f.name) for f in schema.fields])
+
+
+def encode_json_topic(df: DataFrame, prefix: str, table: str) -> DataFrame:
+    """Rows as bare JSON objects on topic ``prefix + table``, key NULL.
+
+    Fields keep the column order, timestamps become whole epoch milliseconds
+    and NULLs are written as ``null``.
+    """
+    fields = [F.unix_millis(F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+              for f in df.schema.fields]
+    return df.select(F.lit(prefix + table).alias("topic"), F.lit(None).cast("binary").alias("key"),
+                     F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+
+
 def replay_from(records: DataFrame, offsets: dict[int, int]) -> DataFrame:
     """Records of the chosen partitions from an inclusive starting offset.
 
