@@ -230,24 +230,44 @@ def purchase_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_change_capture(spark: SparkSession, folder: str,
                             after: dt.datetime | None = None,
-                            until: dt.datetime | None = None) -> DataFrame:
-    """Rows inserted or updated in ``(after, until]`` by ``update_ts``."""
-    return capture_changes(purchase_table(spark, folder), "update_ts", after, until)
+                            until: dt.datetime | None = None,
+                            run: str | None = None) -> DataFrame:
+    """Poll once for rows inserted or updated in ``(after, until]`` by ``update_ts``.
+
+    The captured rows are written to ``<run>/rounds/round=<n>`` and only then
+    is the cursor stored; the result is the written rows. Given the ``run``
+    of earlier polls, the poll continues after the stored cursor.
+    """
+    run = run or new_run_dir(spark, "purchase_change_capture")
+    cursor = Cursor(spark, f"{run}/cursor")
+    state = cursor.load()
+    seq = 0
+    if state is not None:
+        seq = state[0]
+        stored = state[1]["until"]
+        after = dt.datetime.fromisoformat(stored) if stored else after
+    rnd = poll_once(purchase_table(spark, folder), cursor, f"{run}/rounds", seq, after, until)
+    return spark.read.schema(read_table(spark, folder, "purchase_changes").schema) \
+        .parquet(f"{run}/rounds/round={rnd}")
 
 
 def poll_once(table: DataFrame, cursor: Cursor, output: str, seq: int,
-              after: dt.datetime | None, until: dt.datetime, ts_col: str = "update_ts") -> int:
+              after: dt.datetime | None, until: dt.datetime | None,
+              ts_col: str = "update_ts") -> int:
     """One polling round: capture rows in ``(after, until]``, write them to
     ``output/round=<n>`` and only then store the cursor.
 
-    A round that is re-run after a failure rewrites its own folder, so no row
-    is written twice. Returns the round number.
+    With an open ``until`` the stored cursor is the newest captured stamp, so
+    the next poll starts after it. A round that is re-run after a failure
+    rewrites its own folder, so no row is written twice. Returns the round.
     """
     rnd = seq + 1
-    captured = capture_changes(table, ts_col, after, until)
-    captured.withColumn("round", F.lit(rnd)).write.mode("overwrite") \
-        .parquet(f"{output}/round={rnd}")
-    cursor.store(rnd, {"until": until.isoformat()})
+    path = f"{output}/round={rnd}"
+    capture_changes(table, ts_col, after, until).write.mode("overwrite").parquet(path)
+    if until is None:
+        newest = table.sparkSession.read.parquet(path).agg(F.max(ts_col)).first()[0]
+        until = newest or after
+    cursor.store(rnd, {"until": until.isoformat() if until else None})
     return rnd
 
 
@@ -282,8 +302,8 @@ def purchase_change_rounds(spark: SparkSession, folder: str, hours: int = ROUND_
         after = until
         until = start + dt.timedelta(hours=hours * (seq + 1))
         seq = poll_once(table, cursor, f"{run}/rounds", seq, after, until)
-    return spark.read.parquet(f"{run}/rounds").select(
-        "id", F.col("round").cast("int"), "update_ts")
+    return spark.read.schema("id bigint, update_ts timestamp, round int") \
+        .parquet(f"{run}/rounds").select("id", "round", "update_ts")
 
 
 def feed_messages(changes: DataFrame, prefix: str = FEED_PREFIX,
