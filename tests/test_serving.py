@@ -110,3 +110,30 @@ def test_model_selection_picks_lowest_error(spark):
     assert next(r for r in rows if r.chosen) == best
     profile = purchases.purchase_residual_profile(spark, folder).first()
     assert profile.n > 0 and profile.min <= profile.mean <= profile.max
+
+
+def test_ranking_quality_matches_numpy_on_model_factors(spark):
+    import numpy as np
+
+    folder = scale_dir("sf0.001")
+    training = movies.MovieTraining.of(spark, folder)
+    got = movies.movie_ranking_quality(spark, folder, k=5).first()
+    users = {r.id: np.array(r.features) for r in training.model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in training.model.itemFactors.collect()}
+    liked: dict = {}
+    for r in training.test.where("rating >= 4.0").collect():
+        liked.setdefault(r.userID, set()).add(r.movieId)
+    precision, recall, hit = [], [], []
+    for user, relevant in liked.items():
+        if user in users:
+            ranked = sorted(items, key=lambda i: -float(users[user] @ items[i]))[:5]
+            hits = len(relevant & set(ranked))
+        else:
+            hits = 0
+        precision.append(hits / 5)
+        recall.append(hits / len(relevant))
+        hit.append(1.0 if hits else 0.0)
+    assert got.n_users == len(liked)
+    assert abs(got.precision_at_k - np.mean(precision)) < 1e-9
+    assert abs(got.recall_at_k - np.mean(recall)) < 1e-9
+    assert abs(got.hit_rate - np.mean(hit)) < 1e-9

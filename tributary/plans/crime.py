@@ -110,6 +110,19 @@ def convictions_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_reports")))
 
 
+REPORT_COLUMNS = ["lsoa_code", "borough", "major_category", "minor_category", "value", "year",
+                  "month", "received_at"]
+
+
+def crime_duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows received more than once (a file dropped twice), with copies.
+
+    Totals count every copy; this report shows which rows inflate them.
+    """
+    return (reports(spark, folder).groupBy(*REPORT_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+
+
 def rejection_reason() -> Column:
     """Why a report row is unusable, or NULL for a good row.
 
@@ -205,6 +218,12 @@ SELECT borough,
 FROM typed GROUP BY 1, 2, 3
 """
 
+CRIME_DUPLICATE_REPORTS_SQL = """
+SELECT lsoa_code, borough, major_category, minor_category, value, year, month, received_at,
+       count(*) AS copies
+FROM crime_reports GROUP BY ALL HAVING count(*) > 1
+"""
+
 CRIME_REPORT_VALIDATION_SQL = r"""
 SELECT lsoa_code, borough, major_category, minor_category, value, year, month, received_at,
   CASE WHEN NOT coalesce(regexp_matches(trim(value), '^[0-9]+$'), false) THEN 'value'

@@ -74,6 +74,16 @@ def hashtag_feed(spark: SparkSession, folder: str) -> DataFrame:
     return run_to_completion(feed, "hashtag_feed", mode="append")
 
 
+def hashtag_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtag occurrences per hour of post time, from a stream in update mode."""
+    tags = posts(spark, folder, streaming=True).select(
+        "timestamp", F.explode(hashtags(F.col("text"))).alias("hashtag"))
+    counts = windowed(tags, "timestamp", "1 hour", keys=["hashtag"],
+                      aggs=[F.count(F.lit(1)).alias("n")])
+    return run_to_completion(counts, "hashtag_counts_hourly", mode="update",
+                             keys=["window_start", "hashtag"])
+
+
 def trending_mentions(spark: SparkSession, folder: str, size: str = TRENDING_SIZE,
                       slide: str = TRENDING_SLIDE) -> DataFrame:
     """Mention counts per sliding window of post time, largest first.
@@ -180,6 +190,14 @@ SELECT partition, "offset", author AS key, hashtag AS value FROM tags
 WHERE starts_with(hashtag, '#')
 """
 
+HASHTAG_COUNTS_HOURLY_SQL = _HASHTAGS_SQL + """
+SELECT to_timestamp(epoch_us(p.timestamp) // 3600000000 * 3600) AS window_start,
+       to_timestamp(epoch_us(p.timestamp) // 3600000000 * 3600 + 3600) AS window_end,
+       t.hashtag, count(*) AS n
+FROM tags t JOIN posts p USING (partition, "offset")
+WHERE starts_with(t.hashtag, '#') GROUP BY 1, 2, 3
+"""
+
 _MENTIONS_SQL = _POSTS_SQL + """
 , tagged AS (
   SELECT author, timestamp, unnest(string_split(text, ' ')) AS mention FROM posts
