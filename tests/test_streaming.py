@@ -115,3 +115,21 @@ def test_start_stream_every_trigger(spark, scratch):
     assert final_state(spark, StreamRun(scratch).output,
                        words.word_counts(words.lines(spark, folder)).schema,
                        "complete").count() > 0
+
+
+def test_append_mode_projection_over_several_drops(spark, scratch):
+    folder = scale_dir("sf0.01")
+    _stage(spark, folder, "crime_reports", scratch, parts=3)
+    got = crime.crime_report_projection(spark, scratch)
+    assert spark_rows(got) == duck_rows(duck(folder), crime.CRIME_REPORT_PROJECTION_SQL)
+
+
+def test_trending_mentions_complete_mode_over_several_drops(spark, scratch):
+    from tributary.plans import posts
+
+    folder = scale_dir("sf0.01")
+    _stage(spark, folder, "post_records", scratch, parts=3)
+    got = posts.trending_mentions(spark, scratch)
+    assert spark_rows(got) == duck_rows(duck(folder), posts.TRENDING_MENTIONS_SQL)
+    counts = [r["count"] for r in got.collect()]
+    assert counts == sorted(counts, reverse=True)

@@ -15,13 +15,15 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
-def millis_to_text(ms: Column | str) -> Column:
-    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in the session zone.
+def millis_to_text(ms: Column | str, zone: str = "UTC") -> Column:
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` wall time in ``zone``.
 
     The fraction of a second is dropped, so 1700000000999 gives
-    ``2023-11-14 22:13:20`` in UTC. Jobs run with the session zone set to UTC.
+    ``2023-11-14 22:13:20`` in UTC, whatever the session time zone is.
     """
-    return F.date_format(F.timestamp_millis(_col(ms)), "yyyy-MM-dd HH:mm:ss")
+    local = F.timestamp_millis(_col(ms)).cast("timestamp_ntz")
+    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), local)
+    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
 
 
 def processing_time() -> Column:
