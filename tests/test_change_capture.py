@@ -29,3 +29,12 @@ def test_polling_rounds_resume_after_the_stored_cursor(spark, scratch):
     again = purchases.purchase_change_rounds(spark, folder, run=scratch)
     assert {(r.id, r["round"]) for r in resumed.collect()} == whole
     assert again.count() == len(whole)
+
+
+def test_catching_up_in_one_scan_equals_polling_each_round(spark):
+    folder = scale_dir("sf0.001")
+    one_scan = purchases.purchase_change_rounds(spark, folder, catch_up=True)
+    per_round = purchases.purchase_change_rounds(spark, folder, catch_up=False)
+    a = sorted(tuple(r) for r in one_scan.collect())
+    b = sorted(tuple(r) for r in per_round.collect())
+    assert a == b and len(a) > 0
