@@ -83,7 +83,9 @@ def decoder(schema_id: int, field_names: list[str]):
             frame[name] = [r[i] if r is not None else None for r in rows]
         return frame
 
-    return decode
+    # Declared non-deterministic only so the optimizer evaluates it once per
+    # row instead of copying it into a pushed-down filter on ``ok``.
+    return decode.asNondeterministic()
 
 
 def _varint_bytes(n: Column) -> Column:
