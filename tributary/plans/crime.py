@@ -192,9 +192,10 @@ SELECT received_at, CAST(sum(conv) AS BIGINT) AS convictions FROM typed GROUP BY
 """
 
 CONVICTIONS_SLIDING_WINDOW_SQL = _TYPED_REPORTS_SQL + """
-, expanded AS (
-  SELECT conv, (epoch_us(received_at) // 5000000 - k) * 5000000 AS ws
-  FROM typed, (VALUES (0), (1)) AS t(k)
+, copies AS (
+  SELECT conv, received_at, unnest([0, 1]) AS k FROM typed
+), expanded AS (
+  SELECT conv, (epoch_us(received_at) // 5000000 - k) * 5000000 AS ws FROM copies
 )
 SELECT to_timestamp(ws // 1000000) AS window_start, to_timestamp(ws // 1000000 + 10) AS window_end,
        CAST(sum(conv) AS BIGINT) AS convictions

@@ -205,9 +205,11 @@ _MENTIONS_SQL = _POSTS_SQL + """
 """
 
 TRENDING_MENTIONS_SQL = _MENTIONS_SQL + """
-, expanded AS (
+, copies AS (
+  SELECT mention, timestamp, unnest([0, 1]) AS k FROM mentions
+), expanded AS (
   SELECT mention, (epoch_us(timestamp) // 30000000 - k) * 30000000 AS ws, timestamp
-  FROM mentions, (VALUES (0), (1)) AS t(k)
+  FROM copies
 )
 SELECT to_timestamp(ws // 1000000) AS window_start, to_timestamp(ws // 1000000 + 50) AS window_end,
        mention, count(*) AS count

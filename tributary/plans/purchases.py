@@ -500,8 +500,8 @@ FROM purchase_changes WHERE update_ts IS NOT NULL
 """
 
 PURCHASE_CHANGE_ROUNDS_SQL = """
-WITH b AS (SELECT date_trunc('hour', min(update_ts)) AS h FROM purchase_changes)
-SELECT id, CAST(greatest(1, ceil((epoch_us(update_ts) - epoch_us(h)) / (6 * 3600e6))) AS INTEGER)
-         AS round, update_ts
-FROM purchase_changes, b WHERE update_ts IS NOT NULL
+SELECT id, CAST(greatest(1, ceil((epoch_us(update_ts) - epoch_us(
+         (SELECT date_trunc('hour', min(update_ts)) FROM purchase_changes))) / (6 * 3600e6)))
+         AS INTEGER) AS round, update_ts
+FROM purchase_changes WHERE update_ts IS NOT NULL
 """
