@@ -133,3 +133,14 @@ def test_trending_mentions_complete_mode_over_several_drops(spark, scratch):
     assert spark_rows(got) == duck_rows(duck(folder), posts.TRENDING_MENTIONS_SQL)
     counts = [r["count"] for r in got.collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_salted_enrichment_equals_the_plain_join(spark, scratch):
+    from tributary.operators.relational import enrich
+
+    folder = scale_dir("sf0.01")
+    stream = spend.transactions(spark, folder, streaming=True)
+    joined = enrich(stream, spend.profiles(spark, folder), "Customer_ID", broadcast_limit=0)
+    got = run_to_completion(joined.select("Customer_ID", "Gender", "Age", "Transaction_Amount",
+                                          "Transaction_Rating", "ts"), "salted", mode="append")
+    assert spark_rows(got) == duck_rows(duck(folder), spend.ENRICHED_SPEND_STREAM_SQL)

@@ -10,16 +10,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich(stream: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
-    """Inner-join a fact stream to a static dimension on exactly equal ``on``.
+# Static sides up to this estimated size are broadcast to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Copies of a large static side when a stream's hot keys are spread out.
+SALT_BUCKETS = 8
+
+
+_FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
+_VARIABLE = ("string", "binary")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """In-memory size of a static table, for the broadcast decision.
+
+    One aggregate pass: the row count times the fixed-width columns, plus the
+    actual bytes of its text and binary columns, plus a per-row overhead.
+    """
+    fixed = 16
+    variable = []
+    for field in df.schema.fields:
+        name = field.dataType.simpleString()
+        if name in _VARIABLE:
+            variable.append(F.coalesce(F.sum(F.octet_length(F.col(field.name))), F.lit(0)))
+        else:
+            fixed += _FIXED_WIDTH.get(name, 8)
+    row = df.agg(F.count(F.lit(1)), *variable).first()
+    return int(row[0]) * fixed + sum(int(v) for v in row[1:])
+
+
+def salted_join(stream: DataFrame, dimension: DataFrame, on: str,
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner join that spreads every key of ``stream`` over ``buckets`` tasks.
+
+    Each stream row gets a salt from a hash of its own content (stable when a
+    task is retried) and the dimension is copied once per salt, so a key
+    holding a third of the stream is joined by ``buckets`` tasks instead of
+    one. Every stream row still meets each matching dimension row once.
+    """
+    salted = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(buckets)))
+    copies = dimension.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted.join(copies, [on, "_salt"], "inner").drop("_salt")
+
+
+def enrich(stream: DataFrame, dimension: DataFrame, on: str,
+           broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+           salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner-join facts to a static dimension on exactly equal ``on``.
 
     NULL or unmatched keys drop and a key listed twice in the dimension
-    matches twice; the key column appears once. The join strategy is left to
-    the optimizer: a small dimension is broadcast by the size check of
-    ``spark.sql.autoBroadcastJoinThreshold``, a large one is joined by
-    shuffle with skew splitting from adaptive execution.
+    matches twice; the key column appears once.
+
+    For a batch input the optimizer chooses the strategy, and adaptive
+    execution splits skewed partitions at run time. A streaming micro-batch
+    gets no adaptive re-planning, so the dimension's size is checked here:
+    up to ``broadcast_limit`` bytes it is broadcast and hot keys cost
+    nothing; beyond it the join is salted over ``salt_buckets`` tasks.
     """
-    return stream.join(dimension, on=on, how="inner")
+    if not stream.isStreaming:
+        return stream.join(dimension, on=on, how="inner")
+    if estimated_bytes(dimension) <= broadcast_limit:
+        return stream.join(F.broadcast(dimension), on=on, how="inner")
+    return salted_join(stream, dimension, on, salt_buckets)
 
 
 def project(df: DataFrame, columns: list[str], rename: dict[str, str] | None = None) -> DataFrame:
