@@ -346,9 +346,12 @@ def feed_messages(changes: DataFrame, prefix: str = FEED_PREFIX,
 
 
 def purchase_feed_encode(spark: SparkSession, folder: str, prefix: str = FEED_PREFIX,
-                         table: str = FEED_TABLE) -> DataFrame:
-    """Captured purchase rows published as JSON messages."""
-    return feed_messages(purchase_change_capture(spark, folder), prefix, table)
+                         table: str = FEED_TABLE, after: dt.datetime | None = None,
+                         until: dt.datetime | None = None) -> DataFrame:
+    """Rows changed in ``(after, until]``, captured by ``update_ts`` with the
+    range pushed into the scan, published as JSON messages."""
+    changed = capture_changes(purchase_table(spark, folder), "update_ts", after, until)
+    return feed_messages(changed, prefix, table)
 
 
 def decode_feed(messages: DataFrame) -> DataFrame:
