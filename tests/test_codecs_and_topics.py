@@ -18,7 +18,7 @@ T0 = dt.datetime(2026, 3, 2)
 
 
 def _zigzag(n: int) -> bytes:
-    """Reference varint encoder, written independently of the library."""
+    """Independent varint encoder, to check the library against."""
     v = (n << 1) ^ (n >> 63)
     out = bytearray()
     while True:

@@ -156,7 +156,7 @@ def crime_report_validation(spark: SparkSession, folder: str) -> DataFrame:
     return valid.unionByName(bad)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 _TYPED_REPORTS_SQL = r"""
 WITH typed AS (

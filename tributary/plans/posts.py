@@ -152,7 +152,7 @@ def approx_mention_reach(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("mention").agg(F.count("author").alias("distinct_authors"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 _POSTS_SQL = """
 WITH posts AS (

@@ -452,7 +452,7 @@ def recommendation_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return current_recommendations(purchase_feed_recommendations(spark, folder))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 PURCHASE_SIGNALS_SQL = """
 SELECT CustomerID, StockCode, CAST(1 AS INTEGER) AS purch FROM retail_sales

@@ -162,7 +162,7 @@ def approx_distinct_words_daily(spark: SparkSession, folder: str, rsd: float = 0
     return out.select(F.col("window_start").alias("day_start"), "distinct_words")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 _SPACE_WORDS_SQL = """
 WITH lines AS (SELECT row_number() OVER () AS lid, value, arrived_at FROM text_lines),
