@@ -80,13 +80,21 @@ def project(df: DataFrame, columns: list[str], rename: dict[str, str] | None = N
     return df.select(*[F.col(c).alias(rename.get(c, c)) for c in columns])
 
 
-def sql_over(df: DataFrame, view: str, query: str, args: dict | None = None) -> DataFrame:
-    """Register ``df`` (batch or stream) as a temporary view and run ``query``.
-
-    ``args`` fill named parameter markers such as ``:year``.
+def sql_over(df: DataFrame, query: str, args: dict | None = None,
+             view: str | None = None) -> DataFrame:
+    """Run ``query`` over ``df`` (batch or stream).
+
+    By default the query names its input ``{source}``, which Spark registers
+    under a name unique to this call, so concurrent jobs cannot replace each
+    other's view. With ``view`` the input is registered under that name
+    instead, for SQL written against a fixed view. ``args`` fill named
+    parameter markers such as ``:year``.
     """
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(query, args=args) if args else df.sparkSession.sql(query)
+    spark = df.sparkSession
+    if view is not None:
+        df.createOrReplaceTempView(view)
+        return spark.sql(query, args=args) if args else spark.sql(query)
+    return spark.sql(query, args=args, source=df) if args else spark.sql(query, source=df)
 
 
 def follow_authors(posts: DataFrame, authors: list[str], on: str) -> DataFrame:

@@ -62,11 +62,11 @@ def convictions_by_borough(spark: SparkSession, folder: str,
     return leaderboard(result, "convictions", ["borough"])
 
 
-# SQL a user runs over the report stream registered as a view; the year is a
-# named parameter.
+# SQL a user runs over the report stream, registered as a view for the
+# query (``{source}``); the year is a named parameter.
 CATEGORY_FOR_YEAR_QUERY = """
 SELECT major_category, sum(convictions) AS convictions
-FROM crime_reports_stream
+FROM {source}
 WHERE year = :year
 GROUP BY major_category
 """
@@ -76,7 +76,7 @@ def convictions_by_category_for_year(spark: SparkSession, folder: str,
                                      year: str = "2016") -> DataFrame:
     """SQL over the report stream: convictions per major category for one year."""
     typed = reports(spark, folder, streaming=True).withColumn("convictions", convictions())
-    totals = sql_over(typed, "crime_reports_stream", CATEGORY_FOR_YEAR_QUERY, {"year": year})
+    totals = sql_over(typed, CATEGORY_FOR_YEAR_QUERY, {"year": year})
     result = run_to_completion(totals, "convictions_by_category_for_year", mode="complete")
     return leaderboard(result, "convictions", ["major_category"])
 
