@@ -85,18 +85,20 @@ def written_batches(spark: SparkSession, output: str, schema: T.StructType) -> D
 
 
 def final_state(spark: SparkSession, output: str, schema: T.StructType, mode: str,
-                keys: list[str] | None = None) -> DataFrame:
+                keys: list[str] | None = None, last_batch: int | None = None) -> DataFrame:
     """The result the written batches stand for, without ``_batch_id``.
 
-    append: every row. complete: the rows of the latest batch. update: for
-    each key, the row of the latest batch that changed it.
+    append: every row. complete: the rows of the latest batch (``last_batch``
+    when the caller knows it, else found from the written folders). update:
+    for each key, the row of the latest batch that changed it.
     """
     batches = written_batches(spark, output, schema)
     names = [f.name for f in schema.fields]
     if mode == "append":
         return batches.select(*names)
     if mode == "complete":
-        last = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+        last = last_batch if last_batch is not None else \
+            batches.agg(F.max(BATCH_COLUMN)).first()[0]
         return batches.where(F.col(BATCH_COLUMN) == F.lit(last)).select(*names)
     if mode == "update":
         if not keys:
@@ -122,4 +124,7 @@ def run_to_completion(df: DataFrame, job: str, mode: str = "append",
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return final_state(spark, run.output, df.schema, mode, keys)
+    progress = query.lastProgress
+    last = progress["batchId"] if progress and mode == "complete" and \
+        progress.get("numInputRows", 0) > 0 else None
+    return final_state(spark, run.output, df.schema, mode, keys, last_batch=last)
