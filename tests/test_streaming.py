@@ -144,3 +144,19 @@ def test_salted_enrichment_equals_the_plain_join(spark, scratch):
     got = run_to_completion(joined.select("Customer_ID", "Gender", "Age", "Transaction_Amount",
                                           "Transaction_Rating", "ts"), "salted", mode="append")
     assert spark_rows(got) == duck_rows(duck(folder), spend.ENRICHED_SPEND_STREAM_SQL)
+
+
+def test_csv_drops_stream_like_parquet_drops(spark, scratch):
+    folder = scale_dir("sf0.01")
+    drops = os.path.join(scratch, "csv")
+    # The CSV drops are written here from the report table, three files.
+    reports = read_table(spark, folder, "crime_reports")
+    reports.repartition(3).write.option("header", True).csv(os.path.join(drops, "_staging"))
+    staged = sorted(f for f in os.listdir(os.path.join(drops, "_staging")) if f.endswith(".csv"))
+    for i, name in enumerate(staged):
+        os.link(os.path.join(drops, "_staging", name),
+                os.path.join(drops, f"crime_reports-{i:03d}.csv"))
+    got = crime.convictions_by_borough(spark, drops, fmt="csv")
+    assert spark_rows(got) == duck_rows(duck(folder), crime.CONVICTIONS_BY_BOROUGH_SQL)
+    projected = crime.crime_report_projection(spark, drops, fmt="csv")
+    assert projected.count() == reports.count()

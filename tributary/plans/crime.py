@@ -22,11 +22,12 @@ from tributary.streaming.runner import run_to_completion
 
 
 def reports(spark: SparkSession, folder: str, streaming: bool = False,
-            files_per_trigger: int | None = None) -> DataFrame:
-    """The report rows with their fixed schema."""
+            files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """The report rows with their fixed schema, from Parquet or CSV files."""
     if streaming:
-        return stream_table(spark, folder, "crime_reports", files_per_trigger=files_per_trigger)
-    return read_table(spark, folder, "crime_reports")
+        return stream_table(spark, folder, "crime_reports", fmt=fmt,
+                            files_per_trigger=files_per_trigger)
+    return read_table(spark, folder, "crime_reports", fmt=fmt)
 
 
 def convictions(value: Column | str = "value") -> Column:
@@ -34,29 +35,30 @@ def convictions(value: Column | str = "value") -> Column:
     return whole_number(value, dtype="bigint", signed=True)
 
 
-def crime_report_projection(spark: SparkSession, folder: str) -> DataFrame:
+def crime_report_projection(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Borough, year, month and the count as ``convictions``, appended per file."""
-    rows = project(reports(spark, folder, streaming=True),
+    rows = project(reports(spark, folder, streaming=True, fmt=fmt),
                    ["borough", "year", "month", "value"], {"value": "convictions"})
     return run_to_completion(rows, "crime_report_projection", mode="append")
 
 
-def crime_count_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+def crime_count_by_borough(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Reports per borough text, largest first, re-emitted whole on every trigger."""
-    counts = leaderboard(count_by(reports(spark, folder, streaming=True), ["borough"],
-                                  "n_reports"), "n_reports", ["borough"])
+    counts = leaderboard(count_by(reports(spark, folder, streaming=True, fmt=fmt),
+                                  ["borough"], "n_reports"), "n_reports", ["borough"])
     result = run_to_completion(counts, "crime_count_by_borough", mode="complete")
     return leaderboard(result, "n_reports", ["borough"])
 
 
 def convictions_by_borough(spark: SparkSession, folder: str,
-                           files_per_trigger: int = 2) -> DataFrame:
+                           files_per_trigger: int = 2, fmt: str = "parquet") -> DataFrame:
     """Running total of convictions per borough, largest first.
 
     The stream takes at most ``files_per_trigger`` new files per batch and
     emits the boroughs each batch changed.
     """
-    totals = (reports(spark, folder, streaming=True, files_per_trigger=files_per_trigger)
+    totals = (reports(spark, folder, streaming=True, files_per_trigger=files_per_trigger,
+                      fmt=fmt)
               .groupBy("borough").agg(F.sum(convictions()).alias("convictions")))
     result = run_to_completion(totals, "convictions_by_borough", mode="update", keys=["borough"])
     return leaderboard(result, "convictions", ["borough"])
@@ -73,37 +75,40 @@ GROUP BY major_category
 
 
 def convictions_by_category_for_year(spark: SparkSession, folder: str,
-                                     year: str = "2016") -> DataFrame:
+                                     year: str = "2016", fmt: str = "parquet") -> DataFrame:
     """SQL over the report stream: convictions per major category for one year."""
-    typed = reports(spark, folder, streaming=True).withColumn("convictions", convictions())
+    typed = reports(spark, folder, streaming=True, fmt=fmt) \
+        .withColumn("convictions", convictions())
     totals = sql_over(typed, CATEGORY_FOR_YEAR_QUERY, {"year": year})
     result = run_to_completion(totals, "convictions_by_category_for_year", mode="complete")
     return leaderboard(result, "convictions", ["major_category"])
 
 
-def convictions_by_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
+def convictions_by_arrival_time(spark: SparkSession, folder: str,
+                                fmt: str = "parquet") -> DataFrame:
     """Convictions per exact arrival timestamp (no window)."""
-    return sum_by(reports(spark, folder), ["received_at"], convictions(), "convictions")
+    return sum_by(reports(spark, folder, fmt=fmt), ["received_at"], convictions(), "convictions")
 
 
 def convictions_sliding_window(spark: SparkSession, folder: str, size: str = "10 seconds",
-                               slide: str = "5 seconds") -> DataFrame:
+                               slide: str = "5 seconds", fmt: str = "parquet") -> DataFrame:
     """Convictions per sliding window of arrival time, largest first."""
-    typed = reports(spark, folder).select("received_at", convictions().alias("_conv"))
+    typed = reports(spark, folder, fmt=fmt).select("received_at", convictions().alias("_conv"))
     out = sliding_sum(typed, "received_at", F.col("_conv"), "convictions", size, slide)
     return out.orderBy(F.col("convictions").desc_nulls_last(), "window_start")
 
 
 def convictions_tumbling_window(spark: SparkSession, folder: str,
-                                size: str = "10 seconds") -> DataFrame:
+                                size: str = "10 seconds", fmt: str = "parquet") -> DataFrame:
     """Convictions per non-overlapping window of arrival time."""
-    typed = reports(spark, folder).select("received_at", convictions().alias("_conv"))
+    typed = reports(spark, folder, fmt=fmt).select("received_at", convictions().alias("_conv"))
     return tumbling_sum(typed, "received_at", F.col("_conv"), "convictions", size)
 
 
-def convictions_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
+def convictions_by_borough_month(spark: SparkSession, folder: str,
+                                 fmt: str = "parquet") -> DataFrame:
     """Convictions and report count per borough, offence year and month."""
-    return (reports(spark, folder)
+    return (reports(spark, folder, fmt=fmt)
             .groupBy("borough", whole_number("year", signed=True).alias("year"),
                      whole_number("month", signed=True).alias("month"))
             .agg(F.sum(convictions()).alias("convictions"),
@@ -114,12 +119,12 @@ REPORT_COLUMNS = ["lsoa_code", "borough", "major_category", "minor_category", "v
                   "month", "received_at"]
 
 
-def crime_duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
+def crime_duplicate_reports(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Report rows received more than once (a file dropped twice), with copies.
 
     Totals count every copy; this report shows which rows inflate them.
     """
-    return (reports(spark, folder).groupBy(*REPORT_COLUMNS)
+    return (reports(spark, folder, fmt=fmt).groupBy(*REPORT_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
 
 
@@ -141,14 +146,14 @@ def validated_reports(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason())
 
 
-def crime_report_validation(spark: SparkSession, folder: str) -> DataFrame:
+def crime_report_validation(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Split report files into a clean table and a quarantine folder.
 
     Good rows go to ``<run>/valid`` and bad rows with their reason to
     ``<run>/quarantine``; the result lists every row with its reason.
     """
     run = new_run_dir(spark, "crime_report_validation")
-    checked = validated_reports(reports(spark, folder))
+    checked = validated_reports(reports(spark, folder, fmt=fmt))
     checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{run}/valid")
     checked.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantine")
     valid = spark.read.parquet(f"{run}/valid").withColumn("reason", F.lit(None).cast("string"))
