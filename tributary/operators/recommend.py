@@ -133,4 +133,5 @@ def save_model(model: ALSModel, path: str) -> str:
 
 
 def load_model(path: str) -> ALSModel:
+    """Load a saved model; its factors, and so its scores, are those saved."""
     return ALSModel.load(path)

@@ -22,6 +22,7 @@ DECODED_COLUMNS = ["partition", "offset", "userId", *PRODUCT_FIELDS]
 
 
 def product_records(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The products topic as recorded topic rows, read from the earliest offset."""
     if streaming:
         return stream_table(spark, folder, "product_records")
     return read_table(spark, folder, "product_records")
@@ -49,6 +50,7 @@ def product_avro_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product events whose value decodes, with the user id where the key decodes."""
     return decode_products(product_records(spark, folder)).where("ok").select(*DECODED_COLUMNS)
 
 

@@ -79,6 +79,7 @@ def signals_of(lines: DataFrame, drop_zero_ids: bool = False) -> DataFrame:
 
 
 def purchase_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Implicit purchase signals from the shop lines, read with their typed schema."""
     return signals_of(retail_lines(spark, folder))
 
 
@@ -126,6 +127,7 @@ def catalogue_of(lines: DataFrame) -> DataFrame:
 
 
 def item_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock code's distinct descriptions among purchase lines."""
     return catalogue_of(retail_lines(spark, folder))
 
 
@@ -138,6 +140,7 @@ def known_validation(splits: DataFrame) -> DataFrame:
 
 
 def known_id_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation signals whose customer and item both occur in training."""
     return known_validation(purchase_split(spark, folder))
 
 
@@ -225,6 +228,7 @@ def purchase_residual_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- change capture and the JSON feed -------------------------------------------------
 
 def purchase_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase table that change capture polls."""
     return read_table(spark, folder, "purchase_changes")
 
 
@@ -364,6 +368,7 @@ def decode_feed(messages: DataFrame) -> DataFrame:
 
 
 def purchase_feed_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The published feed messages decoded again, with times as UTC text."""
     return decode_feed(purchase_feed_encode(spark, folder))
 
 

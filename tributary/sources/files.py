@@ -79,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lives in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
