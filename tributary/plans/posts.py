@@ -66,11 +66,15 @@ def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
                                        F.countDistinct("author").alias("n_authors"))
 
 
+def hashtag_records(decoded_posts: DataFrame) -> DataFrame:
+    """One (author, hashtag) keyed record per hashtag occurrence of each post."""
+    return decoded_posts.select("partition", "offset", F.col("author").alias("key"),
+                                F.explode(hashtags(F.col("text"))).alias("value"))
+
+
 def hashtag_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each hashtag occurrence as a keyed (author, hashtag) record, from a stream."""
-    feed = posts(spark, folder, streaming=True).select(
-        "partition", "offset", F.col("author").alias("key"),
-        F.explode(hashtags(F.col("text"))).alias("value"))
+    feed = hashtag_records(posts(spark, folder, streaming=True))
     return run_to_completion(feed, "hashtag_feed", mode="append")
 
 
@@ -107,11 +111,16 @@ def mention_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("mention", "count", "rank_no").orderBy("rank_no")
 
 
+def keyword_records(decoded_posts: DataFrame, keywords=KEYWORDS) -> DataFrame:
+    """Posts containing a tracked keyword, as (author, text) keyed records."""
+    matched = decoded_posts.where(has_keyword(F.col("text"), list(keywords)))
+    return matched.select("partition", "offset", F.col("author").alias("key"),
+                          F.col("text").alias("value"))
+
+
 def keyword_posts(spark: SparkSession, folder: str, keywords=KEYWORDS) -> DataFrame:
     """Posts that contain a tracked keyword, as keyed records for a raw topic."""
-    matched = posts(spark, folder, streaming=True).where(has_keyword(F.col("text"), list(keywords)))
-    records = matched.select("partition", "offset", F.col("author").alias("key"),
-                             F.col("text").alias("value"))
+    records = keyword_records(posts(spark, folder, streaming=True), keywords)
     return run_to_completion(records, "keyword_posts", mode="append")
 
 
