@@ -46,9 +46,8 @@ def publish_word_counts(spark: SparkSession, bootstrap: str, checkpoint: str,
     """Changed normalised word counts as a changelog topic (8-byte counts)."""
     lines = decoded(read_topic(spark, source, bootstrap), "key", "value")
     counts = words.word_counts(lines, normalized_words)
-    return (words.changelog_records(counts).writeStream.outputMode("update").format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap).option("topic", target)
-            .option("checkpointLocation", checkpoint).start())
+    return write_topic(words.changelog_records(counts), target, bootstrap, checkpoint,
+                       mode="update")
 
 
 def serve_requests_from_socket(spark: SparkSession, host: str, port: int, model: ALSModel,

@@ -111,11 +111,12 @@ def keyed_records(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def write_topic(df: DataFrame, topic: str, bootstrap_servers: str, checkpoint: str | None = None,
-                **options: str):
+                mode: str = "append", **options: str):
     """Publish key/value records to ``topic`` with idempotent, acknowledged sends.
 
-    Streaming input returns the started query, batch input writes and returns
-    None. Needs the Spark Kafka connector on the classpath.
+    Streaming input returns the started query (``mode`` is its output mode),
+    batch input writes and returns None. Needs the Spark Kafka connector on
+    the classpath.
     """
     settings = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic,
                 "kafka.enable.idempotence": "true", "kafka.acks": "all",
@@ -124,7 +125,7 @@ def write_topic(df: DataFrame, topic: str, bootstrap_servers: str, checkpoint: s
                 "kafka.max.in.flight.requests.per.connection": "5"}
     settings.update(options)
     if df.isStreaming:
-        writer = df.writeStream.format("kafka").options(**settings)
+        writer = df.writeStream.outputMode(mode).format("kafka").options(**settings)
         if checkpoint:
             writer = writer.option("checkpointLocation", checkpoint)
         return writer.start()
