@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.session import new_run_dir
+from tributary.session import core_partitions, new_run_dir
 
 BATCH_COLUMN = "_batch_id"
 
@@ -52,14 +52,26 @@ def batch_writer(output: str, fmt: str = "parquet",
     return write
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's aggregation state (see ``core_partitions``).
+
+    Adaptive execution does not coalesce stateful operators, and each state
+    partition is a store that every micro-batch opens and commits.
+    """
+    return core_partitions(spark)
+
+
 def start_stream(df: DataFrame, run: StreamRun, mode: str = "append",
                  available_now: bool = True, every: str | None = None,
                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                 query_name: str | None = None):
+                 query_name: str | None = None, partitions: int | None = None):
     """Start ``df`` writing batches into ``run.output`` with ``run.checkpoint``.
 
     ``available_now`` processes what has arrived and stops; otherwise the
     query runs on a processing-time trigger of ``every`` (default 5 seconds).
+    ``partitions`` fixes the number of state partitions of a new checkpoint
+    (a resumed checkpoint keeps its own); the session setting is restored
+    once the query has started.
     """
     writer = (df.writeStream.outputMode(mode)
               .option("checkpointLocation", run.checkpoint)
@@ -70,7 +82,15 @@ def start_stream(df: DataFrame, run: StreamRun, mode: str = "append",
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=every or "5 seconds")
-    return writer.start()
+    if partitions is None:
+        return writer.start()
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def written_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
@@ -116,11 +136,12 @@ def run_to_completion(df: DataFrame, job: str, mode: str = "append",
     """Run ``df`` over everything that has arrived and return its final state.
 
     The run folder is new unless ``run`` is given, in which case the query
-    resumes from that run's checkpoint.
+    resumes from that run's checkpoint. State partitions follow
+    ``state_partitions``.
     """
     spark = df.sparkSession
     run = run or StreamRun(new_run_dir(spark, job))
-    query = start_stream(df, run, mode=mode)
+    query = start_stream(df, run, mode=mode, partitions=state_partitions(spark))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
