@@ -117,3 +117,12 @@ def test_hash_split_is_stable_and_close_to_weights(spark):
     assert abs(shares["test"] - 0.1) < 0.01
     assert abs(shares["validation"] - 0.1) < 0.01
     assert abs(shares["train"] - 0.8) < 0.01
+
+
+def test_ids_beyond_32_bits_stop_training_instead_of_dropping_rows(spark):
+    import pytest
+
+    rows = [(1, 1, 1), (2, 2, 1), (2**40, 1, 1)]
+    signals = spark.createDataFrame(rows, "user bigint, item bigint, purch int")
+    with pytest.raises(Exception):
+        fit_implicit(signals, "user", "item", "purch", rank=2, max_iter=1)

@@ -165,11 +165,10 @@ class PurchaseTraining:
 
     def __init__(self, spark: SparkSession, folder: str, seed: int = SPLIT_SEED):
         self.spark = spark
-        ints = (split_signals(retail_lines(spark, folder), seed=seed)
-                .withColumn("CustomerID", F.col("CustomerID").try_cast("int"))
-                .withColumn("StockCode", F.col("StockCode").try_cast("int"))
-                .where(F.col("CustomerID").isNotNull() & F.col("StockCode").isNotNull()))
-        self.splits = ints.persist(StorageLevel.MEMORY_AND_DISK)
+        # Ids stay as read: ALS checks that they fit 32-bit integers and stops
+        # with an error otherwise, rather than training on fewer rows.
+        signals = split_signals(retail_lines(spark, folder), seed=seed)
+        self.splits = signals.persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.splits.where(F.col("split") == "train").drop("split")
         self.validation = known_validation(self.splits)
         self._models: dict[tuple, ALSModel] = {}
