@@ -137,3 +137,12 @@ def test_ranking_quality_matches_numpy_on_model_factors(spark):
     assert abs(got.precision_at_k - np.mean(precision)) < 1e-9
     assert abs(got.recall_at_k - np.mean(recall)) < 1e-9
     assert abs(got.hit_rate - np.mean(hit)) < 1e-9
+
+
+def test_split_errors_are_reported_by_name(spark):
+    folder = scale_dir("sf0.001")
+    training = purchases.PurchaseTraining.of(spark, folder)
+    model = training.model(**purchases.IMPLICIT)
+    errors = {name: training.split_rmse(model, name) for name in ("train", "validation", "test")}
+    assert errors["validation"] == training.validation_rmse(model)
+    assert all(e is not None and e >= 0 for e in errors.values())

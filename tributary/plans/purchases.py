@@ -191,6 +191,12 @@ class PurchaseTraining:
     def validation_rmse(self, model: ALSModel) -> float | None:
         return rmse(model.transform(self.validation), "purch")
 
+    def split_rmse(self, model: ALSModel, name: str) -> float | None:
+        """Error on the known-id rows of split ``name`` ("train", "validation", "test")."""
+        rows = self.splits.where(F.col("split") == name).drop("split")
+        known = keep_known_ids(rows, self.train, "CustomerID", "StockCode")
+        return rmse(model.transform(known), "purch")
+
 
 def purchase_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train the implicit model, log validation error, save it and return the
@@ -198,6 +204,10 @@ def purchase_model_training(spark: SparkSession, folder: str) -> DataFrame:
     training = PurchaseTraining.of(spark, folder)
     model = training.model(**IMPLICIT)
     log.info("purchase model validation RMSE on known ids: %s", training.validation_rmse(model))
+    if log.isEnabledFor(logging.INFO):
+        for name in ("train", "test"):
+            log.info("purchase model %s RMSE on known ids: %s", name,
+                     training.split_rmse(model, name))
     save_model(model, model_path(spark, "purchase"))
     return top_items_per_user(model, TRAIN_TOP_K).select(
         "CustomerID", "rank_no", "StockCode", "rating")
