@@ -120,3 +120,69 @@ def test_global_row_number_matches_sorting(spark):
     got = [(r.id, r.rank_no) for r in ranked.collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[2]))
     assert sorted(got, key=lambda x: x[1]) == [(r[2], i + 1) for i, r in enumerate(expected)]
+
+
+def _brute_decode(buf, schema_id, n_fields):
+    """Independent decoder of a framed record of optional strings."""
+    if buf is None or len(buf) < 5 or buf[0] != 0 or int.from_bytes(buf[1:5], "big") != schema_id:
+        return None
+
+    def varint(pos):
+        value, shift = 0, 0
+        while pos < len(buf):
+            b = buf[pos]
+            value |= (b & 0x7F) << shift
+            pos += 1
+            if b < 0x80:
+                return (value >> 1) ^ -(value & 1), pos
+            shift += 7
+        raise ValueError("cut off")
+
+    try:
+        pos, out = 5, []
+        for _ in range(n_fields):
+            branch, pos = varint(pos)
+            if branch == 0:
+                out.append(None)
+            elif branch == 1:
+                size, pos = varint(pos)
+                if size < 0 or pos + size > len(buf):
+                    return None
+                out.append(buf[pos:pos + size].decode("utf-8", "replace"))
+                pos += size
+            else:
+                return None
+        return out if pos == len(buf) else None
+    except ValueError:
+        return None
+
+
+def test_product_jobs_match_a_brute_force_decode(spark):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tests.helpers import scale_dir
+    from tributary.plans import products
+
+    for name in ("sf0.01", "odd"):
+        folder = scale_dir(name)
+        if not os.path.isdir(folder):
+            continue
+        table = pq.read_table(os.path.join(folder, "product_records.parquet")).to_pylist()
+        want = {}
+        for r in table:
+            value = _brute_decode(r["value"], 2, 3)
+            if value is not None:
+                key = _brute_decode(r["key"], 1, 1)
+                want[(r["partition"], r["offset"])] = (key[0] if key else None, *value)
+        got = {(r.partition, r.offset): (r.userId, r.color, r.productType, r.designType)
+               for r in products.product_avro_decode(spark, folder).collect()}
+        assert got == want
+        combos = collections.Counter(v[1:] for v in want.values())
+        assert {(r.color, r.productType, r.designType): r.n
+                for r in products.product_combo_counts(spark, folder).collect()} == combos
+        lines = {k: f"{v[0] or ''}->{v[1] or ''}:{v[3] or ''}:{v[2] or ''}" for k, v in want.items()}
+        assert {(r.partition, r.offset): r.line
+                for r in products.product_lines(spark, folder).collect()} == lines
