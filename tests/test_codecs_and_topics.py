@@ -186,3 +186,23 @@ def test_product_jobs_match_a_brute_force_decode(spark):
         lines = {k: f"{v[0] or ''}->{v[1] or ''}:{v[3] or ''}:{v[2] or ''}" for k, v in want.items()}
         assert {(r.partition, r.offset): r.line
                 for r in products.product_lines(spark, folder).collect()} == lines
+
+
+def test_product_encode_reproduces_the_recorded_bytes(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tests.helpers import scale_dir
+    from tributary.plans import products
+
+    folder = scale_dir("sf0.01")
+    table = pq.read_table(os.path.join(folder, "product_records.parquet")).to_pylist()
+    encoded = {(r.partition, r.offset): (bytes(r.key), bytes(r.value))
+               for r in products.product_avro_encode(spark, folder).collect()}
+    checked = 0
+    for r in table:
+        if _brute_decode(r["key"], 1, 1) is not None and _brute_decode(r["value"], 2, 3) is not None:
+            assert encoded[(r["partition"], r["offset"])] == (r["key"], r["value"])
+            checked += 1
+    assert checked > 0.9 * len(table)
