@@ -146,11 +146,14 @@ def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001) -
     """Words whose share of all non-empty words exceeds ``support``.
 
     The counts are exact, map-side combined aggregates, which in Spark cost
-    the same shuffle as merging frequency sketches and carry no error.
+    the same shuffle as merging frequency sketches and carry no error. The
+    total comes from the word arrays' sizes, a pass with no shuffle.
     """
-    counts = (words_of(lines(spark, folder), normalized_words).where(F.col("word") != "")
+    text = lines(spark, folder)
+    total = text.select(F.sum(F.size(F.filter(normalized_words(F.col("value")),
+                                              lambda w: w != ""))).alias("n")).first()["n"] or 0
+    counts = (words_of(text, normalized_words).where(F.col("word") != "")
               .groupBy("word").agg(F.count(F.lit(1)).alias("approx_count")))
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
     return counts.where(F.col("approx_count") > F.lit(total * support))
 
 
