@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import plain_count, whole_number
+from tributary.operators.quality import QUARANTINE, VALID, read_outcome, write_outcomes
 from tributary.operators.ranking import leaderboard
 from tributary.operators.relational import count_by, project, sql_over, sum_by
 from tributary.operators.windows import sliding_sum, tumbling_sum
@@ -146,18 +147,19 @@ def validated_reports(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", rejection_reason())
 
 
-def crime_report_validation(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Split report files into a clean table and a quarantine folder.
+def crime_report_validation(spark: SparkSession, folder: str,
+                            fmt: str = "parquet") -> DataFrame:
+    """Split report files into a clean table and a quarantine, in one pass.
 
-    Good rows go to ``<run>/valid`` and bad rows with their reason to
-    ``<run>/quarantine``; the result lists every row with its reason.
+    Rows are written once under ``<run>/checked``: good rows to
+    ``outcome=valid`` and bad rows, with their reason, to
+    ``outcome=quarantine``; the result lists every row with its reason.
     """
     run = new_run_dir(spark, "crime_report_validation")
     checked = validated_reports(reports(spark, folder, fmt=fmt))
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{run}/valid")
-    checked.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantine")
-    valid = spark.read.parquet(f"{run}/valid").withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{run}/quarantine")
+    write_outcomes(checked, F.col("reason").isNull(), f"{run}/checked")
+    valid = read_outcome(spark, f"{run}/checked", VALID, checked.schema)
+    bad = read_outcome(spark, f"{run}/checked", QUARANTINE, checked.schema)
     return valid.unionByName(bad)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.avro import decoder, framed_record
+from tributary.operators.quality import VALID, read_outcome, write_outcomes
 from tributary.session import new_run_dir
 from tributary.sources.files import read_table, stream_table
 
@@ -40,13 +41,21 @@ def decode_products(records: DataFrame) -> DataFrame:
 
 
 def product_avro_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded product events; records whose value fails go to ``<run>/quarantine``."""
+    """Decoded product events, with records whose value fails quarantined.
+
+    One pass decodes every record once and writes both sides under
+    ``<run>/checked``: decoded fields to ``outcome=valid`` and the raw key and
+    value bytes of failures to ``outcome=quarantine``.
+    """
     run = new_run_dir(spark, "product_avro_decode")
-    checked = decode_products(product_records(spark, folder))
-    checked.where(~F.col("ok")).select("partition", "offset", "key", "value") \
-        .write.parquet(f"{run}/quarantine")
-    checked.where("ok").select(*DECODED_COLUMNS).write.parquet(f"{run}/decoded")
-    return spark.read.parquet(f"{run}/decoded")
+    ok = F.col("ok")
+    checked = decode_products(product_records(spark, folder)).select(
+        "partition", "offset", "ok",
+        F.when(~ok, F.col("key")).alias("key"), F.when(~ok, F.col("value")).alias("value"),
+        "userId", *PRODUCT_FIELDS)
+    write_outcomes(checked, ok, f"{run}/checked", drop=("ok",))
+    return read_outcome(spark, f"{run}/checked", VALID, checked.drop("ok").schema) \
+        .select(*DECODED_COLUMNS)
 
 
 def decoded_products(spark: SparkSession, folder: str) -> DataFrame:

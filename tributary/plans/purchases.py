@@ -25,6 +25,7 @@ from tributary.functions import millis_to_text, whole_number
 from tributary.operators.recommend import (fit_implicit, keep_known_ids, label_recommendations,
                                            load_model, model_path, rmse, save_model,
                                            split_column, top_items_for, top_items_per_user)
+from tributary.operators.quality import QUARANTINE, read_outcome, write_outcomes
 from tributary.operators.relational import profile
 from tributary.session import new_run_dir
 from tributary.sources.changes import Cursor, capture_changes
@@ -91,13 +92,13 @@ def quarantine_reason() -> Column:
 
 
 def retail_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write usable lines to ``<run>/valid`` and failing ones, with their reason,
-    to ``<run>/quarantine``; return the quarantined lines."""
+    """Write usable lines and failing ones, with their reason, in one pass
+    (``<run>/checked/outcome=valid`` and ``outcome=quarantine``); return the
+    quarantined lines."""
     run = new_run_dir(spark, "retail_line_quarantine")
     checked = retail_lines(spark, folder).withColumn("reason", quarantine_reason())
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{run}/valid")
-    checked.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/quarantine")
+    write_outcomes(checked, F.col("reason").isNull(), f"{run}/checked")
+    return read_outcome(spark, f"{run}/checked", QUARANTINE, checked.schema)
 
 
 def split_signals(lines: DataFrame, weights=SPLIT_WEIGHTS, names=SPLIT_NAMES,
