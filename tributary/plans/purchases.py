@@ -141,8 +141,13 @@ def known_validation(splits: DataFrame) -> DataFrame:
 
 
 def known_id_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation signals whose customer and item both occur in training."""
-    return known_validation(purchase_split(spark, folder))
+    """Validation signals whose customer and item both occur in training.
+
+    Reads the persisted splits the training jobs share, so the shop lines are
+    scanned and split once for the three uses (validation rows, training
+    customers, training items).
+    """
+    return known_validation(PurchaseTraining.of(spark, folder).splits)
 
 
 def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
