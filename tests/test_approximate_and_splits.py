@@ -80,3 +80,14 @@ def test_rating_split_shares(spark):
     n, shares = _shares(movies.ratings_split(spark, folder))
     assert n > 10_000
     assert abs(shares["train"] - 0.8) <= 0.01 and abs(shares["test"] - 0.2) <= 0.01
+
+
+def test_known_id_filter_matches_a_brute_force_filter(spark):
+    folder = scale_dir("sf0.01")
+    rows = purchases.purchase_split(spark, folder).collect()
+    customers = {r.CustomerID for r in rows if r.split == "train"}
+    items = {r.StockCode for r in rows if r.split == "train"}
+    want = sorted((r.CustomerID, r.StockCode, r.purch) for r in rows
+                  if r.split == "validation" and r.CustomerID in customers and r.StockCode in items)
+    got = sorted(tuple(r) for r in purchases.known_id_filter(spark, folder).collect())
+    assert got == want and len(got) > 0
