@@ -146,3 +146,12 @@ def test_split_errors_are_reported_by_name(spark):
     errors = {name: training.split_rmse(model, name) for name in ("train", "validation", "test")}
     assert errors["validation"] == training.validation_rmse(model)
     assert all(e is not None and e >= 0 for e in errors.values())
+
+
+def test_training_data_can_be_released(spark):
+    folder = scale_dir("sf0.001")
+    first = movies.MovieTraining.of(spark, folder)
+    assert movies.MovieTraining.of(spark, folder) is first
+    movies.MovieTraining.release(spark, folder)
+    assert not first.splits.is_cached
+    assert movies.MovieTraining.of(spark, folder) is not first

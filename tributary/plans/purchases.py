@@ -186,6 +186,13 @@ class PurchaseTraining:
             cls._cache[key] = cls(spark, folder)
         return cls._cache[key]
 
+    @classmethod
+    def release(cls, spark: SparkSession, folder: str) -> None:
+        """Unpersist and forget the training data kept for ``folder``."""
+        entry = cls._cache.pop((spark.sparkContext.applicationId, folder), None)
+        if entry is not None:
+            entry.splits.unpersist()
+
     def model(self, rank: int = 15, max_iter: int = 15, reg: float = 0.1,
               alpha: float = 1.0) -> ALSModel:
         key = (rank, max_iter, reg, alpha)
