@@ -160,3 +160,19 @@ def test_csv_drops_stream_like_parquet_drops(spark, scratch):
     assert spark_rows(got) == duck_rows(duck(folder), crime.CONVICTIONS_BY_BOROUGH_SQL)
     projected = crime.crime_report_projection(spark, drops, fmt="csv")
     assert projected.count() == reports.count()
+
+
+def test_update_mode_hourly_hashtags_over_several_drops(spark, scratch):
+    from tributary.plans import posts
+
+    folder = scale_dir("sf0.01")
+    _stage(spark, folder, "post_records", scratch, parts=4)
+    got = posts.hashtag_counts_hourly(spark, scratch)
+    assert spark_rows(got) == duck_rows(duck(folder), posts.HASHTAG_COUNTS_HOURLY_SQL)
+
+
+def test_normalized_counts_over_several_drops(spark, scratch):
+    folder = scale_dir("sf0.01")
+    _stage(spark, folder, "text_lines", scratch, parts=4)
+    got = words.normalized_word_count(spark, scratch)
+    assert spark_rows(got) == duck_rows(duck(folder), words.NORMALIZED_WORD_COUNT_SQL)
