@@ -167,12 +167,12 @@ def test_update_mode_hourly_hashtags_over_several_drops(spark, scratch):
 
     folder = scale_dir("sf0.01")
     _stage(spark, folder, "post_records", scratch, parts=4)
-    got = posts.hashtag_counts_hourly(spark, scratch)
+    got = posts.hashtag_counts_hourly(spark, scratch, files_per_trigger=1)
     assert spark_rows(got) == duck_rows(duck(folder), posts.HASHTAG_COUNTS_HOURLY_SQL)
 
 
 def test_normalized_counts_over_several_drops(spark, scratch):
     folder = scale_dir("sf0.01")
     _stage(spark, folder, "text_lines", scratch, parts=4)
-    got = words.normalized_word_count(spark, scratch)
+    got = words.normalized_word_count(spark, scratch, files_per_trigger=1)
     assert spark_rows(got) == duck_rows(duck(folder), words.NORMALIZED_WORD_COUNT_SQL)

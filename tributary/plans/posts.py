@@ -27,16 +27,18 @@ TRENDING_SIZE = "50 seconds"
 TRENDING_SLIDE = "30 seconds"
 
 
-def post_records(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def post_records(spark: SparkSession, folder: str, streaming: bool = False,
+                 files_per_trigger: int | None = None) -> DataFrame:
     """The posts topic as recorded topic rows, read from the earliest offset."""
     if streaming:
-        return stream_table(spark, folder, "post_records")
+        return stream_table(spark, folder, "post_records", files_per_trigger=files_per_trigger)
     return read_table(spark, folder, "post_records")
 
 
-def posts(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def posts(spark: SparkSession, folder: str, streaming: bool = False,
+          files_per_trigger: int | None = None) -> DataFrame:
     """Decoded posts: partition, offset, timestamp, author, text."""
-    return decoded(post_records(spark, folder, streaming), "author", "text")
+    return decoded(post_records(spark, folder, streaming, files_per_trigger), "author", "text")
 
 
 def hashtags(text: Column) -> Column:
@@ -78,9 +80,10 @@ def hashtag_feed(spark: SparkSession, folder: str) -> DataFrame:
     return run_to_completion(feed, "hashtag_feed", mode="append")
 
 
-def hashtag_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def hashtag_counts_hourly(spark: SparkSession, folder: str,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Hashtag occurrences per hour of post time, from a stream in update mode."""
-    tags = posts(spark, folder, streaming=True).select(
+    tags = posts(spark, folder, streaming=True, files_per_trigger=files_per_trigger).select(
         "timestamp", F.explode(hashtags(F.col("text"))).alias("hashtag"))
     counts = windowed(tags, "timestamp", "1 hour", keys=["hashtag"],
                       aggs=[F.count(F.lit(1)).alias("n")])

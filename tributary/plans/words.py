@@ -25,10 +25,11 @@ from tributary.streaming.runner import (StreamRun, final_state, run_to_completio
 BRANCH_THRESHOLDS = (100, 10, 2)
 
 
-def lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def lines(spark: SparkSession, folder: str, streaming: bool = False,
+          files_per_trigger: int | None = None) -> DataFrame:
     """Text lines with their arrival time."""
     if streaming:
-        return stream_table(spark, folder, "text_lines")
+        return stream_table(spark, folder, "text_lines", files_per_trigger=files_per_trigger)
     return read_table(spark, folder, "text_lines")
 
 
@@ -71,9 +72,11 @@ def word_count_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("word", "arrived_at").agg(F.count(F.lit(1)).alias("count")))
 
 
-def normalized_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def normalized_word_count(spark: SparkSession, folder: str,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Case-insensitive count of word-character runs, emitted in update mode."""
-    counts = word_counts(lines(spark, folder, streaming=True), normalized_words)
+    counts = word_counts(lines(spark, folder, streaming=True, files_per_trigger=files_per_trigger),
+                         normalized_words)
     return run_to_completion(counts, "normalized_word_count", mode="update", keys=["word"])
 
 
