@@ -176,3 +176,31 @@ def test_normalized_counts_over_several_drops(spark, scratch):
     _stage(spark, folder, "text_lines", scratch, parts=4)
     got = words.normalized_word_count(spark, scratch, files_per_trigger=1)
     assert spark_rows(got) == duck_rows(duck(folder), words.NORMALIZED_WORD_COUNT_SQL)
+
+
+def test_compacted_state_equals_reading_every_batch(spark, scratch):
+    from tributary.streaming.runner import compact
+
+    folder = scale_dir("sf0.01")
+    events = read_table(spark, folder, "spend_events")
+    drops = os.path.join(scratch, "drops")
+    run = StreamRun(os.path.join(scratch, "job"))
+    schema = spend.windowed_spend_by_age(spend.enriched(spark, folder, streaming=False)).schema
+    cuts = [dt.datetime(2026, 3, 4), dt.datetime(2026, 3, 6)]
+    parts = [events.where(F.col("ts") < F.lit(cuts[0])),
+             events.where((F.col("ts") >= F.lit(cuts[0])) & (F.col("ts") < F.lit(cuts[1]))),
+             events.where(F.col("ts") >= F.lit(cuts[1]))]
+    want = duck_rows(duck(folder), spend.SPEND_BY_AGE_BAND_WINDOW_SQL)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(drops)
+        spend.restart_windowed_spend(spark, drops, folder, run)
+        if i < 2:
+            assert compact(spark, run, schema, spend.WINDOW_KEYS) is not None
+            assert compact(spark, run, schema, spend.WINDOW_KEYS) is not None  # no-op
+    snapshots = sorted(os.listdir(run.snapshots))
+    assert len([s for s in snapshots if s.startswith("upto=")]) == 2
+    got = final_state(spark, run.output, schema, "update", spend.WINDOW_KEYS,
+                      snapshots=run.snapshots)
+    assert spark_rows(got) == want
+    plain = final_state(spark, run.output, schema, "update", spend.WINDOW_KEYS)
+    assert spark_rows(plain) == want

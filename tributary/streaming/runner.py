@@ -39,6 +39,10 @@ class StreamRun:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
 
 def batch_writer(output: str, fmt: str = "parquet",
                  transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -104,13 +108,43 @@ def written_batches(spark: SparkSession, output: str, schema: T.StructType) -> D
         raise
 
 
+SNAPSHOT_COLUMN = "upto"
+
+
+def _latest_per_key(rows: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
+    values = [n for n in names if n not in keys]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*names)
+
+
+def latest_snapshot(spark: SparkSession, snapshots: str | None, schema: T.StructType):
+    """(batch id, rows) of the newest compacted snapshot, or (None, None)."""
+    if snapshots is None:
+        return None, None
+    full = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT_COLUMN, T.LongType())])
+    try:
+        taken = spark.read.schema(full).parquet(snapshots)
+        upto = taken.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None, None
+        raise
+    if upto is None:
+        return None, None
+    return upto, taken.where(F.col(SNAPSHOT_COLUMN) == F.lit(upto)).drop(SNAPSHOT_COLUMN)
+
+
 def final_state(spark: SparkSession, output: str, schema: T.StructType, mode: str,
-                keys: list[str] | None = None, last_batch: int | None = None) -> DataFrame:
+                keys: list[str] | None = None, last_batch: int | None = None,
+                snapshots: str | None = None) -> DataFrame:
     """The result the written batches stand for, without ``_batch_id``.
 
     append: every row. complete: the rows of the latest batch (``last_batch``
     when the caller knows it, else found from the written folders). update:
-    for each key, the row of the latest batch that changed it.
+    for each key, the row of the latest batch that changed it; with
+    ``snapshots``, starting from the newest compacted snapshot and reading
+    only the batches written after it.
     """
     batches = written_batches(spark, output, schema)
     names = [f.name for f in schema.fields]
@@ -123,14 +157,36 @@ def final_state(spark: SparkSession, output: str, schema: T.StructType, mode: st
     if mode == "update":
         if not keys:
             raise ValueError("update mode needs key columns")
-        values = [n for n in names if n not in keys]
-        latest = (batches.groupBy(*keys)
-                  .agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")))
-        return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]) \
-            .select(*names)
+        upto, base = latest_snapshot(spark, snapshots, schema)
+        if upto is not None:
+            later = batches.where(F.col(BATCH_COLUMN) > F.lit(upto))
+            batches = base.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")) \
+                .unionByName(later)
+        return _latest_per_key(batches, names, keys)
     raise ValueError(f"unknown output mode {mode!r}")
 
 
+def compact(spark: SparkSession, run: StreamRun, schema: T.StructType,
+            keys: list[str]) -> int | None:
+    """Write the current state of an update-mode output as a snapshot.
+
+    The snapshot ``snapshots/upto=<n>`` holds one row per key as of batch
+    ``n``, the newest batch written; later reads start from it and read only
+    the batches after ``n``. Batch folders are kept. Returns ``n``, or None
+    when nothing was written yet.
+    """
+    batches = written_batches(spark, run.output, schema)
+    newest = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    upto, _ = latest_snapshot(spark, run.snapshots, schema)
+    if upto == newest:
+        return newest
+    state = final_state(spark, run.output, schema, "update", keys, snapshots=run.snapshots)
+    state.write.mode("overwrite").parquet(f"{run.snapshots}/{SNAPSHOT_COLUMN}={newest}")
+    return newest
+
+
 def run_to_completion(df: DataFrame, job: str, mode: str = "append",
                       keys: list[str] | None = None, run: StreamRun | None = None) -> DataFrame:
     """Run ``df`` over everything that has arrived and return its final state.
@@ -148,4 +204,5 @@ def run_to_completion(df: DataFrame, job: str, mode: str = "append",
     progress = query.lastProgress
     last = progress["batchId"] if progress and mode == "complete" and \
         progress.get("numInputRows", 0) > 0 else None
-    return final_state(spark, run.output, df.schema, mode, keys, last_batch=last)
+    return final_state(spark, run.output, df.schema, mode, keys, last_batch=last,
+                       snapshots=run.snapshots)
