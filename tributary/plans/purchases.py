@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
@@ -226,11 +227,22 @@ def purchase_model_training(spark: SparkSession, folder: str) -> DataFrame:
         "CustomerID", "rank_no", "StockCode", "rating")
 
 
-def purchase_model_selection(spark: SparkSession, folder: str, grid=SELECTION_GRID) -> DataFrame:
-    """Validation RMSE per (rank, iterations); the lowest error is chosen."""
+def purchase_model_selection(spark: SparkSession, folder: str, grid=SELECTION_GRID,
+                             parallelism: int = 3) -> DataFrame:
+    """Validation RMSE per (rank, iterations); the lowest error is chosen.
+
+    Up to ``parallelism`` settings are fitted at once, each from its own
+    thread, as model tuning in MLlib does; the fits share the persisted
+    splits and the cluster's task slots.
+    """
     training = PurchaseTraining.of(spark, folder)
-    scores = [(rank, it, training.validation_rmse(training.model(rank, it)))
-              for rank, it in grid]
+
+    def score(setting):
+        rank, it = setting
+        return rank, it, training.validation_rmse(training.model(rank, it))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(score, grid))
     valid = [s for s in scores if s[2] is not None]
     best = min(valid, key=lambda s: s[2]) if valid else None
     rows = [(r, i, e, best is not None and (r, i) == best[:2]) for r, i, e in scores]
