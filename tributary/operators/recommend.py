@@ -106,14 +106,18 @@ def top_items_for(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
 
 
 def label_recommendations(recs: DataFrame, catalogue: DataFrame, item: str, label: str,
-                          user: str | None = None, user_value=None) -> DataFrame:
+                          user: str | None = None, user_value=None,
+                          distinct_catalogue: bool = False) -> DataFrame:
     """Join recommendations to the distinct (item, label) pairs of a catalogue.
 
-    The catalogue is de-duplicated before the join, so an item with two
-    labels gives two rows and repeated catalogue rows give none extra; with
+    The catalogue is de-duplicated before the join (unless the caller says
+    it already is, with ``distinct_catalogue``), so an item with two labels
+    gives two rows and repeated catalogue rows give none extra; with
     ``user`` only that user's rows are kept.
     """
-    labels = catalogue.select(F.col(item).alias("_item"), label).distinct()
+    labels = catalogue.select(F.col(item).alias("_item"), label)
+    if not distinct_catalogue:
+        labels = labels.distinct()
     if user is not None:
         recs = recs.where(F.col(user) == F.lit(user_value))
     joined = recs.join(labels, recs[item] == labels["_item"]).drop("_item")

@@ -9,6 +9,7 @@ the classpath; the transforms themselves are the tested ones.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,8 @@ def serve_purchase_topic(spark: SparkSession, bootstrap: str, model: ALSModel,
     model loaded once by the caller; a replayed batch id is written once.
     """
     feed = read_topic(spark, topic, bootstrap)
+    catalogue = catalogue.select("StockCode", "Description").distinct() \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     write = jdbc_batch_writer(
         url, table, properties,
         transform=lambda b, i: purchases.recommend_for_batch(b, i, model, catalogue)

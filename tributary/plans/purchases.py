@@ -430,7 +430,8 @@ def recommend_for_batch(batch: DataFrame, batch_id: int, model: ALSModel,
     recs = top_items_for(model, customers.select(F.col("_customer_int").alias("CustomerID")), k)
     named = (recs.join(customers, recs["CustomerID"] == customers["_customer_int"])
              .select("StockCode", F.col("_customer_text").alias("customerid"), "rating"))
-    labelled = label_recommendations(named, catalogue, "StockCode", "Description")
+    labelled = label_recommendations(named, catalogue, "StockCode", "Description",
+                                     distinct_catalogue=True)
     return labelled.select(F.col("StockCode").cast("int"), "customerid",
                            F.col("rating").cast("float"), "Description") \
         .withColumn("create_ts", F.current_timestamp()) \
@@ -451,14 +452,16 @@ def serve_purchase_feed(spark: SparkSession, feed_folder: str, model: ALSModel,
 
     Each batch goes to ``_batch_id=<n>``, replacing a partial earlier attempt,
     so with the checkpoint a replayed batch id is written once. The model is
-    loaded once by the caller, not per batch. The catalogue is persisted
-    because every batch joins it.
+    loaded once by the caller, not per batch. The catalogue's distinct
+    (StockCode, Description) pairs are computed once and persisted, because
+    every batch joins them.
     """
     schema = T.StructType([T.StructField("topic", T.StringType()),
                            T.StructField("key", T.BinaryType()),
                            T.StructField("value", T.StringType())])
     feed = stream_folder(spark, feed_folder, schema)
-    catalogue = catalogue.persist(StorageLevel.MEMORY_AND_DISK)
+    catalogue = catalogue.select("StockCode", "Description").distinct() \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     return start_stream(feed, run, available_now=available_now, every=every,
                         transform=lambda b, i: recommend_for_batch(b, i, model, catalogue))
 
