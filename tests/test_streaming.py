@@ -204,3 +204,21 @@ def test_compacted_state_equals_reading_every_batch(spark, scratch):
     assert spark_rows(got) == want
     plain = final_state(spark, run.output, schema, "update", spend.WINDOW_KEYS)
     assert spark_rows(plain) == want
+
+
+def test_for_each_batch_hands_every_batch_to_the_function(spark, scratch):
+    from tributary.streaming.runner import for_each_batch
+
+    folder = scale_dir("sf0.01")
+    drops = os.path.join(scratch, "in")
+    os.makedirs(drops)
+    files = _stage(spark, folder, "crime_reports", drops, parts=3)
+    seen = {}
+
+    def count(batch, batch_id):
+        seen[batch_id] = batch.count()
+
+    stream = crime.reports(spark, drops, streaming=True, files_per_trigger=1)
+    for_each_batch(stream, count, os.path.join(scratch, "ck")).awaitTermination()
+    assert len(seen) == files
+    assert sum(seen.values()) == read_table(spark, folder, "crime_reports").count()

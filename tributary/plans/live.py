@@ -18,6 +18,7 @@ from tributary.functions import normalized_words
 from tributary.plans import movies, posts, purchases, words
 from tributary.sources.files import stream_lines
 from tributary.sources.topics import decoded, read_topic, write_topic
+from tributary.streaming.runner import for_each_batch
 from tributary.streaming.sinks import jdbc_batch_writer
 
 
@@ -58,8 +59,7 @@ def serve_requests_from_socket(spark: SparkSession, host: str, port: int, model:
     lines = stream_lines(spark, fmt="socket", host=host, port=str(port))
     write = jdbc_batch_writer(url, table, properties,
                               transform=lambda b, _: movies.answer_requests(b, model))
-    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=every).start())
+    return for_each_batch(lines, write, checkpoint, available_now=False, every=every)
 
 
 def serve_purchase_topic(spark: SparkSession, bootstrap: str, model: ALSModel,
@@ -79,5 +79,4 @@ def serve_purchase_topic(spark: SparkSession, bootstrap: str, model: ALSModel,
         url, table, properties,
         transform=lambda b, i: purchases.recommend_for_batch(b, i, model, catalogue)
         .drop("create_ts", "batch_id"))
-    return (feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=every).start())
+    return for_each_batch(feed, write, checkpoint, available_now=False, every=every)

@@ -97,6 +97,21 @@ def start_stream(df: DataFrame, run: StreamRun, mode: str = "append",
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+                   available_now: bool = True, every: str | None = None,
+                   mode: str = "append"):
+    """Run the batch operation ``fn(batch, batch_id)`` on every micro-batch.
+
+    ``fn`` should be idempotent per batch id: after a restart the last
+    uncommitted batch is handed to it again.
+    """
+    writer = (df.writeStream.outputMode(mode).foreachBatch(fn)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=every or "5 seconds")
+    return writer.start()
+
+
 def written_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """All written batches with their ``_batch_id``; empty if none was written."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
