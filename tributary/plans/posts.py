@@ -23,6 +23,7 @@ from tributary.streaming.runner import run_to_completion
 KEYWORDS = ("fifa", "nba", "ipl")
 # Screen names whose posts the followed-author feed keeps by default.
 FOLLOWED_AUTHORS = ("kaka_0_0", "loka_0_1", "mika_0_2")
+# Trending-mention windows: length and slide.
 TRENDING_SIZE = "50 seconds"
 TRENDING_SLIDE = "30 seconds"
 

@@ -15,6 +15,8 @@ from tributary.operators.quality import VALID, read_outcome, write_outcomes
 from tributary.session import new_run_dir
 from tributary.sources.files import read_table, stream_table
 
+# Registered schema ids of the key (user) and value (product) records, and
+# their fields in record order.
 USER_SCHEMA_ID = 1
 PRODUCT_SCHEMA_ID = 2
 USER_FIELDS = ["userId"]

@@ -36,15 +36,21 @@ from tributary.streaming.runner import StreamRun, start_stream, written_batches
 
 log = logging.getLogger(__name__)
 
+# Test/validation/train shares of the purchase signals, and the split seed.
 SPLIT_WEIGHTS = (0.1, 0.1, 0.8)
 SPLIT_NAMES = ("test", "validation", "train")
 SPLIT_SEED = 42
+# Implicit model settings: factor rank, iterations, regularisation, confidence.
 IMPLICIT = {"rank": 15, "max_iter": 15, "reg": 0.1, "alpha": 1.0}
+# (rank, iterations) settings compared on the validation split.
 SELECTION_GRID = ((10, 15), (10, 3), (15, 15))
+# Items listed per customer after training, and per served customer.
 TRAIN_TOP_K = 3
 SERVE_TOP_K = 5
+# The change feed's topic is the prefix followed by the table name.
 FEED_PREFIX = "mysql-02"
 FEED_TABLE = "purchasereco"
+# Length of one change-capture polling round, in hours.
 ROUND_HOURS = 6
 
 FEED_SCHEMA = T.StructType([

@@ -22,6 +22,7 @@ from tributary.sources.files import read_table, stream_table
 from tributary.streaming.runner import (StreamRun, final_state, run_to_completion, start_stream,
                                         state_partitions)
 
+# Word-count branches: a count goes to the first threshold it exceeds.
 BRANCH_THRESHOLDS = (100, 10, 2)
 
 
