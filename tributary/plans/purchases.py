@@ -481,10 +481,14 @@ def purchase_feed_recommendations(spark: SparkSession, folder: str) -> DataFrame
     path = save_model(training.model(**IMPLICIT), model_path(spark, "purchase"))
     model = load_model(path)
     catalogue = catalogue_of(retail_lines(spark, folder))
-    query = serve_purchase_feed(spark, feed_folder, model, catalogue, StreamRun(run_root))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    # The serving trigger fires every 5 seconds; once everything published so
+    # far has been answered the run stops.
+    query = serve_purchase_feed(spark, feed_folder, model, catalogue, StreamRun(run_root),
+                                available_now=False, every="5 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return written_batches(spark, f"{run_root}/output", RECOMMENDATION_SCHEMA) \
         .select(*RECOMMENDATION_SCHEMA.fieldNames())
 
