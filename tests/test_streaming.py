@@ -222,3 +222,40 @@ def test_for_each_batch_hands_every_batch_to_the_function(spark, scratch):
     for_each_batch(stream, count, os.path.join(scratch, "ck")).awaitTermination()
     assert len(seen) == files
     assert sum(seen.values()) == read_table(spark, folder, "crime_reports").count()
+
+
+def test_a_batch_that_fails_is_replayed_once_after_restart(spark, scratch):
+    folder = scale_dir("sf0.01")
+    drops = os.path.join(scratch, "in")
+    os.makedirs(drops)
+    _stage(spark, folder, "crime_reports", drops, parts=3)
+    run = StreamRun(os.path.join(scratch, "job"))
+    failed = {"done": False}
+
+    def fail_second_batch_once(batch, batch_id):
+        # A made-up failure: the second batch is partly written, then the job dies.
+        if batch_id == 1 and not failed["done"]:
+            failed["done"] = True
+            batch.limit(5).write.parquet(f"{run.output}/_batch_id={batch_id}")
+            raise RuntimeError("simulated failure while writing a batch")
+        return batch
+
+    def start():
+        stream = crime.reports(spark, drops, streaming=True, files_per_trigger=1) \
+            .select("borough", crime.convictions().alias("convictions"))
+        return start_stream(stream, run, mode="append", transform=fail_second_batch_once)
+
+    query = start()
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert failed["done"]
+    query = start()
+    query.awaitTermination()
+    got = final_state(spark, run.output, spark.createDataFrame(
+        [], "borough string, convictions bigint").schema, "append")
+    want = read_table(spark, folder, "crime_reports") \
+        .select("borough", crime.convictions().alias("convictions"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
