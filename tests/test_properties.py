@@ -85,3 +85,18 @@ def test_two_decimal_means(spark, groups):
         if want == 0:
             want = abs(want)
         assert got[g] == f"{want:.2f}", (amounts, got[g])
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(*[st.one_of(st.none(), st.text(max_size=300))] * 3),
+                     min_size=1, max_size=25))
+def test_avro_records_round_trip(spark, rows):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.avro import decoder, framed_record
+
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    encoded = df.select(framed_record(2, [F.col("a"), F.col("b"), F.col("c")]).alias("v"))
+    back = encoded.select(decoder(2, ["a", "b", "c"])(F.col("v")).alias("d")).select("d.*")
+    got = [(r.ok, r.a, r.b, r.c) for r in back.collect()]
+    assert got == [(True, *r) for r in rows]
