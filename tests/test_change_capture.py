@@ -5,16 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.helpers import duck, scale_dir
-from tributary.plans import purchases
+from tributary.plans import purchase_feed
 
 
 def test_consecutive_polls_cover_every_stamped_row_once(spark, scratch):
     folder = scale_dir("sf0.01")
-    first = purchases.purchase_change_capture(spark, folder, until=dt.datetime(2026, 3, 4),
+    first = purchase_feed.purchase_change_capture(spark, folder, until=dt.datetime(2026, 3, 4),
                                               run=scratch)
     # The second poll starts after the stored cursor and runs to the newest row.
-    second = purchases.purchase_change_capture(spark, folder, run=scratch)
-    third = purchases.purchase_change_capture(spark, folder, run=scratch)
+    second = purchase_feed.purchase_change_capture(spark, folder, run=scratch)
+    third = purchase_feed.purchase_change_capture(spark, folder, run=scratch)
     ids = [r.id for r in first.union(second).collect()]
     want = [r[0] for r in duck(folder).execute(
         "SELECT id FROM purchase_changes WHERE update_ts IS NOT NULL").fetchall()]
@@ -24,17 +24,17 @@ def test_consecutive_polls_cover_every_stamped_row_once(spark, scratch):
 
 def test_polling_rounds_resume_after_the_stored_cursor(spark, scratch):
     folder = scale_dir("sf0.001")
-    whole = {(r.id, r["round"]) for r in purchases.purchase_change_rounds(spark, folder).collect()}
-    resumed = purchases.purchase_change_rounds(spark, folder, run=scratch)
-    again = purchases.purchase_change_rounds(spark, folder, run=scratch)
+    whole = {(r.id, r["round"]) for r in purchase_feed.purchase_change_rounds(spark, folder).collect()}
+    resumed = purchase_feed.purchase_change_rounds(spark, folder, run=scratch)
+    again = purchase_feed.purchase_change_rounds(spark, folder, run=scratch)
     assert {(r.id, r["round"]) for r in resumed.collect()} == whole
     assert again.count() == len(whole)
 
 
 def test_catching_up_in_one_scan_equals_polling_each_round(spark):
     folder = scale_dir("sf0.001")
-    one_scan = purchases.purchase_change_rounds(spark, folder, catch_up=True)
-    per_round = purchases.purchase_change_rounds(spark, folder, catch_up=False)
+    one_scan = purchase_feed.purchase_change_rounds(spark, folder, catch_up=True)
+    per_round = purchase_feed.purchase_change_rounds(spark, folder, catch_up=False)
     a = sorted(tuple(r) for r in one_scan.collect())
     b = sorted(tuple(r) for r in per_round.collect())
     assert a == b and len(a) > 0

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 from tests.helpers import duck, duck_rows, norm_rows, scale_dir, spark_rows
-from tributary.plans import live, posts, purchases, words
+from tributary.plans import live, posts, purchase_feed, purchases, words
 from tributary.sources.files import TOPIC_RECORDS, stream_table
 from tributary.streaming.runner import StreamRun, batch_writer, final_state, written_batches
 
@@ -67,7 +67,7 @@ def test_word_count_changelog_from_a_lines_topic(spark, scratch, monkeypatch):
 
 def test_purchase_topic_is_served_into_the_table(spark, scratch, monkeypatch):
     folder = scale_dir("sf0.001")
-    feed = purchases.publish_feed(spark, folder, os.path.join(scratch, "topic"))
+    feed = purchase_feed.publish_feed(spark, folder, os.path.join(scratch, "topic"))
     training = purchases.PurchaseTraining.of(spark, folder)
     model = training.model(**purchases.IMPLICIT)
     catalogue = purchases.catalogue_of(purchases.retail_lines(spark, folder))
@@ -94,7 +94,7 @@ def test_purchase_topic_is_served_into_the_table(spark, scratch, monkeypatch):
         query.stop()
     from pyspark.sql import types as T
 
-    labelled = T.StructType([f for f in purchases.RECOMMENDATION_SCHEMA.fields
+    labelled = T.StructType([f for f in purchase_feed.RECOMMENDATION_SCHEMA.fields
                              if f.name not in ("create_ts", "batch_id")])
     rows = written_batches(spark, table.output, labelled).collect()
     assert rows and all(r.StockCode is not None and r.customerid for r in rows)

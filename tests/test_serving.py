@@ -7,7 +7,7 @@ import os
 from tests.helpers import scale_dir
 from tributary.functions import whole_number
 from tributary.operators.recommend import load_model, top_items_for
-from tributary.plans import movies, purchases
+from tributary.plans import movies, purchase_feed, purchases
 from tributary.streaming.runner import StreamRun, written_batches
 
 
@@ -75,13 +75,13 @@ def test_feed_recommendations_come_from_the_model_once_per_batch(spark, scratch)
     model = training.model(**purchases.IMPLICIT)
     path = f"{scratch}/model"
     model.save(path)
-    feed = purchases.publish_feed(spark, folder, f"{scratch}/topic")
+    feed = purchase_feed.publish_feed(spark, folder, f"{scratch}/topic")
     catalogue = purchases.catalogue_of(purchases.retail_lines(spark, folder))
     run = StreamRun(f"{scratch}/job")
     for _ in range(2):  # the second start finds nothing new and must write nothing
-        q = purchases.serve_purchase_feed(spark, feed, load_model(path), catalogue, run)
+        q = purchase_feed.serve_purchase_feed(spark, feed, load_model(path), catalogue, run)
         q.awaitTermination()
-    table = written_batches(spark, run.output, purchases.RECOMMENDATION_SCHEMA).collect()
+    table = written_batches(spark, run.output, purchase_feed.RECOMMENDATION_SCHEMA).collect()
     assert table and {r.batch_id for r in table} == {0}
     users = spark.createDataFrame([(int(c),) for c in {r.customerid for r in table}],
                                   "CustomerID int")
@@ -95,8 +95,8 @@ def test_feed_recommendations_come_from_the_model_once_per_batch(spark, scratch)
 
 def test_upsert_keeps_latest_batch_per_customer(spark):
     rows = [(1, "c1", 0.5, "d", None, 0), (2, "c1", 0.4, "d", None, 1), (3, "c2", 0.3, "d", None, 0)]
-    table = spark.createDataFrame(rows, purchases.RECOMMENDATION_SCHEMA)
-    current = purchases.current_recommendations(table)
+    table = spark.createDataFrame(rows, purchase_feed.RECOMMENDATION_SCHEMA)
+    current = purchase_feed.current_recommendations(table)
     assert sorted((r.customerid, r.batch_id) for r in current.collect()) == [("c1", 1), ("c2", 0)]
     assert current.columns == table.columns
 

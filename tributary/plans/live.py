@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import normalized_words
-from tributary.plans import movies, posts, purchases, words
+from tributary.plans import movies, posts, purchase_feed, words
 from tributary.sources.files import stream_lines
 from tributary.sources.topics import decoded, read_topic, write_topic
 from tributary.streaming.runner import for_each_batch
@@ -65,7 +65,7 @@ def serve_requests_from_socket(spark: SparkSession, host: str, port: int, model:
 def serve_purchase_topic(spark: SparkSession, bootstrap: str, model: ALSModel,
                          catalogue: DataFrame, url: str, table: str,
                          properties: dict[str, str], checkpoint: str,
-                         topic: str = purchases.FEED_PREFIX + purchases.FEED_TABLE,
+                         topic: str = purchase_feed.FEED_PREFIX + purchase_feed.FEED_TABLE,
                          every: str = "5 seconds"):
     """Purchase-change messages to labelled recommendations in a database table.
 
@@ -77,6 +77,6 @@ def serve_purchase_topic(spark: SparkSession, bootstrap: str, model: ALSModel,
         .persist(StorageLevel.MEMORY_AND_DISK)
     write = jdbc_batch_writer(
         url, table, properties,
-        transform=lambda b, i: purchases.recommend_for_batch(b, i, model, catalogue)
+        transform=lambda b, i: purchase_feed.recommend_for_batch(b, i, model, catalogue)
         .drop("create_ts", "batch_id"))
     return for_each_batch(feed, write, checkpoint, available_now=False, every=every)

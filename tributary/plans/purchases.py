@@ -1,18 +1,13 @@
-"""Purchase recommendations: from shop lines to a served recommendation table.
+"""Purchase recommendations, batch side: from shop lines to a trained model.
 
-Batch side: retail lines become implicit purchase signals, are split into
-test, validation and train sets, and train an implicit-feedback ALS model
-that is evaluated, compared across settings and saved.
-
-Change side: the purchase table is polled by its update timestamp, each
-captured row is published as a bare JSON message, and a stream of those
-messages is answered per micro-batch with each customer's top items from
-the saved model, appended exactly once per batch to a recommendation table.
+Retail lines become implicit purchase signals, are split into test,
+validation and train sets, and train an implicit-feedback ALS model that is
+evaluated, compared across settings and saved. Serving the model from the
+purchase change feed is in ``tributary.plans.purchase_feed``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,19 +15,13 @@ from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tributary.functions import millis_to_text, whole_number
-from tributary.operators.recommend import (fit_implicit, keep_known_ids, label_recommendations,
-                                           load_model, model_path, rmse, save_model,
-                                           split_column, top_items_for, top_items_per_user)
+from tributary.operators.recommend import (fit_implicit, keep_known_ids, model_path, rmse,
+                                           save_model, split_column, top_items_per_user)
 from tributary.operators.quality import QUARANTINE, read_outcome, write_outcomes
 from tributary.operators.relational import profile
 from tributary.session import new_run_dir
-from tributary.sources.changes import Cursor, capture_changes
-from tributary.sources.files import read_table, stream_folder
-from tributary.sources.topics import encode_json_topic
-from tributary.streaming.runner import StreamRun, start_stream, written_batches
+from tributary.sources.files import read_table
 
 log = logging.getLogger(__name__)
 
@@ -44,22 +33,9 @@ SPLIT_SEED = 42
 IMPLICIT = {"rank": 15, "max_iter": 15, "reg": 0.1, "alpha": 1.0}
 # (rank, iterations) settings compared on the validation split.
 SELECTION_GRID = ((10, 15), (10, 3), (15, 15))
-# Items listed per customer after training, and per served customer.
+# Items listed per customer after training.
 TRAIN_TOP_K = 3
-SERVE_TOP_K = 5
-# The change feed's topic is the prefix followed by the table name.
-FEED_PREFIX = "mysql-02"
-FEED_TABLE = "purchasereco"
-# Length of one change-capture polling round, in hours.
-ROUND_HOURS = 6
-
-FEED_SCHEMA = T.StructType([
-    T.StructField("customerid", T.StringType()),
-    T.StructField("invoice_id", T.StringType()),
-    T.StructField("socketcode", T.StringType()),
-    T.StructField("create_ts", T.LongType()),
-    T.StructField("update_ts", T.LongType()),
-])
+
 
 
 def retail_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,245 +241,6 @@ def purchase_residual_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile(errors, "error")
 
 
-# --- change capture and the JSON feed -------------------------------------------------
-
-def purchase_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchase table that change capture polls."""
-    return read_table(spark, folder, "purchase_changes")
-
-
-def purchase_change_capture(spark: SparkSession, folder: str,
-                            after: dt.datetime | None = None,
-                            until: dt.datetime | None = None,
-                            run: str | None = None) -> DataFrame:
-    """Poll once for rows inserted or updated in ``(after, until]`` by ``update_ts``.
-
-    The captured rows are written to ``<run>/rounds/round=<n>`` and only then
-    is the cursor stored; the result is the written rows. Given the ``run``
-    of earlier polls, the poll continues after the stored cursor.
-    """
-    run = run or new_run_dir(spark, "purchase_change_capture")
-    cursor = Cursor(spark, f"{run}/cursor")
-    state = cursor.load()
-    seq = 0
-    if state is not None:
-        seq = state[0]
-        stored = state[1]["until"]
-        after = dt.datetime.fromisoformat(stored) if stored else after
-    rnd = poll_once(purchase_table(spark, folder), cursor, f"{run}/rounds", seq, after, until)
-    return spark.read.schema(read_table(spark, folder, "purchase_changes").schema) \
-        .parquet(f"{run}/rounds/round={rnd}")
-
-
-def poll_once(table: DataFrame, cursor: Cursor, output: str, seq: int,
-              after: dt.datetime | None, until: dt.datetime | None,
-              ts_col: str = "update_ts") -> int:
-    """One polling round: capture rows in ``(after, until]``, write them to
-    ``output/round=<n>`` and only then store the cursor.
-
-    With an open ``until`` the stored cursor is the newest captured stamp, so
-    the next poll starts after it. A round that is re-run after a failure
-    rewrites its own folder, so no row is written twice. Returns the round.
-    """
-    rnd = seq + 1
-    path = f"{output}/round={rnd}"
-    capture_changes(table, ts_col, after, until).write.mode("overwrite").parquet(path)
-    if until is None:
-        newest = table.sparkSession.read.parquet(path).agg(F.max(ts_col)).first()[0]
-        until = newest or after
-    cursor.store(rnd, {"until": until.isoformat() if until else None})
-    return rnd
-
-
-def resume_position(cursor: Cursor, start: dt.datetime) -> tuple[int, dt.datetime]:
-    """(last finished round, its upper bound) from the stored cursor, or the start."""
-    state = cursor.load()
-    if state is None:
-        return 0, start
-    return state[0], dt.datetime.fromisoformat(state[1]["until"])
-
-
-def round_of(ts: Column, start: dt.datetime, hours: int) -> Column:
-    """Polling round of a stamp: 1 for ``start <= ts <= start + hours``, then
-    one more per ``hours``."""
-    elapsed = F.unix_micros(ts) - F.unix_micros(F.lit(start))
-    return F.greatest(F.lit(1), F.ceil(elapsed / F.lit(hours * 3600 * 1_000_000))).cast("int")
-
-
-def catch_up_rounds(table: DataFrame, cursor: Cursor, output: str, seq: int,
-                    after: dt.datetime, start: dt.datetime, last: int, hours: int,
-                    ts_col: str = "update_ts") -> int:
-    """Capture rounds ``seq + 1 .. last`` in one scan and store the cursor once.
-
-    Rows get their round from their stamp and are written partitioned by
-    round, replacing only those rounds' folders, so a rerun writes nothing
-    twice. A connector that fell behind catches up this way instead of
-    scanning the table once per round.
-    """
-    until = start + dt.timedelta(hours=hours * last)
-    captured = capture_changes(table, ts_col, after, until) \
-        .withColumn("round", round_of(F.col(ts_col), start, hours))
-    (captured.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("round").parquet(output))
-    cursor.store(last, {"until": until.isoformat()})
-    return last
-
-
-def purchase_change_rounds(spark: SparkSession, folder: str, hours: int = ROUND_HOURS,
-                           run: str | None = None, catch_up: bool = True) -> DataFrame:
-    """Capture the table in rounds of ``hours`` with a stored moving cursor.
-
-    The first round starts at the earliest update floored to the hour and
-    also takes rows stamped exactly then; rounds continue until the latest
-    update is covered. Given the ``run`` folder of an interrupted call, the
-    rounds resume after the last stored cursor. With ``catch_up`` all rounds
-    that are due are captured in one scan; otherwise one poll runs per round.
-    """
-    table = purchase_table(spark, folder).select("id", "update_ts")
-    bounds = table.agg(F.min("update_ts").alias("lo"), F.max("update_ts").alias("hi")).first()
-    run = run or new_run_dir(spark, "purchase_change_rounds")
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "id bigint, round int, update_ts timestamp")
-    start = bounds["lo"].replace(minute=0, second=0, microsecond=0)
-    cursor = Cursor(spark, f"{run}/cursor")
-    # The first round's lower bound is one microsecond before the start, so a
-    # row stamped exactly at the start is captured.
-    seq, until = resume_position(cursor, start - dt.timedelta(microseconds=1))
-    if catch_up and until < bounds["hi"]:
-        span = (bounds["hi"] - start) / dt.timedelta(hours=hours)
-        last = max(seq + 1, int(-(-span // 1)))
-        seq = catch_up_rounds(table, cursor, f"{run}/rounds", seq, until, start, last, hours)
-        until = start + dt.timedelta(hours=hours * last)
-    while until < bounds["hi"]:
-        after = until
-        until = start + dt.timedelta(hours=hours * (seq + 1))
-        seq = poll_once(table, cursor, f"{run}/rounds", seq, after, until)
-    return spark.read.schema("id bigint, update_ts timestamp, round int") \
-        .parquet(f"{run}/rounds").select("id", "round", "update_ts")
-
-
-def feed_messages(changes: DataFrame, prefix: str = FEED_PREFIX,
-                  table: str = FEED_TABLE) -> DataFrame:
-    """Changed rows as bare JSON messages on topic ``prefix + table``."""
-    return encode_json_topic(changes.select("id", "customerid", "invoice_id", "socketcode",
-                                            "create_ts", "update_ts"), prefix, table)
-
-
-def purchase_feed_encode(spark: SparkSession, folder: str, prefix: str = FEED_PREFIX,
-                         table: str = FEED_TABLE, after: dt.datetime | None = None,
-                         until: dt.datetime | None = None) -> DataFrame:
-    """Rows changed in ``(after, until]``, captured by ``update_ts`` with the
-    range pushed into the scan, published as JSON messages."""
-    changed = capture_changes(purchase_table(spark, folder), "update_ts", after, until)
-    return feed_messages(changed, prefix, table)
-
-
-def decode_feed(messages: DataFrame) -> DataFrame:
-    """Parse feed messages with the fixed schema; times become UTC text."""
-    parsed = F.from_json(F.col("value").cast("string"), FEED_SCHEMA).alias("m")
-    return messages.select(parsed).select(
-        "m.customerid", "m.invoice_id", "m.socketcode",
-        millis_to_text("m.create_ts").alias("create_ts"),
-        millis_to_text("m.update_ts").alias("update_ts"))
-
-
-def purchase_feed_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """The published feed messages decoded again, with times as UTC text."""
-    return decode_feed(purchase_feed_encode(spark, folder))
-
-
-# --- serving from the feed ------------------------------------------------------------
-
-RECOMMENDATION_SCHEMA = T.StructType([
-    T.StructField("StockCode", T.IntegerType()),
-    T.StructField("customerid", T.StringType()),
-    T.StructField("rating", T.FloatType()),
-    T.StructField("Description", T.StringType()),
-    T.StructField("create_ts", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
-def recommend_for_batch(batch: DataFrame, batch_id: int, model: ALSModel,
-                        catalogue: DataFrame, k: int = SERVE_TOP_K) -> DataFrame:
-    """Labelled top-``k`` items for each distinct customer id of one feed batch.
-
-    Column names resolve without regard to case, so the feed's text id is
-    renamed before the model's integer ``CustomerID`` appears next to it.
-    """
-    customers = (decode_feed(batch).select(F.col("customerid").alias("_customer_text"))
-                 .distinct().withColumn("_customer_int", whole_number("_customer_text")))
-    recs = top_items_for(model, customers.select(F.col("_customer_int").alias("CustomerID")), k)
-    named = (recs.join(customers, recs["CustomerID"] == customers["_customer_int"])
-             .select("StockCode", F.col("_customer_text").alias("customerid"), "rating"))
-    labelled = label_recommendations(named, catalogue, "StockCode", "Description",
-                                     distinct_catalogue=True)
-    return labelled.select(F.col("StockCode").cast("int"), "customerid",
-                           F.col("rating").cast("float"), "Description") \
-        .withColumn("create_ts", F.current_timestamp()) \
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-def publish_feed(spark: SparkSession, folder: str, topic_folder: str) -> str:
-    """Write the feed messages as Parquet files into ``topic_folder``, the
-    recorded form of the topic, and return the folder."""
-    purchase_feed_encode(spark, folder).write.parquet(topic_folder)
-    return topic_folder
-
-
-def serve_purchase_feed(spark: SparkSession, feed_folder: str, model: ALSModel,
-                        catalogue: DataFrame, run: StreamRun, available_now: bool = True,
-                        every: str = "5 seconds"):
-    """Start the stream answering the feed in ``feed_folder`` into ``run.output``.
-
-    Each batch goes to ``_batch_id=<n>``, replacing a partial earlier attempt,
-    so with the checkpoint a replayed batch id is written once. The model is
-    loaded once by the caller, not per batch. The catalogue's distinct
-    (StockCode, Description) pairs are computed once and persisted, because
-    every batch joins them.
-    """
-    schema = T.StructType([T.StructField("topic", T.StringType()),
-                           T.StructField("key", T.BinaryType()),
-                           T.StructField("value", T.StringType())])
-    feed = stream_folder(spark, feed_folder, schema)
-    catalogue = catalogue.select("StockCode", "Description").distinct() \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    return start_stream(feed, run, available_now=available_now, every=every,
-                        transform=lambda b, i: recommend_for_batch(b, i, model, catalogue))
-
-
-def purchase_feed_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the feed, train and save the model, then serve the feed as a
-    stream into the recommendation table; return the table."""
-    run_root = new_run_dir(spark, "purchase_feed_recommendations")
-    feed_folder = publish_feed(spark, folder, f"{run_root}/topic")
-    training = PurchaseTraining.of(spark, folder)
-    path = save_model(training.model(**IMPLICIT), model_path(spark, "purchase"))
-    model = load_model(path)
-    catalogue = catalogue_of(retail_lines(spark, folder))
-    # The serving trigger fires every 5 seconds; once everything published so
-    # far has been answered the run stops.
-    query = serve_purchase_feed(spark, feed_folder, model, catalogue, StreamRun(run_root),
-                                available_now=False, every="5 seconds")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return written_batches(spark, f"{run_root}/output", RECOMMENDATION_SCHEMA) \
-        .select(*RECOMMENDATION_SCHEMA.fieldNames())
-
-
-def current_recommendations(table: DataFrame) -> DataFrame:
-    """One current recommendation set per customer: the rows of its latest batch."""
-    latest = table.groupBy("customerid").agg(F.max("batch_id").alias("batch_id"))
-    return table.join(latest, ["customerid", "batch_id"], "left_semi").select(*table.columns)
-
-
-def recommendation_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The recommendation table with older batches of a customer replaced."""
-    return current_recommendations(purchase_feed_recommendations(spark, folder))
-
-
 # --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 PURCHASE_SIGNALS_SQL = """
@@ -532,31 +269,3 @@ SELECT StockCode, CAST(sum(Quantity) AS BIGINT) AS net_quantity, count(*) AS n_l
        count(DISTINCT InvoiceNo) AS n_invoices
 FROM retail_sales WHERE StockCode IS NOT NULL GROUP BY StockCode
 """
-
-PURCHASE_CHANGE_CAPTURE_SQL = """
-SELECT * FROM purchase_changes WHERE update_ts IS NOT NULL
-"""
-
-PURCHASE_FEED_ENCODE_SQL = """
-SELECT 'mysql-02purchasereco' AS topic, CAST(NULL AS BLOB) AS key,
-  '{"id":' || id || ',"customerid":' || coalesce(to_json(customerid)::VARCHAR, 'null') ||
-  ',"invoice_id":' || coalesce(to_json(invoice_id)::VARCHAR, 'null') ||
-  ',"socketcode":' || coalesce(to_json(socketcode)::VARCHAR, 'null') ||
-  ',"create_ts":' || coalesce(CAST(epoch_ms(create_ts) AS VARCHAR), 'null') ||
-  ',"update_ts":' || coalesce(CAST(epoch_ms(update_ts) AS VARCHAR), 'null') || '}' AS value
-FROM purchase_changes WHERE update_ts IS NOT NULL
-"""
-
-PURCHASE_FEED_DECODE_SQL = """
-SELECT customerid, invoice_id, socketcode,
-       strftime(create_ts, '%Y-%m-%d %H:%M:%S') AS create_ts,
-       strftime(update_ts, '%Y-%m-%d %H:%M:%S') AS update_ts
-FROM purchase_changes WHERE update_ts IS NOT NULL
-"""
-
-PURCHASE_CHANGE_ROUNDS_SQL = """
-SELECT id, CAST(greatest(1, ceil((epoch_us(update_ts) - epoch_us(
-         (SELECT date_trunc('hour', min(update_ts)) FROM purchase_changes))) / (6 * 3600e6)))
-         AS INTEGER) AS round, update_ts
-FROM purchase_changes WHERE update_ts IS NOT NULL
-"""
