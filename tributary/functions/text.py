@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of characters other than ASCII letters, digits and underscore. This is
-# the ASCII meaning of \W; accented letters count as separators.
-NON_WORD_RUN = r"[^A-Za-z0-9_]+"
+# Characters other than ASCII letters, digits and underscore (the ASCII
+# meaning of \W; accented letters count as separators), and runs of them.
+NON_WORD = r"[^A-Za-z0-9_]"
+NON_WORD_RUN = NON_WORD + "+"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,19 +32,21 @@ def split_spaces(text: Column | str) -> Column:
     return F.split(_col(text), " ", -1)
 
 
-def _drop_trailing_empty(words: Column) -> Column:
-    """Drop empty pieces at the end of an array, as the JVM's String.split does.
+def _split_dropping_trailing(text: Column, char: str, separator: str) -> Column:
+    """Split at ``separator`` (made of ``char`` characters) and drop empty
+    pieces at the end, as the JVM's String.split does: a text with no
+    separator comes back whole (so an empty line keeps its one empty word)
+    and a text of separators only gives none.
 
-    A text with no separator at all comes back whole, so an empty line keeps
-    its one empty word; a text of separators only gives no words.
+    Trailing separators are removed before the split instead of filtering
+    the pieces afterwards, which keeps the expression in generated code. The
+    trailing run is matched possessively and only from the start of a run,
+    so the match stays linear in the line's length.
     """
-    # Position (1-based) of the last non-empty element, 0 if none.
-    last = F.aggregate(
-        F.transform(words, lambda w, i: F.when(w != "", i + 1).otherwise(0)),
-        F.lit(0), lambda acc, x: F.greatest(acc, x))
-    return (F.when(F.size(words) == 1, words)
-            .when(last > 0, F.slice(words, 1, last))
-            .otherwise(F.array().cast("array<string>")))
+    only_separators = text.rlike(f"^{char}+$")
+    stripped = F.regexp_replace(text, f"(?<!{char}){char}++$", "")
+    pieces = F.split(stripped, separator, -1)
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(pieces)
 
 
 def split_spaces_trimmed(text: Column | str) -> Column:
@@ -51,7 +54,7 @@ def split_spaces_trimmed(text: Column | str) -> Column:
 
     An empty line still gives one empty word; a line of spaces gives none.
     """
-    return _drop_trailing_empty(split_spaces(text))
+    return _split_dropping_trailing(_col(text), " ", " ")
 
 
 def normalized_words(text: Column | str) -> Column:
@@ -61,7 +64,7 @@ def normalized_words(text: Column | str) -> Column:
     and underscore inside words. ``"!Hé, b_c!"`` gives ``["", "h", "b_c"]``
     and an empty line gives one empty word.
     """
-    return _drop_trailing_empty(F.split(F.lower(_col(text)), NON_WORD_RUN, -1))
+    return _split_dropping_trailing(F.lower(_col(text)), NON_WORD, NON_WORD_RUN)
 
 
 def has_keyword(text: Column | str, keywords: list[str]) -> Column:
