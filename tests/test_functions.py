@@ -192,3 +192,25 @@ def test_signals_keep_id_zero_unless_asked(spark):
                                         "CustomerID bigint, Country string")
     assert [tuple(r) for r in signals_of(lines).collect()] == [(0, 0, 1)]
     assert signals_of(lines, drop_zero_ids=True).count() == 0
+
+
+def test_byte_sizes_follow_spark_units():
+    from tributary.operators.relational import byte_size
+    assert [byte_size(x) for x in ["10485760b", "20MB", "64m", "-1", "1g", "512k", "100"]] == [
+        10485760, 20 << 20, 64 << 20, -1, 1 << 30, 512 << 10, 100]
+
+
+def test_stream_enrichment_honours_a_disabled_broadcast(spark):
+    from tributary.operators.relational import enrich
+    from tributary.plans import spend
+    from tests.helpers import scale_dir
+
+    folder = scale_dir("sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = enrich(spend.transactions(spark, folder), spend.profiles(spark, folder),
+                        "Customer_ID")
+        assert "_salt" in joined._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -6,12 +6,12 @@ streaming input. None of them collects rows to the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Static sides up to this estimated size are broadcast to every task.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Copies of a large static side when a stream's hot keys are spread out.
 SALT_BUCKETS = 8
 
@@ -53,8 +53,24 @@ def salted_join(stream: DataFrame, dimension: DataFrame, on: str,
     return salted.join(copies, [on, "_salt"], "inner").drop("_salt")
 
 
+_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
+
+def byte_size(text: str) -> int:
+    """A Spark size setting ("10485760b", "20MB", "64m", "-1") in bytes."""
+    match = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)b?\s*", text.lower())
+    if not match:
+        raise ValueError(f"not a byte size: {text!r}")
+    return int(match.group(1)) * _BYTE_UNITS[match.group(2)]
+
+
+def broadcast_limit_of(spark) -> int:
+    """The session's broadcast threshold in bytes; negative means never."""
+    return byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
 def enrich(stream: DataFrame, dimension: DataFrame, on: str,
-           broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+           broadcast_limit: int | None = None,
            salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Inner-join facts to a static dimension on exactly equal ``on``.
 
@@ -64,12 +80,16 @@ def enrich(stream: DataFrame, dimension: DataFrame, on: str,
     For a batch input the optimizer chooses the strategy, and adaptive
     execution splits skewed partitions at run time. A streaming micro-batch
     gets no adaptive re-planning, so the dimension's size is checked here:
-    up to ``broadcast_limit`` bytes it is broadcast and hot keys cost
-    nothing; beyond it the join is salted over ``salt_buckets`` tasks.
+    up to ``broadcast_limit`` bytes (default: the session's
+    ``spark.sql.autoBroadcastJoinThreshold``; negative turns broadcasting off)
+    it is broadcast and hot keys cost nothing; beyond it the join is salted
+    over ``salt_buckets`` tasks.
     """
     if not stream.isStreaming:
         return stream.join(dimension, on=on, how="inner")
-    if estimated_bytes(dimension) <= broadcast_limit:
+    limit = broadcast_limit if broadcast_limit is not None else \
+        broadcast_limit_of(stream.sparkSession)
+    if limit >= 0 and estimated_bytes(dimension) <= limit:
         return stream.join(F.broadcast(dimension), on=on, how="inner")
     return salted_join(stream, dimension, on, salt_buckets)
 
