@@ -139,7 +139,9 @@ def line_word_totals_hourly(spark: SparkSession, folder: str) -> DataFrame:
     Words are counted from the split arrays' sizes, without one row per word.
     """
     parts = split_spaces(F.col("value"))
-    nonempty = F.size(F.filter(parts, lambda w: w != ""))
+    # Non-empty pieces between single spaces are the runs of non-space text.
+    trimmed = F.trim(F.col("value"))
+    nonempty = F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, " +", -1)))
     return windowed(lines(spark, folder), "arrived_at", "1 hour",
                     aggs=[F.count(F.lit(1)).alias("n_lines"),
                           F.sum(F.size(parts)).cast("bigint").alias("n_words"),
