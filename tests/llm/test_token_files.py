@@ -21,8 +21,9 @@ def test_words_encode_like_whole_texts(odd_texts):
     rows = odd_texts + [(50, "Don't STOP, it's… <|endoftext|> a.b.c, 'S é Σας İ ́x 3.14,. ...,,\x85y z.")]
     encoder = WordTokenizer(FILE, cached_words=3)
     for _ in range(2):
-        assert {i: encoder.encode((t or "").encode()).tolist() for i, t in rows} == {
-            i: ids[:-1] for i, ids in encoded(rows, 1).items()}
+        found = encoder.encode([(t or "").encode() for _, t in rows])
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == [
+            ids[:-1] for ids in encoded(rows, 1).values()]
 
 
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 300_000])

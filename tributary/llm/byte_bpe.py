@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import read, text_bytes
+from tributary.llm.columns import read, text_slices
 from tributary.llm.tokens import tokenizer_file
 
 # The pattern that the rank files are made for. Only its white-space part looks
@@ -51,10 +51,11 @@ def _encode_pieces(pieces: DataFrame, ranks: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
-                   for text in batch.column(2).to_pylist()]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
-                                  names=["doc_id", "start", "ids"])
+            for first, texts in text_slices(batch.column(2)):
+                rows = slice(first, first + len(texts))
+                ids = [np.array(encoding.encode_ordinary(text.decode()), "<u4").tobytes() for text in texts]
+                yield pa.record_batch([batch.column(0)[rows], batch.column(1)[rows], pa.array(ids, pa.binary())],
+                                      names=["doc_id", "start", "ids"])
 
     return pieces.mapInArrow(encode, ENCODED)
 
@@ -124,12 +125,11 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
         tokens = {rank: token for token, rank in load_ranks(ranks).items()}
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         for batch in batches:
-            offsets, data = text_bytes(batch.column(1))
-            ids = np.frombuffer(data.tobytes(), "<u4").tolist()
-            ends = (offsets // 4).tolist()
-            decoded = [b"".join(map(table.__getitem__, ids[a:b])) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(decoded, pa.binary())],
-                                  names=["doc_id", "ids", "decoded"])
+            for first, packed in text_slices(batch.column(1)):
+                rows = slice(first, first + len(packed))
+                decoded = [b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in packed]
+                yield pa.record_batch([batch.column(0)[rows], batch.column(1)[rows], pa.array(decoded, pa.binary())],
+                                      names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
 

@@ -71,6 +71,14 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = to
 
 
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a column, some at a time, with the number of the first row."""
+    offsets, data = text_bytes(column)
+    for a, b in slices(offsets, limit):
+        raw, ends = data[offsets[a]:offsets[b]].tobytes(), (offsets[a:b + 1] - offsets[a]).tolist()
+        yield a, [raw[i:j] for i, j in zip(ends, ends[1:], strict=False)]
+
+
 def byte_classes(keep: str, lower: bool = True) -> np.ndarray:
     """Which bytes belong to words: 0 for separators, else the byte itself.
 

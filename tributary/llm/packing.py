@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import read, text_bytes
+from tributary.llm.columns import read, text_slices
 from tributary.llm.tokens import WordTokenizer, tokenizer_file
 
 SEQUENCE = 4096
@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
     """
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(tokenizer)
-        end = np.array([end_id], encoder.dtype)
+        end = np.array([end_id], encoder.dtype).tobytes()
         # Sequence numbers of one task never meet those of another.
         number, waiting, total = TaskContext.get().partitionId() << 40, [], 0
 
@@ -138,15 +138,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
         for batch in batches:
-            offsets, data = text_bytes(batch.column(1))
-            for doc, a, b in zip(batch.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                waiting.append((doc, np.concatenate([encoder.encode(data[a:b].tobytes()), end])))
-                total += len(waiting[-1][1])
-                if total >= SHARD_TOKENS:
-                    ready = packed()
-                    yield ready
-                    number += ready.column(4)[-1].as_py() - number + 1
-                    waiting, total = [], 0
+            for first, texts in text_slices(batch.column(1)):
+                for doc, ids in zip(batch.column(0)[first:first + len(texts)].to_pylist(), encoder.encode(texts),
+                                    strict=True):
+                    waiting.append((doc, np.frombuffer(ids + end, encoder.dtype)))
+                    total += len(waiting[-1][1])
+                    if total >= SHARD_TOKENS:
+                        ready = packed()
+                        yield ready
+                        number = ready.column(4)[-1].as_py() + 1
+                        waiting, total = [], 0
         if waiting:
             yield packed()
 

@@ -135,6 +135,18 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     return Model(np.frombuffer(learned[0]["weights"], np.float32), learned[0]["bias"])
 
 
+def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
+    """The score of every text of a column."""
+    offsets, data = text_bytes(texts)
+    parts = [np.zeros(0)]
+    for a, b in slices(offsets):
+        features, doc = text_features(offsets[a:b + 1], data)
+        total = np.bincount(doc, model.weights[features], minlength=b - a)
+        count = np.bincount(doc, minlength=b - a)
+        parts.append(model.bias + total / np.sqrt(np.maximum(count, 1)))
+    return 1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30)))
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, score`` for every text, 0 to 1 and higher for better ones.
 
@@ -144,22 +156,26 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = held.value
         for batch in batches:
-            offsets, data = text_bytes(batch.column(1))
-            parts = [np.zeros(0)]
-            for a, b in slices(offsets):
-                features, doc = text_features(offsets[a:b + 1], data)
-                total = np.bincount(doc, weights[features], minlength=b - a)
-                count = np.bincount(doc, minlength=b - a)
-                parts.append(bias + total / np.sqrt(np.maximum(count, 1)))
-            logit = np.clip(np.concatenate(parts), -30, 30)
-            yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-logit)))], names=["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(score_texts(batch.column(1), held.value))],
+                                  names=["doc_id", "score"])
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
             .mapInArrow(rate, "doc_id long, score double"))
 
 
+def keep_good(docs: DataFrame, model: Model, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(batch.column(at), held.value) >= threshold))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by a checksum of the id, that training never sees."""
     return F.crc32(doc_id.cast("string")) % 5 == 0

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import read, saved, shuffle_partitions, text_bytes
+from tributary.llm.columns import read, saved, shuffle_partitions, text_bytes, text_slices
 from tributary.llm.tokens import WordTokenizer, tokenizer_file
 from tributary.session import new_run_dir
 
@@ -125,7 +125,7 @@ class Block:
         states = np.frombuffer(self._payload, "<u8", self.lanes, at + 8).astype(np.uint64)
         words = np.frombuffer(self._payload, "<u4", offset=self._points + self.checkpoints * width)
         first = checkpoint * self.steps * self.lanes
-        ids = np.empty(min(self.steps * self.lanes, self.ids - first), np.uint32)
+        ids = np.zeros(min(self.steps * self.lanes, self.ids - first), np.uint32)
         for begin in range(0, len(ids), self.lanes):
             found = ids[begin:begin + self.lanes]
             x = states[:len(found)]
@@ -133,9 +133,11 @@ class Block:
             found[:] = table.slots[slot]
             x[:] = table.size[found] * (x >> np.uint64(SCALE)) + slot - table.start[found]
             low = x < _LOW
-            more = int(np.count_nonzero(low))
-            x[low] = (x[low] << np.uint64(32)) | words[word:word + more]
-            word += more
+            more = words[word:word + int(np.count_nonzero(low))]
+            if len(more) < np.count_nonzero(low):
+                break  # only in a damaged block
+            x[low] = (x[low] << np.uint64(32)) | more
+            word += len(more)
         if zlib.crc32(ids.astype("<u4")) != checksum:
             raise ValueError(f"wrong checksum at checkpoint {checkpoint}")
         return ids
@@ -149,11 +151,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id
         encoder = WordTokenizer(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            offsets, data = text_bytes(batch.column(1))
-            raw, ends = data[:offsets[-1]].tobytes(), offsets.tolist()
-            yield pa.record_batch([batch.column(0), pa.array(
-                [encoder.encode(raw[a:b]).tobytes() + end for a, b in zip(ends, ends[1:], strict=False)],
-                pa.binary())], names=["doc_id", "ids"])
+            for first, texts in text_slices(batch.column(1)):
+                yield pa.record_batch([batch.column(0)[first:first + len(texts)],
+                                       pa.array([ids + end for ids in encoder.encode(texts)], pa.binary())],
+                                      names=["doc_id", "ids"])
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
             .mapInArrow(encode, "doc_id long, ids binary"))

@@ -1,4 +1,4 @@
-"""Token ids of texts from a tokenizer that drops white space.
+"""Token ids of texts from a tokenizer that drops white space and marks word ends.
 
 Such a tokenizer never merges across white space, so the ids of a text are the
 ids of its words one after another. Most words repeat, so each task keeps
@@ -10,11 +10,16 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Words whose ids a task keeps; about 100 MB.
 CACHED_WORDS = 500_000
 
+# Letters below this code point have no marks that combine and one lower-case form.
+_PLAIN = 0x250
+# Marks that form one piece when they stand together; an apostrophe may begin a suffix.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 
 def tokenizer_file(name: str) -> str:
     """``name`` in the folder that TOKENIZER_DIR names."""
@@ -27,40 +32,69 @@ class WordTokenizer:
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        # Which ids end a word.
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
+        # The model sees each byte of a word as one printable character.
+        shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {b: shown.pre_tokenize_str(chr(c))[0][0][i] for c in range(0x61, _PLAIN)
+                        for i, b in enumerate(chr(c).encode())}
+
+    def _letters(self, word: bytes) -> str | None:
+        """How the model sees a word of plain letters; nothing for any other word."""
+        if word.isalpha():
+            return word.lower().decode()
+        text = word.decode()
+        lower = text.lower()
+        if text.isalpha() and lower.isalpha() and max(text) < chr(_PLAIN):
+            return lower.encode().decode("latin-1").translate(self.letters)
+        return None
+
+    def _pieces(self, runs: list[str]) -> dict[str, bytes]:
+        """Packed ids of runs of letters, a thousand in one call."""
+        found = {}
+        for at in range(0, len(runs), 1000):
+            some = runs[at:at + 1000]
+            encoded = self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, self.dtype)
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
+            ids = ids.tobytes()
+            found.update((run, ids[a:b]) for run, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+        return found
+
+    def _whole(self, words: list[bytes]) -> dict[bytes, bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, encoded, strict=True)}
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A run of plain letters is one piece for the model, and so are the marks
+        # after it; such words skip the costly normalisation.
+        simple, others = [], []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            shown = self._letters(letters) if letters else None
+            if shown is None:
+                others.append(word)
+            else:
+                simple.append((word, shown, word[len(letters):]))
+        marks = self._whole(list({m for _, _, m in simple if m}))
+        marks[b""] = b""
+        pieces = self._pieces(list({shown for _, shown, _ in simple}))
+        self.known.update((word, pieces[shown] + marks[m]) for word, shown, m in simple)
+        self.known.update(self._whole(others))
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-    def _whole(self, word: bytes) -> bytes:
-        return self._packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-
-    def _new(self, word: bytes) -> bytes:
-        # A word of plain letters is one piece for the model, and so is a mark
-        # after it; both skip the costly normalisation.
-        letters = word.rstrip(b",.")
-        if not letters.isalpha():
-            return self._whole(word)
-        ids = self._packed([t.id for t in self.model.tokenize(letters.lower().decode())])
-        if len(letters) < len(word):
-            marks = word[len(letters):]
-            ids += self.known.get(marks) or self.known.setdefault(marks, self._whole(marks))
-        return ids
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """Ids of a UTF-8 text."""
-        words = text.split()
-        try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
-        except KeyError:
-            if len(self.known) > self.cached_words:
-                self.known.clear()
-            own: dict[bytes, bytes] = {}
-            for word in set(words):
-                own[word] = self.known.get(word) or self._new(word)
-            if len(own) <= self.cached_words:
-                self.known.update(own)
-            return np.frombuffer(b"".join(map(own.__getitem__, words)), self.dtype)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Packed ids of each UTF-8 text."""
+        split = [text.split() for text in texts]
+        new = set().union(*split) - self.known.keys()
+        if len(self.known) + len(new) > self.cached_words:
+            self.known.clear()
+            new = set().union(*split)
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
