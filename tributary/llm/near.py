@@ -11,7 +11,8 @@ no register can gain.
 
 Registers are banded, and texts that agree on a band are compared exactly: all
 with the first text of the band, then, where texts of a band are still in
-different classes, those with each other. So a large group of copies costs one
+different classes, those with each other, but for pairs that have too many shingles of
+their own to be similar enough. So a large group of copies costs one
 comparison per text and band at most, and no link that a band shows is lost.
 """
 
@@ -24,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import byte_classes, hash_words, mix, read, saved, scramble, slices, text_bytes
+from tributary.llm.columns import (byte_classes, hash_words, mix, read, saved, scramble, slices, text_bytes,
+                                   text_slices)
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -153,6 +155,23 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(verify, "a long, b long"))
 
 
+def _own_entries(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """How many entries each of some documents shares with none of the others: ``doc_id, own``."""
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, packed in text_slices(batch.column(1)):
+                sizes = [len(p) // 4 for p in packed]
+                doc = np.repeat(batch.column(0)[first:first + len(packed)].to_numpy(), sizes)
+                yield pa.record_batch([pa.array(doc), pa.array(np.frombuffer(b"".join(packed), "<i4"))],
+                                      names=["doc_id", "entry"])
+
+    some = texts.select("doc_id", "n", "shingles").join(ids, "doc_id", "left_semi")
+    own = (some.select("doc_id", "shingles").mapInArrow(entries, "doc_id long, entry int")
+           .groupBy("entry").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+           .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own")))
+    return some.select("doc_id").join(own, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node it is connected to: ``node, class``.
 
@@ -204,12 +223,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     known = saved(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .select("band", "doc_id", "n", F.col("pivot.doc_id").alias("pivot"),
                           F.coalesce("class", "doc_id").alias("class")), "near-members")
-    main = known.where("doc_id = pivot").select("band", F.col("class").alias("main"))
-    split = known.where("doc_id != pivot").join(main, "band")
+    mixed = (known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low != high").select("band"))
+    known = saved(known.join(mixed, "band"), "near-members")
+    known = known.join(_own_entries(known.select("doc_id").distinct(), texts), "doc_id")
+    known = saved(known.where(F.col("n") - F.col("own") + 1e-6 >= similarity * F.col("n")), "near-members")
+    main = known.groupBy("band").agg(F.min("class").alias("main"))
+    split = known.join(main, "band")
     outside = split.where("class != main").select("band", F.col("doc_id").alias("a"), F.col("n").alias("m"),
-                                                  F.col("class").alias("other"))
+                                                  F.col("own").alias("mine"), F.col("class").alias("other"))
+    # Entries of their own count in the union of two texts and never in what they share.
+    fits = lambda n, own, _, mine: n - own + 1e-6 >= similarity * (n + mine)
+    sides = [F.col(c) for c in ("n", "own", "m", "mine")]
     crossed = (split.join(outside, "band").where("class != other AND (class = main OR a < doc_id)")
-               .where(alike(F.col("n"), F.col("m")))
+               .where(alike(F.col("n"), F.col("m")) & fits(*sides) & fits(*sides[2:], *sides[:2]))
                .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
     more = saved(_links(crossed, texts, similarity), "near-links")
     classes = components(links.union(more))
