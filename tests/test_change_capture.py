@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from tests.helpers import duck, scale_dir
 from tributary.plans import purchase_feed
@@ -31,10 +32,16 @@ def test_polling_rounds_resume_after_the_stored_cursor(spark, scratch):
     assert again.count() == len(whole)
 
 
-def test_catching_up_in_one_scan_equals_polling_each_round(spark):
+def test_rounds_do_not_depend_on_the_time_zone(spark, scratch, monkeypatch):
     folder = scale_dir("sf0.001")
-    one_scan = purchase_feed.purchase_change_rounds(spark, folder, catch_up=True)
-    per_round = purchase_feed.purchase_change_rounds(spark, folder, catch_up=False)
-    a = sorted(tuple(r) for r in one_scan.collect())
-    b = sorted(tuple(r) for r in per_round.collect())
-    assert a == b and len(a) > 0
+    whole = {(r.id, r["round"]) for r in purchase_feed.purchase_change_rounds(spark, folder).collect()}
+    monkeypatch.setenv("TZ", "Asia/Kolkata")
+    time.tzset()
+    try:
+        elsewhere = purchase_feed.purchase_change_rounds(spark, folder, run=scratch)
+        assert {(r.id, r["round"]) for r in elsewhere.collect()} == whole
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    # Every round stored its cursor.
+    assert spark.read.json(f"{scratch}/cursor/entry-*").count() == max(r for _, r in whole)

@@ -50,11 +50,7 @@ def test_word_count_changelog_from_a_lines_topic(spark, scratch, monkeypatch):
         F.monotonically_increasing_id().alias("offset"), F.col("arrived_at").alias("timestamp"),
         F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
         F.encode("value", "UTF-8").alias("value")).write.parquet(
-        os.path.join(lines_topic, "_staged"))
-    for i, name in enumerate(sorted(os.listdir(os.path.join(lines_topic, "_staged")))):
-        if name.endswith(".parquet"):
-            os.link(os.path.join(lines_topic, "_staged", name),
-                    os.path.join(lines_topic, f"line_records-{i:03d}.parquet"))
+        os.path.join(lines_topic, "line_records.parquet"))
     run, started = StreamRun(os.path.join(scratch, "job")), []
     monkeypatch.setattr(live, "read_topic", _recorded(spark, lines_topic, "line_records"))
     monkeypatch.setattr(live, "write_topic", _folder_sink(run, started))
@@ -68,7 +64,7 @@ def test_word_count_changelog_from_a_lines_topic(spark, scratch, monkeypatch):
 def test_purchase_topic_is_served_into_the_table(spark, scratch, monkeypatch):
     folder = scale_dir("sf0.001")
     feed = purchase_feed.publish_feed(spark, folder, os.path.join(scratch, "topic"))
-    training = purchases.PurchaseTraining.of(spark, folder)
+    training = purchases.PurchaseTraining(spark, folder)
     model = training.model(**purchases.IMPLICIT)
     catalogue = purchases.catalogue_of(purchases.retail_lines(spark, folder))
     table = StreamRun(os.path.join(scratch, "table"))

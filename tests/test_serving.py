@@ -27,7 +27,7 @@ def _check_top_k(rows, key, item, k_max, n_items):
 
 def test_purchase_top_three_for_every_training_customer(spark):
     folder = scale_dir("sf0.001")
-    training = purchases.PurchaseTraining.of(spark, folder)
+    training = purchases.PurchaseTraining(spark, folder)
     rows = purchases.purchase_model_training(spark, folder).collect()
     n_items = training.train.select("StockCode").distinct().count()
     by_key = _check_top_k(rows, "CustomerID", "StockCode", 3, n_items)
@@ -37,7 +37,7 @@ def test_purchase_top_three_for_every_training_customer(spark):
 
 def test_movie_top_items_and_users(spark):
     folder = scale_dir("sf0.001")
-    training = movies.MovieTraining.of(spark, folder)
+    training = movies.MovieTraining(spark, folder)
     n_movies = training.train.select("movieId").distinct().count()
     n_users = training.train.select("userID").distinct().count()
     items = _check_top_k(movies.movie_top_items_all_users(spark, folder).collect(),
@@ -57,7 +57,7 @@ def test_titled_recommendations_keep_titled_movies_in_score_order(spark):
 
 def test_served_requests_equal_model_answers(spark):
     folder = scale_dir("sf0.01")
-    training = movies.MovieTraining.of(spark, folder)
+    training = movies.MovieTraining(spark, folder)
     served = {(r.userID, r.rank_no): (r.movieId, r.rating)
               for r in movies.serve_user_requests(spark, folder).collect()}
     requests = spark.read.parquet(os.path.join(folder, "user_requests.parquet")) \
@@ -71,7 +71,7 @@ def test_served_requests_equal_model_answers(spark):
 
 def test_feed_recommendations_come_from_the_model_once_per_batch(spark, scratch):
     folder = scale_dir("sf0.001")
-    training = purchases.PurchaseTraining.of(spark, folder)
+    training = purchases.PurchaseTraining(spark, folder)
     model = training.model(**purchases.IMPLICIT)
     path = f"{scratch}/model"
     model.save(path)
@@ -116,7 +116,7 @@ def test_ranking_quality_matches_numpy_on_model_factors(spark):
     import numpy as np
 
     folder = scale_dir("sf0.001")
-    training = movies.MovieTraining.of(spark, folder)
+    training = movies.MovieTraining(spark, folder)
     got = movies.movie_ranking_quality(spark, folder, k=5).first()
     users = {r.id: np.array(r.features) for r in training.model.userFactors.collect()}
     items = {r.id: np.array(r.features) for r in training.model.itemFactors.collect()}
@@ -141,17 +141,26 @@ def test_ranking_quality_matches_numpy_on_model_factors(spark):
 
 def test_split_errors_are_reported_by_name(spark):
     folder = scale_dir("sf0.001")
-    training = purchases.PurchaseTraining.of(spark, folder)
+    training = purchases.PurchaseTraining(spark, folder)
     model = training.model(**purchases.IMPLICIT)
     errors = {name: training.split_rmse(model, name) for name in ("train", "validation", "test")}
     assert errors["validation"] == training.validation_rmse(model)
     assert all(e is not None and e >= 0 for e in errors.values())
 
 
-def test_training_data_can_be_released(spark):
+def test_jobs_see_changed_tables(spark, scratch):
+    source = scale_dir("sf0.001")
+    lines = spark.read.parquet(f"{source}/retail_sales.parquet")
+    lines.limit(200).write.parquet(f"{scratch}/retail_sales.parquet")
+    before = purchases.known_id_filter(spark, scratch).count()
+    lines.write.mode("append").parquet(f"{scratch}/retail_sales.parquet")
+    assert purchases.known_id_filter(spark, scratch).count() > before
+
+
+def test_each_training_saves_a_new_model_and_prints_a_profile(spark, capsys):
     folder = scale_dir("sf0.001")
-    first = movies.MovieTraining.of(spark, folder)
-    assert movies.MovieTraining.of(spark, folder) is first
-    movies.MovieTraining.release(spark, folder)
-    assert not first.splits.is_cached
-    assert movies.MovieTraining.of(spark, folder) is not first
+    assert movies.MovieTraining(spark, folder).path != movies.MovieTraining(spark, folder).path
+    movies.movie_model_training(spark, folder)
+    purchases.purchase_model_training(spark, folder)
+    printed = capsys.readouterr().out
+    assert "rating profile: n_train=" in printed and "RMSE on known ids: 0." in printed

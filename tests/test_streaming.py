@@ -14,13 +14,10 @@ from tributary.streaming.runner import StreamRun, final_state, run_to_completion
 
 
 def _stage(spark, src_folder, table, dest, parts=4):
-    """Copy a table into ``dest`` as several drop files named like the table."""
-    df = read_table(spark, src_folder, table)
-    df.repartition(parts).write.parquet(os.path.join(dest, "_staging"))
-    files = sorted(f for f in os.listdir(os.path.join(dest, "_staging")) if f.endswith(".parquet"))
-    for i, name in enumerate(files):
-        os.link(os.path.join(dest, "_staging", name), os.path.join(dest, f"{table}-{i:03d}.parquet"))
-    return len(files)
+    """Add a table to ``dest`` as several part files."""
+    folder = os.path.join(dest, f"{table}.parquet")
+    read_table(spark, src_folder, table).repartition(parts).write.mode("append").parquet(folder)
+    return sum(name.endswith(".parquet") for name in os.listdir(folder))
 
 
 def test_word_count_complete_mode_over_several_drops(spark, scratch):
@@ -151,11 +148,7 @@ def test_csv_drops_stream_like_parquet_drops(spark, scratch):
     drops = os.path.join(scratch, "csv")
     # The CSV drops are written here from the report table, three files.
     reports = read_table(spark, folder, "crime_reports")
-    reports.repartition(3).write.option("header", True).csv(os.path.join(drops, "_staging"))
-    staged = sorted(f for f in os.listdir(os.path.join(drops, "_staging")) if f.endswith(".csv"))
-    for i, name in enumerate(staged):
-        os.link(os.path.join(drops, "_staging", name),
-                os.path.join(drops, f"crime_reports-{i:03d}.csv"))
+    reports.repartition(3).write.option("header", True).csv(os.path.join(drops, "crime_reports.csv"))
     got = crime.convictions_by_borough(spark, drops, fmt="csv")
     assert spark_rows(got) == duck_rows(duck(folder), crime.CONVICTIONS_BY_BOROUGH_SQL)
     projected = crime.crime_report_projection(spark, drops, fmt="csv")

@@ -65,7 +65,10 @@ def decode_optional_strings(buf: bytes | None, schema_id: int, n_fields: int) ->
         length, pos = _read_varint(buf, pos)
         if length is None or length < 0 or pos + length > len(buf):
             return None
-        fields.append(bytes(buf[pos:pos + length]).decode("utf-8", errors="replace"))
+        try:
+            fields.append(bytes(buf[pos:pos + length]).decode())
+        except UnicodeDecodeError:
+            return None
         pos += length
     return fields if pos == len(buf) else None
 

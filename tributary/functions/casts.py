@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number written in digits, optionally followed by a fraction to drop.
-_DIGITS_WITH_FRACTION = r"^([0-9]+)(\.[0-9]*)?$"
+_DIGITS_WITH_FRACTION = r"^([0-9]+)(\.[0-9]*)?\z"
 # The same with an optional minus sign.
-_SIGNED_WITH_FRACTION = r"^(-?[0-9]+)(\.[0-9]*)?$"
+_SIGNED_WITH_FRACTION = r"^(-?[0-9]+)(\.[0-9]*)?\z"
 # Decimal number: optional sign, digits, optional fraction.
-_DECIMAL = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +43,7 @@ def decimal_amount(text: Column | str, precision: int = 38, scale: int = 2) -> C
 
 def plain_count(text: Column | str) -> Column:
     """True when trimmed text is a plain non-negative whole number in digits."""
-    return F.coalesce(F.trim(_col(text)).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(F.trim(_col(text)).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def mean_as_double(total: Column, n: Column) -> Column:

@@ -43,8 +43,8 @@ def _split_dropping_trailing(text: Column, char: str, separator: str) -> Column:
     trailing run is matched possessively and only from the start of a run,
     so the match stays linear in the line's length.
     """
-    only_separators = text.rlike(f"^{char}+$")
-    stripped = F.regexp_replace(text, f"(?<!{char}){char}++$", "")
+    only_separators = text.rlike(rf"^{char}+\z")
+    stripped = F.regexp_replace(text, rf"(?<!{char}){char}++\z", "")
     pieces = F.split(stripped, separator, -1)
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(pieces)
 

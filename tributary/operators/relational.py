@@ -11,9 +11,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import shuffle_partitions
 
-# Copies of a large static side when a stream's hot keys are spread out.
-SALT_BUCKETS = 8
+# Least copies of a large static side when a stream's hot keys are spread out, and
+# the share of the shuffle partitions that one hot key can fill.
+SALT_BUCKETS, SALT_SHARE = 8, 0.25
 
 
 _FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
@@ -71,7 +73,7 @@ def broadcast_limit_of(spark) -> int:
 
 def enrich(stream: DataFrame, dimension: DataFrame, on: str,
            broadcast_limit: int | None = None,
-           salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+           salt_buckets: int | None = None) -> DataFrame:
     """Inner-join facts to a static dimension on exactly equal ``on``.
 
     NULL or unmatched keys drop and a key listed twice in the dimension
@@ -83,7 +85,7 @@ def enrich(stream: DataFrame, dimension: DataFrame, on: str,
     up to ``broadcast_limit`` bytes (default: the session's
     ``spark.sql.autoBroadcastJoinThreshold``; negative turns broadcasting off)
     it is broadcast and hot keys cost nothing; beyond it the join is salted
-    over ``salt_buckets`` tasks.
+    over ``salt_buckets`` tasks, by default a quarter of the shuffle partitions.
     """
     if not stream.isStreaming:
         return stream.join(dimension, on=on, how="inner")
@@ -91,7 +93,8 @@ def enrich(stream: DataFrame, dimension: DataFrame, on: str,
         broadcast_limit_of(stream.sparkSession)
     if limit >= 0 and estimated_bytes(dimension) <= limit:
         return stream.join(F.broadcast(dimension), on=on, how="inner")
-    return salted_join(stream, dimension, on, salt_buckets)
+    share = int(SALT_SHARE * shuffle_partitions(stream.sparkSession))
+    return salted_join(stream, dimension, on, salt_buckets or max(SALT_BUCKETS, share))
 
 
 def project(df: DataFrame, columns: list[str], rename: dict[str, str] | None = None) -> DataFrame:

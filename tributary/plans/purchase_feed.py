@@ -72,6 +72,11 @@ def purchase_change_capture(spark: SparkSession, folder: str,
         .parquet(f"{run}/rounds/round={rnd}")
 
 
+def utc_time(micros: int) -> dt.datetime:
+    """A time that means the same in every time zone of the driver."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(microseconds=micros)
+
+
 def poll_once(table: DataFrame, cursor: Cursor, output: str, seq: int,
               after: dt.datetime | None, until: dt.datetime | None,
               ts_col: str = "update_ts") -> int:
@@ -86,8 +91,8 @@ def poll_once(table: DataFrame, cursor: Cursor, output: str, seq: int,
     path = f"{output}/round={rnd}"
     capture_changes(table, ts_col, after, until).write.mode("overwrite").parquet(path)
     if until is None:
-        newest = table.sparkSession.read.parquet(path).agg(F.max(ts_col)).first()[0]
-        until = newest or after
+        newest = table.sparkSession.read.parquet(path).agg(F.max(F.unix_micros(ts_col))).first()[0]
+        until = after if newest is None else utc_time(newest)
     cursor.store(rnd, {"until": until.isoformat() if until else None})
     return rnd
 
@@ -100,58 +105,27 @@ def resume_position(cursor: Cursor, start: dt.datetime) -> tuple[int, dt.datetim
     return state[0], dt.datetime.fromisoformat(state[1]["until"])
 
 
-def round_of(ts: Column, start: dt.datetime, hours: int) -> Column:
-    """Polling round of a stamp: 1 for ``start <= ts <= start + hours``, then
-    one more per ``hours``."""
-    elapsed = F.unix_micros(ts) - F.unix_micros(F.lit(start))
-    return F.greatest(F.lit(1), F.ceil(elapsed / F.lit(hours * 3600 * 1_000_000))).cast("int")
-
-
-def catch_up_rounds(table: DataFrame, cursor: Cursor, output: str, seq: int,
-                    after: dt.datetime, start: dt.datetime, last: int, hours: int,
-                    ts_col: str = "update_ts") -> int:
-    """Capture rounds ``seq + 1 .. last`` in one scan and store the cursor once.
-
-    Rows get their round from their stamp and are written partitioned by
-    round, replacing only those rounds' folders, so a rerun writes nothing
-    twice. A connector that fell behind catches up this way instead of
-    scanning the table once per round.
-    """
-    until = start + dt.timedelta(hours=hours * last)
-    captured = capture_changes(table, ts_col, after, until) \
-        .withColumn("round", round_of(F.col(ts_col), start, hours))
-    (captured.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("round").parquet(output))
-    cursor.store(last, {"until": until.isoformat()})
-    return last
-
-
 def purchase_change_rounds(spark: SparkSession, folder: str, hours: int = ROUND_HOURS,
-                           run: str | None = None, catch_up: bool = True) -> DataFrame:
+                           run: str | None = None) -> DataFrame:
     """Capture the table in rounds of ``hours`` with a stored moving cursor.
 
-    The first round starts at the earliest update floored to the hour and
-    also takes rows stamped exactly then; rounds continue until the latest
-    update is covered. Given the ``run`` folder of an interrupted call, the
-    rounds resume after the last stored cursor. With ``catch_up`` all rounds
-    that are due are captured in one scan; otherwise one poll runs per round.
+    The first round starts at the earliest update floored to the hour (UTC) and
+    also takes rows stamped exactly then; one poll runs per round, and stores the
+    cursor after its write, until the latest update is covered. Given the ``run``
+    folder of an interrupted call, the rounds resume after the last stored cursor.
     """
     table = purchase_table(spark, folder).select("id", "update_ts")
-    bounds = table.agg(F.min("update_ts").alias("lo"), F.max("update_ts").alias("hi")).first()
+    stamp = F.unix_micros("update_ts")
+    first, last = table.agg(F.min(stamp), F.max(stamp)).first()
     run = run or new_run_dir(spark, "purchase_change_rounds")
-    if bounds["lo"] is None:
+    if first is None:
         return spark.createDataFrame([], "id bigint, round int, update_ts timestamp")
-    start = bounds["lo"].replace(minute=0, second=0, microsecond=0)
+    start = utc_time(first - first % (3600 * 1_000_000))
     cursor = Cursor(spark, f"{run}/cursor")
     # The first round's lower bound is one microsecond before the start, so a
     # row stamped exactly at the start is captured.
     seq, until = resume_position(cursor, start - dt.timedelta(microseconds=1))
-    if catch_up and until < bounds["hi"]:
-        span = (bounds["hi"] - start) / dt.timedelta(hours=hours)
-        last = max(seq + 1, int(-(-span // 1)))
-        seq = catch_up_rounds(table, cursor, f"{run}/rounds", seq, until, start, last, hours)
-        until = start + dt.timedelta(hours=hours * last)
-    while until < bounds["hi"]:
+    while until < utc_time(last):
         after = until
         until = start + dt.timedelta(hours=hours * (seq + 1))
         seq = poll_once(table, cursor, f"{run}/rounds", seq, after, until)
@@ -254,8 +228,9 @@ def purchase_feed_recommendations(spark: SparkSession, folder: str) -> DataFrame
     stream into the recommendation table; return the table."""
     run_root = new_run_dir(spark, "purchase_feed_recommendations")
     feed_folder = publish_feed(spark, folder, f"{run_root}/topic")
-    training = PurchaseTraining.of(spark, folder)
+    training = PurchaseTraining(spark, folder)
     path = save_model(training.model(**IMPLICIT), model_path(spark, "purchase"))
+    training.release()
     model = load_model(path)
     catalogue = catalogue_of(retail_lines(spark, folder))
     # The serving trigger fires every 5 seconds; once everything published so

@@ -8,7 +8,6 @@ purchase change feed is in ``tributary.plans.purchase_feed``.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -23,8 +22,6 @@ from tributary.operators.relational import profile
 from tributary.session import new_run_dir
 from tributary.sources.files import read_table
 
-log = logging.getLogger(__name__)
-
 # Test/validation/train shares of the purchase signals, and the split seed.
 SPLIT_WEIGHTS = (0.1, 0.1, 0.8)
 SPLIT_NAMES = ("test", "validation", "train")
@@ -124,13 +121,8 @@ def known_validation(splits: DataFrame) -> DataFrame:
 
 
 def known_id_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation signals whose customer and item both occur in training.
-
-    Reads the persisted splits the training jobs share, so the shop lines are
-    scanned and split once for the three uses (validation rows, training
-    customers, training items).
-    """
-    return known_validation(PurchaseTraining.of(spark, folder).splits)
+    """Validation signals whose customer and item both occur in training."""
+    return known_validation(purchase_split(spark, folder))
 
 
 def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +142,6 @@ class PurchaseTraining:
     evaluation read them again. Models are fitted at most once per setting.
     """
 
-    _cache: dict[tuple, "PurchaseTraining"] = {}
-
     def __init__(self, spark: SparkSession, folder: str, seed: int = SPLIT_SEED):
         self.spark = spark
         # Ids stay as read: ALS checks that they fit 32-bit integers and stops
@@ -162,19 +152,9 @@ class PurchaseTraining:
         self.validation = known_validation(self.splits)
         self._models: dict[tuple, ALSModel] = {}
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "PurchaseTraining":
-        key = (spark.sparkContext.applicationId, folder)
-        if key not in cls._cache:
-            cls._cache[key] = cls(spark, folder)
-        return cls._cache[key]
-
-    @classmethod
-    def release(cls, spark: SparkSession, folder: str) -> None:
-        """Unpersist and forget the training data kept for ``folder``."""
-        entry = cls._cache.pop((spark.sparkContext.applicationId, folder), None)
-        if entry is not None:
-            entry.splits.unpersist()
+    def release(self) -> None:
+        """Drop the persisted splits; results that still need them read the table again."""
+        self.splits.unpersist()
 
     def model(self, rank: int = 15, max_iter: int = 15, reg: float = 0.1,
               alpha: float = 1.0) -> ALSModel:
@@ -195,15 +175,12 @@ class PurchaseTraining:
 
 
 def purchase_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the implicit model, log validation error, save it and return the
+    """Train the implicit model, print its validation error, save it and return the
     top three items for every training customer."""
-    training = PurchaseTraining.of(spark, folder)
+    training = PurchaseTraining(spark, folder)
     model = training.model(**IMPLICIT)
-    log.info("purchase model validation RMSE on known ids: %s", training.validation_rmse(model))
-    if log.isEnabledFor(logging.INFO):
-        for name in ("train", "test"):
-            log.info("purchase model %s RMSE on known ids: %s", name,
-                     training.split_rmse(model, name))
+    print("purchase model validation RMSE on known ids:", training.validation_rmse(model))
+    training.release()
     save_model(model, model_path(spark, "purchase"))
     return top_items_per_user(model, TRAIN_TOP_K).select(
         "CustomerID", "rank_no", "StockCode", "rating")
@@ -217,7 +194,7 @@ def purchase_model_selection(spark: SparkSession, folder: str, grid=SELECTION_GR
     thread, as model tuning in MLlib does; the fits share the persisted
     splits and the cluster's task slots.
     """
-    training = PurchaseTraining.of(spark, folder)
+    training = PurchaseTraining(spark, folder)
 
     def score(setting):
         rank, it = setting
@@ -225,6 +202,7 @@ def purchase_model_selection(spark: SparkSession, folder: str, grid=SELECTION_GR
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(score, grid))
+    training.release()
     valid = [s for s in scores if s[2] is not None]
     best = min(valid, key=lambda s: s[2]) if valid else None
     rows = [(r, i, e, best is not None and (r, i) == best[:2]) for r, i, e in scores]
@@ -234,8 +212,9 @@ def purchase_model_selection(spark: SparkSession, folder: str, grid=SELECTION_GR
 
 def purchase_residual_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of |purch - prediction| on validation."""
-    training = PurchaseTraining.of(spark, folder)
+    training = PurchaseTraining(spark, folder)
     scored = training.model(**IMPLICIT).transform(training.validation)
+    training.release()
     errors = scored.where(~F.isnan("prediction")).select(
         F.abs(F.col("purch") - F.col("prediction")).cast("double").alias("error"))
     return profile(errors, "error")

@@ -19,8 +19,7 @@ from tributary.functions import normalized_words, split_spaces, split_spaces_tri
 from tributary.operators.windows import windowed
 from tributary.session import new_run_dir
 from tributary.sources.files import read_table, stream_table
-from tributary.streaming.runner import (StreamRun, final_state, run_to_completion, start_stream,
-                                        state_partitions)
+from tributary.streaming.runner import (StreamRun, final_state, run_to_completion, start_stream)
 
 # Word-count branches: a count goes to the first threshold it exceeds.
 BRANCH_THRESHOLDS = (100, 10, 2)
@@ -103,7 +102,7 @@ def word_count_changelog(spark: SparkSession, folder: str,
     counts = word_counts(lines(spark, folder, streaming=True), normalized_words)
     records = changelog_records(counts)
     run = run or StreamRun(new_run_dir(spark, "word_count_changelog"))
-    query = start_stream(records, run, mode="update", partitions=state_partitions(spark))
+    query = start_stream(records, run, mode="update")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

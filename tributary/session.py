@@ -78,12 +78,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tributary/{job}/{uuid.uuid4().hex}"
 
 
-def core_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partitions, but no more than the cores that run them.
-
-    For steps whose partition count adaptive execution cannot change (stream
-    state, explicit range partitioning), more partitions than task slots only
-    add per-partition overhead.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

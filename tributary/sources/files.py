@@ -1,9 +1,9 @@
 """Readers for tables and for folders that receive files.
 
 Schemas are fixed and applied on read; nothing is inferred. A table lives in
-a folder as ``<name>.parquet`` (or ``<name>.csv`` with a header). The stream
-reader watches the folder for new files of that name pattern, so the same
-job can replay a finished drop or follow a live one.
+a folder as ``<name>.parquet`` (or ``<name>.csv`` with a header), which is one
+file or a folder of part files. The stream reader takes both, and follows a
+table folder for files that are added to it.
 """
 
 from __future__ import annotations
@@ -140,9 +140,18 @@ def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.format(fmt).load(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(where) and store.getFileStatus(where).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  schema: T.StructType | None = None, fmt: str = "parquet",
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the drops of table ``name`` (files ``<name>*.<fmt>``) in ``folder``."""
-    return stream_folder(spark, folder, schema or SCHEMAS[name], f"{name}*.{fmt}", fmt,
-                         files_per_trigger)
+    """Stream table ``name`` of ``folder``: its part files as they arrive, or its one file."""
+    schema, path = schema or SCHEMAS[name], table_path(folder, name, fmt)
+    if is_folder(spark, path):
+        return stream_folder(spark, path, schema, "*", fmt, files_per_trigger)
+    return stream_folder(spark, folder, schema, f"{name}.{fmt}", fmt, files_per_trigger)

@@ -9,7 +9,7 @@ batch or streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,17 +41,46 @@ def decoded(records: DataFrame, key_name: str = "key", value_name: str = "value"
                           utf8_text("key").alias(key_name), utf8_text("value").alias(value_name))
 
 
+def json_object_text(value: Column | str) -> Column:
+    """The text of a value that is valid UTF-8 and one JSON object as a whole, else NULL.
+
+    Spark's parsers stop after the first value. Put into an array and into an
+    object, anything that follows makes one of the two invalid.
+    """
+    text = utf8_text(value)
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    named = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", strict)["value"]
+    raw = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.when(F.is_valid_utf8(raw) & (F.size(listed) == 1) & named.startswith("{"), text)
+
+
+# JSON types, as Spark names them, that fit a field of each type.
+_FITTING = {"string": ["STRING"], "bigint": ["BIGINT"], "array<string>": ["ARRAY<STRING>", "ARRAY<VOID>"]}
+
+
 def decode_json_topic(records: DataFrame, schema: T.StructType,
                       keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Parse each UTF-8 JSON value with the fixed ``schema`` and flatten it.
 
     Field names match case-sensitively; missing fields, and fields whose JSON
     type does not fit, are NULL; a value that is not a JSON object gives all
-    fields NULL. The ``keep`` columns are carried along.
+    fields NULL. The ``keep`` columns are carried along. Fields are text, whole
+    numbers or lists of text.
     """
-    parsed = F.from_json(utf8_text("value"), schema)
-    return records.select(*keep, parsed.alias("_json")).select(
-        *keep, *[F.col(f"_json.{f.name}").alias(f.name) for f in schema.fields])
+    return records.select(*keep, json_fields(json_object_text("value"), schema).alias("_json")).select(
+        *keep, *[typed_field(F.col(f"_json.{f.name}"), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def json_fields(text: Column, schema: T.StructType) -> Column:
+    """The fields of a JSON object with the types they have there."""
+    return F.from_json(text, ", ".join(f"`{f.name}` variant" for f in schema.fields), {"allowSingleQuotes": "false"})
+
+
+def typed_field(field: Column, kind: T.DataType) -> Column:
+    """A JSON field as ``kind``, or NULL if it has another type."""
+    name = kind.simpleString()
+    return F.when(F.schema_of_variant(field).isin(_FITTING[name]), field.cast(name))
 
 
 def encode_json_topic(df: DataFrame, prefix: str, table: str) -> DataFrame:
@@ -91,7 +120,8 @@ def drop_redeliveries(records: DataFrame) -> DataFrame:
     often costs no more than one sent once. NULL keys are equal to each other.
     """
     first = F.min(F.struct("partition", "offset", "topic", "timestamp", "timestampType"))
-    kept = records.groupBy("key", "value").agg(first.alias("_first"))
+    # Grouping sorts by its first column; a hash there spares comparing long values.
+    kept = records.groupBy(F.xxhash64("key", "value").alias("_hash"), "key", "value").agg(first.alias("_first"))
     return kept.select(*[F.col(f"_first.{c}").alias(c) if c not in ("key", "value") else F.col(c)
                          for c in RECORD_COLUMNS])
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.session import core_partitions, new_run_dir
+from tributary.session import new_run_dir
 
 BATCH_COLUMN = "_batch_id"
 
@@ -56,15 +56,6 @@ def batch_writer(output: str, fmt: str = "parquet",
     return write
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's aggregation state (see ``core_partitions``).
-
-    Adaptive execution does not coalesce stateful operators, and each state
-    partition is a store that every micro-batch opens and commits.
-    """
-    return core_partitions(spark)
-
-
 def start_stream(df: DataFrame, run: StreamRun, mode: str = "append",
                  available_now: bool = True, every: str | None = None,
                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
@@ -207,12 +198,12 @@ def run_to_completion(df: DataFrame, job: str, mode: str = "append",
     """Run ``df`` over everything that has arrived and return its final state.
 
     The run folder is new unless ``run`` is given, in which case the query
-    resumes from that run's checkpoint. State partitions follow
-    ``state_partitions``.
+    resumes from that run's checkpoint. A new query's state has as many
+    partitions as the session's shuffles, and keeps that number.
     """
     spark = df.sparkSession
     run = run or StreamRun(new_run_dir(spark, job))
-    query = start_stream(df, run, mode=mode, partitions=state_partitions(spark))
+    query = start_stream(df, run, mode=mode)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
