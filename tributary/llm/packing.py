@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.columns import read, text_slices
-from tributary.llm.tokens import WordTokenizer, tokenizer_file
+from tributary.llm.tokens import tokenizer_file, word_tokenizer
 
 SEQUENCE = 4096
 # Tokens of one shard of the index; the last document may go beyond.
@@ -120,7 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
     table gives no pieces; other columns are ignored.
     """
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         # Sequence numbers of one task never meet those of another.
         number, waiting, total = TaskContext.get().partitionId() << 40, [], 0

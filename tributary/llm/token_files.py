@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.columns import read, saved, shuffle_partitions, text_bytes, text_slices
-from tributary.llm.tokens import WordTokenizer, tokenizer_file
+from tributary.llm.tokens import tokenizer_file, word_tokenizer
 from tributary.session import new_run_dir
 
 MAGIC = b"TOK1"
@@ -148,7 +148,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id
     """``doc_id, ids``: ids of each text with ``end_id`` after them, in the
     tokenizer's smallest type (16 or 32 bits)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
@@ -187,7 +187,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     written one after another. Ids must not be null; other columns are ignored.
     """
     spark = docs.sparkSession
-    dtype = WordTokenizer(tokenizer).dtype
+    dtype = word_tokenizer(tokenizer).dtype
     tokens = saved(tokenize(docs, tokenizer, end_id), "token-ids")
     size = scaled(_count_ids(tokens, dtype))
     spark.createDataFrame(pa.table({"id": np.flatnonzero(size), "frequency": size[size > 0]})) \
