@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import mix, read, saved, scramble, shuffle_partitions, text_bytes
+from tributary.llm.columns import mix, read, saved, scramble, shuffle_partitions, text_slices
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -41,15 +41,11 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``doc_id``, code points of the text and the digest without white space."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets, data = text_bytes(batch.column(1))
-            raw = data.tobytes()
-            texts = [raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            points = np.concatenate([[0], np.cumsum((data[:offsets[-1]] & 0xC0) != 0x80)])
-            yield pa.record_batch([
-                batch.column(0),
-                pa.array(points[offsets[1:]] - points[offsets[:-1]], pa.int64()),
-                pa.array([hashlib.sha256(t.translate(None, WHITE_SPACE)).digest() for t in texts],
-                         pa.binary())], names=["doc_id", "points", "digest"])
+            for first, texts in text_slices(batch.column(1)):
+                yield pa.record_batch([
+                    batch.column(0)[first:first + len(texts)], pa.array([len(t.decode()) for t in texts], pa.int64()),
+                    pa.array([hashlib.sha256(t.translate(None, WHITE_SPACE)).digest() for t in texts],
+                             pa.binary())], names=["doc_id", "points", "digest"])
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
             .mapInArrow(digest, "doc_id long, points long, digest binary"))
