@@ -7,7 +7,6 @@ the ids of words it has seen and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
@@ -99,9 +98,3 @@ class WordTokenizer:
             new = set().union(*split)
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-@functools.cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this process; the words it knows last from task to task."""
-    return WordTokenizer(path)
