@@ -18,7 +18,8 @@ def encoded(rows, end):
 
 
 def test_words_encode_like_whole_texts(odd_texts):
-    rows = odd_texts + [(50, "Don't STOP, it's… <|endoftext|> a.b.c, 'S é Σας İ ́x 3.14,. ...,,\x85y z.")]
+    rows = odd_texts + [(50, "Don't STOP, it's… <|endoftext|> a.b.c, 'S é Σας İ ́x 3.14,. ...,,\x85y z."),
+                        (51, "J\u030c j\u030c T\u0308T E\u0301 I\u0307 ABCj\u030c"), (52, "J\u030cABC STOP Stop ÉCOLE")]
     encoder = WordTokenizer(FILE, cached_words=3)
     for _ in range(2):
         found = encoder.encode([(t or "").encode() for _, t in rows])

@@ -8,6 +8,7 @@ the ids of words it has seen and asks the tokenizer only for new ones.
 from __future__ import annotations
 
 import os
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -26,10 +27,26 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _lower(text: bytes) -> bytes:
+    """``text`` with A-Z in lower case, but as it is where combining marks (U+0300 to
+    U+036F) might join a small letter and not its capital."""
+    return text if b"\xcc" in text or b"\xcd" in text else text.lower()
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file; strings of special tokens are ordinary text."""
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        # A task has one core; the library's own threads would only wait for work on it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.plain = Tokenizer(self.tokenizer.model)
@@ -39,28 +56,33 @@ class WordTokenizer:
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         suffix = self.tokenizer.model.end_of_word_suffix
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.cached_words = cached_words
-        self.known: dict[bytes, bytes] = {}
         # The model sees each byte of a word as one printable character.
         shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {b: shown.pre_tokenize_str(chr(c))[0][0][i] for c in range(0x61, _PLAIN)
                         for i, b in enumerate(chr(c).encode())}
+        self.cached_words = cached_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        # Ids of all known words one after another, and where each word's begin.
+        self.ids, self.first = np.zeros(0, self.dtype), np.zeros(1, np.int64)
 
     def _letters(self, word: bytes) -> str | None:
         """How the model sees a word of plain letters; nothing for any other word."""
-        if word.isalpha():
-            return word.lower().decode()
         text = word.decode()
+        if text.isascii():
+            return text.lower() if text.isalpha() else None
         lower = text.lower()
         if text.isalpha() and lower.isalpha() and max(text) < chr(_PLAIN):
             return lower.encode().decode("latin-1").translate(self.letters)
         return None
 
     def _pieces(self, runs: list[str]) -> dict[str, bytes]:
-        """Packed ids of runs of letters, a thousand in one call."""
+        """Packed ids of runs of letters, ten thousand in one call."""
         found = {}
-        for at in range(0, len(runs), 1000):
-            some = runs[at:at + 1000]
+        for at in range(0, len(runs), 10_000):
+            some = runs[at:at + 10_000]
             encoded = self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
             ids = np.array(encoded.ids, self.dtype)
             ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
@@ -72,29 +94,38 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, encoded, strict=True)}
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         # A run of plain letters is one piece for the model, and so are the marks
         # after it; such words skip the costly normalisation.
-        simple, others = [], []
+        split, others = [], []
         for word in words:
             letters = word.rstrip(_MARKS)
             shown = self._letters(letters) if letters else None
             if shown is None:
                 others.append(word)
+                split.append((None, word))
             else:
-                simple.append((word, shown, word[len(letters):]))
-        marks = self._whole(list({m for _, _, m in simple if m}))
-        marks[b""] = b""
-        pieces = self._pieces(list({shown for _, shown, _ in simple}))
-        self.known.update((word, pieces[shown] + marks[m]) for word, shown, m in simple)
-        self.known.update(self._whole(others))
+                split.append((shown, word[len(letters):]))
+        pieces = self._pieces(list({shown for shown, _ in split if shown}))
+        rest = self._whole(list({*others, *(marks for _, marks in split if marks)}))
+        pieces[None] = rest[b""] = b""
+        packed = [pieces[shown] + rest[marks] for shown, marks in split]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.ids.itemsize
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), self.dtype)])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each UTF-8 text."""
-        split = [text.split() for text in texts]
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > self.cached_words:
-            self.known.clear()
-            new = set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.numbers) > self.cached_words:
+            self._forget()
+        known = len(self.numbers)
+        split = [_lower(text).split() for text in texts]
+        word = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
+        begin = self.first[word]
+        sizes = self.first[word + 1] - begin
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], sizes)]
+        ends = ends[np.cumsum([0, *map(len, split)])].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
