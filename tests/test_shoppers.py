@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.helpers import assert_same, duck, scale_dir
-from tributary.plans import movies, purchases, shoppers, spend
+from tributary.plans import interactions, movies, purchases, shoppers, spend
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -72,3 +72,20 @@ def test_new_items_were_never_bought(spark, folder_name):
         assert [r["rank_no"] for r in rows] == list(range(1, len(rows) + 1))
         ratings = [r["rating"] for r in rows]
         assert ratings == sorted(ratings, reverse=True)
+
+
+def test_interactions_from_csv_equal_those_from_parquet(spark, tmp_path):
+    # Made up for the test.
+    lines = [("1", 7, 'a "big", red\ncup', 2, "3/2/2026 9:05", 1.5, 0, "X"), ("1", 8, None, -1, "3/2/2026 9:05", 1.5, 3, "X"),
+             ("2", None, " cup ", 1, "3/2/2026 9:05", 1.5, 3, "X"), ("3", 9, "", 1, "3/2/2026 9:05", 1.5, 3, "X")]
+    ratings = [(" 1 ", "5.0", "3.5", "0"), ("2", "x", "4", "0"), ("2", "5", "?", "0"), ("2", "6", None, "0")]
+    tables = {"retail_sales": spark.createDataFrame(
+        lines, "InvoiceNo string, StockCode long, Description string, Quantity long, InvoiceDate string, "
+               "UnitPrice double, CustomerID long, Country string"),
+        "movie_ratings": spark.createDataFrame(ratings, "userID string, movieId string, rating string, timestamp string")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+        rows.write.option("header", True).option("escape", '"').csv(f"{tmp_path}/{name}.csv")
+    found = [sorted(map(tuple, interactions.training_interactions(spark, str(tmp_path), fmt).collect()))
+             for fmt in ("parquet", "csv")]
+    assert found[0] == found[1] == [("movie", 1, 5, 3.5), ("purchase", 0, 7, 1.0), ("purchase", 3, 9, 1.0)]

@@ -35,9 +35,9 @@ TRAIN_TOP_K = 3
 
 
 
-def retail_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Shop lines with the fixed typed schema."""
-    return read_table(spark, folder, "retail_sales")
+def retail_lines(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Shop lines with the fixed typed schema; descriptions may hold line breaks."""
+    return read_table(spark, folder, "retail_sales", fmt=fmt, line_breaks=True)
 
 
 def is_purchase(drop_zero_ids: bool = False) -> Column:

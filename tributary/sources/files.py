@@ -84,15 +84,18 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+               schema: T.StructType | None = None, fmt: str = "parquet",
+               line_breaks: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder`` with its fixed schema.
 
-    CSV files are read with a header and the given schema, never inferred.
+    CSV files are read with a header and the given schema, never inferred; a quote
+    inside quoted text is doubled. With ``line_breaks`` quoted text may go over several
+    lines; each file is then read by one task, so exports should have many files.
     """
     schema = schema or SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", line_breaks)
     return reader.format(fmt).load(table_path(folder, name, fmt))
 
 

@@ -28,23 +28,21 @@ def jdbc_batch_writer(url: str, table: str, properties: dict[str, str],
                       transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each batch to a database table once.
 
-    Rows get ``create_ts`` (write time) and ``batch_id``. A batch id already
+    The table must exist. Rows get ``create_ts`` (write time) and ``batch_id``. A batch id already
     present in the table is skipped, so a batch replayed after a restart is
     not written twice; each batch is written as one partition, hence one
-    database transaction, so a failed write leaves nothing behind to clean.
+    database transaction, so a failed write leaves nothing behind to clean. If
+    the table can't be asked for the batch id, the batch fails and is replayed later.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if transform is not None:
             batch = transform(batch, batch_id)
-        try:
-            seen = (spark.read.format("jdbc").option("url", url)
-                    .option("query", f"SELECT 1 AS x FROM {table} WHERE batch_id = {int(batch_id)}")
-                    .options(**properties).load().limit(1).count() > 0)
-        except Exception:  # the table does not exist before the first batch
-            seen = False
-        if seen:
+        seen = (spark.read.format("jdbc").option("url", url)
+                .option("query", f"SELECT 1 AS x FROM {table} WHERE batch_id = {int(batch_id)}")
+                .options(**properties).load())
+        if not seen.isEmpty():
             return
         (batch.withColumn("create_ts", F.current_timestamp())
          .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
