@@ -48,24 +48,33 @@ class Projections:
         self.directions = directions
         projected = vectors @ directions
         self.order = np.argsort(projected, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(projected, self.order, axis=0)
+        ordered = np.take_along_axis(projected, self.order, axis=0)
+        self.low, self.spread = ordered[0], np.maximum(ordered[-1] - ordered[0], 1e-300)
+        # Line i lies between 2i and 2i + 1, so one array holds all lines in order.
+        self.places = 2.0 * np.arange(lines)
+        self.sorted = ((ordered - self.low) / self.spread + self.places).ravel("F")
+
+    def _rank(self, at: np.ndarray, side: str) -> np.ndarray:
+        """How many projections of each line lie before the line's entry in ``at``."""
+        n = len(self.vectors)
+        inside = np.clip((at - self.low) / self.spread, -0.5, 1.5) + self.places
+        return np.searchsorted(self.sorted, inside, side) - n * np.arange(len(at))
 
     def search(self, query: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows of about the ``k`` nearest vectors with their distances; rows in ``own`` don't count."""
-        n, lines = self.sorted.shape
+        n, lines = self.order.shape
         centre = query @ self.directions
-        left = right = np.array([np.searchsorted(self.sorted[:, i], centre[i]) for i in range(lines)])
+        left = right = self._rank(centre, "left")
         hits, distance = np.zeros(n, np.int64), np.full(n, np.inf)
         skip = np.zeros(n, bool)
         skip[own] = True
         want, need = min(k, n - len(own)), int(COLLISIONS * lines)
         # The first radius is about where a window holds k vectors.
-        spread = np.maximum(self.sorted[-1] - self.sorted[0], 1e-300)
-        radius = float(np.median(spread)) * k / n / (2 * HALF_WINDOW)
+        radius = float(np.median(self.spread)) * k / n / (2 * HALF_WINDOW)
         while want:
             half = HALF_WINDOW * radius
-            lower = np.array([np.searchsorted(self.sorted[:, i], centre[i] - half) for i in range(lines)])
-            upper = np.array([np.searchsorted(self.sorted[:, i], centre[i] + half, "right") for i in range(lines)])
+            lower = self._rank(centre - half, "left")
+            upper = self._rank(centre + half, "right")
             lower, upper = np.minimum(lower, left), np.maximum(upper, right)
             new = [self.order[a:b, i] for i in range(lines)
                    for a, b in ((lower[i], left[i]), (right[i], upper[i])) if a < b]
