@@ -35,6 +35,31 @@ def test_related_documents_share_sequences():
     assert np.mean(shared) < 3  # six documents a sequence, of 8 topics in turn
 
 
+def test_related_documents_meet_from_all_partitions(spark):
+    # Made-up texts of eight topics; every partition has one document of each.
+    rng = np.random.default_rng(2)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (8 * 40, 7))]
+    rows = [(i, " ".join(rng.choice(words[i % 8 * 40:i % 8 * 40 + 40], 60))) for i in range(320)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 40), "doc_id long, text string")
+    for shard in (1 << 20, 20_000):
+        pieces = pack_documents(docs, FILE, end_id=2, length=1024, shard_tokens=shard).collect()
+        check(pieces, encoded(rows, 2))
+        full = {p.sequence_id for p in pieces if p.offset + p.length == 1024}
+        topics = {(p.sequence_id, p.doc_id % 8) for p in pieces if p.sequence_id in full}
+        assert len(topics) < 2.5 * len(full)
+
+
+def test_copies_are_dealt_out(spark):
+    rows = [(i, "one text that very many documents share") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = pack_documents(docs, FILE, end_id=2, shard_tokens=1000).collect()
+    check(pieces, encoded(rows, 2))
+    tasks = {}
+    for p in pieces:
+        tasks[p.sequence_id >> 40] = tasks.get(p.sequence_id >> 40, 0) + p.length
+    assert max(tasks.values()) < sum(tasks.values()) / 2
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE, 2).count() == 0
 
