@@ -22,8 +22,27 @@ from tributary.llm.columns import read, saved
 from tributary.llm.tokens import tokenizer_file
 
 
+# The column by which stages tell rows apart.
+ROW = "row_key"
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, in the order of ``doc_id``.
+
+    Ids serve as they are unless some are null or repeated; then all rows are
+    numbered once, in a written table.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    # The second sort column spreads rows with one id, or none, over tasks.
+    ordered = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), ROW)
+    return saved(ordered.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
 def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that stay; ``decisions`` names them by their key."""
+    kept = decisions.where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,18 +53,20 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of texts that differ in white space at most."""
-    return _keep(docs, exact.exact_duplicates(docs))
+    docs = _with_keys(docs)
+    return _keep(docs, exact.exact_duplicates(docs, id_col=ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class."""
-    return _keep(docs, near.near_duplicates(docs))
+    docs = _with_keys(docs)
+    return _keep(docs, near.near_duplicates(docs, id_col=ROW))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without strings that occurred earlier; documents with nothing left go."""
     others = tuple(c for c in docs.columns if c != "text")
-    cut = repeats.remove_repeats(docs, whole_characters=True, carry=others)
+    cut = repeats.remove_repeats(_with_keys(docs), id_col=ROW, whole_characters=True, carry=others)
     text = F.col("kept").cast("string")
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return (cut.where("n_removed = 0 OR length(kept) > 0")

@@ -24,6 +24,19 @@ def test_each_stage_takes_effect(spark, folder):
         seen |= own
 
 
+def test_repeated_rows_and_null_ids_keep_their_text(spark):
+    # Made-up texts without anything in common, each long enough to count as a repeat.
+    rng = np.random.default_rng(3)
+    a, b, c, d = (" ".join("".join(w) for w in rng.choice(list("abcdefghijklmnop"), (40, 6))) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, d), (None, d), (2, a)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = saved(stage(spark, docs, ""), "test")
+    key = lambda row: row[1]
+    assert sorted([(r.doc_id, r.text) for r in docs.collect()], key=key) == sorted(
+        [(1, a), (1, b), (None, c), (None, d)], key=key)
+
+
 def test_run_packs_everything_left(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     totals = {}
