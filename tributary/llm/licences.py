@@ -48,6 +48,9 @@ STATEMENTS = (
              "general public license version 3"),
     Template("gpl-2.0", "licensed under the gnu general public license version 2",
              "general public license version 2"),
+    *(Template(f"gpl-{version}.0", f"under the terms of the {notice} of the license", notice)
+      for version in (3, 2) for which in ("either version", "version")
+      for notice in [f"gnu general public license as published by the free software foundation {which} {version}"]),
     Template("mit-terms", "permission is hereby granted free of charge to any person obtaining a copy of this "
              "software and associated documentation files", "free of charge to any person"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are "
