@@ -19,6 +19,14 @@ def test_chunked_encoding_equals_whole(spark, documents, odd_texts):
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in found} == expected(odd_texts + more)
 
 
+def test_long_texts_with_one_id_stay_apart(spark):
+    rows = [(1, "one two " * 40), (1, "three four " * 40), (1, "one two " * 40), (None, "five " * 60), (None, "six " * 60)]
+    found = encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), RANKS, chunk=100, overlap=20).collect()
+    order = lambda row: (row[0] or 0, row[1])
+    assert sorted([(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found], key=order) == sorted(
+        [(i, expected([(i, t)])[i]) for i, t in rows], key=order)
+
+
 def test_round_trip(spark, documents, odd_texts):
     found = decode_ids(encode_texts(documents, RANKS), RANKS).collect()
     assert {r.doc_id: bytes(r.decoded) for r in found} == {i: (t or "").encode() for i, t in odd_texts}

@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import read, text_slices
+from tributary.llm.columns import read, saved, text_slices
 from tributary.llm.tokens import tokenizer_file
 
 # The pattern that the rank files are made for. Only its white-space part looks
@@ -87,36 +87,37 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     """Token ids of every text as ``doc_id, ids`` (little-endian, 32 bits each).
 
     ``ranks`` is the path of a ``.tiktoken`` file that executors can open. Null
-    and empty texts have no ids. Ids of documents must be unique and not null,
-    as the pieces of a long text are put together by them. An empty table gives
-    no rows; other columns are ignored.
+    and empty texts have no ids. Repeated rows each get a row, and ids may be null.
+    An empty table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     size = F.length("text")
     short = _encode_pieces(texts.where(size <= chunk).select("doc_id", F.lit(0).cast("long"), "text"), ranks)
-    long = texts.where(size > chunk)
+    # The pieces of a long text are put together by a number that no other row has.
+    long = saved(texts.where(size > chunk).withColumn("row", F.monotonically_increasing_id()), "encode-long")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     number = F.explode(F.sequence(F.lit(0), F.floor((size - 1) / chunk))).alias("chunk")
-    chunks = (long.select("doc_id", number, "text")
-              .select("doc_id", "chunk", F.substring("text", F.col("chunk") * chunk + 1, F.lit(chunk + overlap))
+    chunks = (long.select("row", number, "text")
+              .select("row", "chunk", F.substring("text", F.col("chunk") * chunk + 1, F.lit(chunk + overlap))
                       .alias("text")).repartition(partitions))
     seen = _boundaries(chunks, chunk, overlap)
     next_head = seen.select("row", (F.col("chunk") - 1).alias("chunk"), F.col("head").alias("next"))
     cuts = (seen.join(next_head, ["row", "chunk"])
-            .select(F.col("row").alias("doc_id"), F.array_min(F.array_intersect("tail", "next")).alias("cut"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+            .select("row", F.array_min(F.array_intersect("tail", "next")).alias("cut"))
+            .groupBy("row").agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
     edges = F.concat(F.array(F.lit(0).cast("long")), F.coalesce("cuts", F.array().cast("array<long>")))
-    pieces = (long.join(cuts, "doc_id", "left").select("doc_id", "text", edges.alias("edges"))
-              .select("doc_id", "text", "edges", F.posexplode("edges").alias("i", "start"))
-              .select("doc_id", "start", F.substring(
+    pieces = (long.join(cuts, "row", "left").select("row", "text", edges.alias("edges"))
+              .select("row", "text", "edges", F.posexplode("edges").alias("i", "start"))
+              .select(F.col("row").alias("doc_id"), "start", F.substring(
                   "text", F.col("start") + 1,
                   F.coalesce(F.try_element_at("edges", F.col("i") + 2), F.length("text")) - F.col("start"))
                   .alias("text")).repartition(partitions))
-    joined = (_encode_pieces(pieces, ranks).groupBy("doc_id")
+    joined = (_encode_pieces(pieces, ranks).groupBy(F.col("doc_id").alias("row"))
               .agg(F.expr("listagg(ids) within group (order by start)").alias("ids")))
-    return short.select("doc_id", "ids").unionByName(joined)
+    return short.select("doc_id", "ids").unionByName(
+        joined.join(long.select("row", "doc_id"), "row").select("doc_id", "ids"))
 
 
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
