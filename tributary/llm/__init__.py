@@ -13,6 +13,7 @@ named job that applies it to the tables of a folder:
   token_files entropy-coded token files with checkpoints and checksums
   dialogues   one rendering of a conversation per speaker, with training masks
   repeats     removal of repeated byte strings across documents
+  collocations phrases of words that stand together, from a graph of word runs
   prefix_tree the tree of openings that conversations share, from bitmaps
 
 ``columns`` and ``tokens`` hold helpers they share.
