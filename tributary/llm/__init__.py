@@ -15,6 +15,7 @@ named job that applies it to the tables of a folder:
   repeats     removal of repeated byte strings across documents
   collocations phrases of words that stand together, from a graph of word runs
   prefix_tree the tree of openings that conversations share, from bitmaps
+  private_data personal data from patterns and a skip-chain random field
 
 ``columns`` and ``tokens`` hold helpers they share.
 """
