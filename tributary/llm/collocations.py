@@ -39,7 +39,7 @@ SCALE = 2_000_000
 # Slots of the filter; a task holds a byte for each, the broadcast a bit.
 SLOTS = 1 << 24
 _PART = 1 << 16
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32

@@ -19,7 +19,9 @@ from tributary.functions import normalized_words, split_spaces, split_spaces_tri
 from tributary.operators.windows import windowed
 from tributary.session import new_run_dir
 from tributary.sources.files import read_table, stream_table
-from tributary.streaming.runner import (StreamRun, final_state, run_to_completion, start_stream)
+from tributary.streaming.replay import replay_by_day
+from tributary.streaming.runner import (BATCH_COLUMN, StreamRun, final_state, run_to_completion,
+                                        start_stream)
 
 # Word-count branches: a count goes to the first threshold it exceeds.
 BRANCH_THRESHOLDS = (100, 10, 2)
@@ -109,6 +111,20 @@ def word_count_changelog(spark: SparkSession, folder: str,
     return final_state(spark, run.output, records.schema, "update", keys=["key"])
 
 
+def word_count_changelog_updates(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Every changelog record of a replay of the lines, one micro-batch per UTC day of arrival.
+
+    A batch publishes the words that occur in it, with their count so far. The result has
+    ``batch_no`` (days with lines, from 0), ``key`` and ``value``; the last record of a key is its
+    final count. Given the ``run`` of an interrupted call, the replay goes on after the last
+    finished day.
+    """
+    run = run or StreamRun(new_run_dir(spark, "word_count_changelog_updates"))
+    records = replay_by_day(lines(spark, folder), "arrived_at",
+                            lambda days: changelog_records(word_counts(days, normalized_words)), run, mode="update")
+    return records.select(F.col(BATCH_COLUMN).cast("int").alias("batch_no"), "key", "value")
+
+
 def branch_of(count: Column, thresholds=BRANCH_THRESHOLDS) -> Column:
     """Index of the first threshold that ``count`` exceeds, else NULL."""
     expr = None
@@ -214,6 +230,15 @@ WORD_COUNT_CHANGELOG_SQL = _NORMALIZED_WORDS_SQL + """
 SELECT encode(word) AS key, unhex(lpad(hex(count(*)), 16, '0')) AS value FROM words GROUP BY word
 """
 
+WORD_COUNT_CHANGELOG_UPDATES_SQL = _NORMALIZED_WORDS_SQL + """
+, daily AS (SELECT dense_rank() OVER (ORDER BY CAST(arrived_at AS DATE)) - 1 AS day, word FROM words),
+counts AS (SELECT day, word, sum(count(*)) OVER (PARTITION BY word ORDER BY day) AS so_far
+           FROM daily GROUP BY day, word)
+SELECT CAST(day AS INTEGER) AS batch_no, encode(word) AS key,
+       unhex(lpad(hex(CAST(so_far AS BIGINT)), 16, '0')) AS value
+FROM counts
+"""
+
 WORD_COUNT_BRANCHES_SQL = _NORMALIZED_WORDS_SQL + """
 , counts AS (SELECT word, count(*) AS count FROM words GROUP BY word)
 SELECT word, count, CAST(CASE WHEN count > 100 THEN 0 WHEN count > 10 THEN 1 ELSE 2 END AS INTEGER)

@@ -78,6 +78,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Every CSV file has a header, and a quote inside quoted text is doubled.
+CSV_OPTIONS = {"header": "true", "escape": '"'}
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     """Where table ``name`` lives in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.{fmt}"
@@ -95,13 +99,13 @@ def read_table(spark: SparkSession, folder: str, name: str,
     schema = schema or SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", line_breaks)
+        reader = reader.options(**CSV_OPTIONS).option("multiLine", line_breaks)
     return reader.format(fmt).load(table_path(folder, name, fmt))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan CSV files with a header; every column is a string unless ``schema`` is given."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -129,20 +133,26 @@ def stream_lines(spark: SparkSession, path: str | None = None, fmt: str = "text"
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
                   pattern: str = "*.parquet", fmt: str = "parquet",
-                  files_per_trigger: int | None = None) -> DataFrame:
+                  files_per_trigger: int | None = None, line_breaks: bool = False) -> DataFrame:
     """Stream the files matching ``pattern`` as they arrive in ``folder``.
 
     ``files_per_trigger`` caps how many new files one micro-batch takes;
-    ``None`` takes all that are waiting.
+    ``None`` takes all that are waiting. CSV files are read as by ``read_table``.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS).option("multiLine", line_breaks)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.format(fmt).load(folder)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in any store that Spark can reach."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -45,13 +45,22 @@ class StreamRun:
 
 
 def batch_writer(output: str, fmt: str = "parquet",
-                 transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing batch ``n`` to ``output/_batch_id=n``."""
+                 transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                 partition_by: tuple[str, ...] = ()):
+    """A ``foreachBatch`` function writing batch ``n`` to ``output/_batch_id=n``.
+
+    With ``partition_by`` the table is divided by those columns first, and batch ``n`` has a
+    folder in each part that it has rows for.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if transform is not None:
             batch = transform(batch, batch_id)
-        batch.write.mode("overwrite").format(fmt).save(f"{output}/{BATCH_COLUMN}={batch_id}")
+        if partition_by:
+            (batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.partitionBy(*partition_by, BATCH_COLUMN)
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).save(output))
+        else:
+            batch.write.mode("overwrite").format(fmt).save(f"{output}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -59,7 +68,8 @@ def batch_writer(output: str, fmt: str = "parquet",
 def start_stream(df: DataFrame, run: StreamRun, mode: str = "append",
                  available_now: bool = True, every: str | None = None,
                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                 query_name: str | None = None, partitions: int | None = None):
+                 query_name: str | None = None, partitions: int | None = None,
+                 partition_by: tuple[str, ...] = ()):
     """Start ``df`` writing batches into ``run.output`` with ``run.checkpoint``.
 
     ``available_now`` processes what has arrived and stops; otherwise the
@@ -70,7 +80,7 @@ def start_stream(df: DataFrame, run: StreamRun, mode: str = "append",
     """
     writer = (df.writeStream.outputMode(mode)
               .option("checkpointLocation", run.checkpoint)
-              .foreachBatch(batch_writer(run.output, transform=transform)))
+              .foreachBatch(batch_writer(run.output, transform=transform, partition_by=partition_by)))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
