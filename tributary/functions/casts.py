@@ -35,8 +35,15 @@ def whole_number(text: Column | str, dtype: str = "int", signed: bool = False) -
     return F.when(t.rlike(pattern), whole.try_cast(dtype))
 
 
-def decimal_amount(text: Column | str, precision: int = 38, scale: int = 2) -> Column:
-    """Trimmed text as an exact decimal ("-5.00" and "12" are valid), else NULL."""
+# Decimals that an amount keeps until it is summed up; prices per unit have more than two.
+AMOUNT_DECIMALS = 6
+
+
+def decimal_amount(text: Column | str, precision: int = 38, scale: int = AMOUNT_DECIMALS) -> Column:
+    """Trimmed text as an exact decimal ("-5.00" and "12" are valid), else NULL.
+
+    Sums are exact for up to ``scale`` decimals; round them, not the amounts.
+    """
     t = F.trim(_col(text))
     return F.when(t.rlike(_DECIMAL), t.try_cast(f"decimal({precision},{scale})"))
 
@@ -54,19 +61,20 @@ def mean_as_double(total: Column, n: Column) -> Column:
 def mean_two_decimals(total: Column, n: Column) -> Column:
     """Exact mean of decimal amounts, rounded half away from zero, as text.
 
-    ``total`` is an exact decimal sum with two decimals and ``n`` the count of
-    summed values. The mean is rounded once, in whole cents, with integer
+    ``total`` is an exact decimal sum with at most six decimals and ``n`` the count of
+    summed values. The mean is rounded once, to whole cents, with integer
     arithmetic, so neither partition order nor an intermediate rounding can
     change the result. The text always has two decimals ("1234.50").
     """
-    cents = (total * 100).cast("decimal(38,0)")
-    n_dec = n.cast("decimal(38,0)")
-    # round(|cents| / n) half up == floor((2|cents| + n) / 2n); the numerator
-    # is first made an exact multiple of 2n so the decimal division is exact.
-    numerator = F.abs(cents) * 2 + n_dec
-    denominator = n_dec * 2
+    units = (total * 10 ** AMOUNT_DECIMALS).cast("decimal(38,0)")
+    cent = 10 ** (AMOUNT_DECIMALS - 2)
+    share = n.cast("decimal(38,0)") * cent
+    # round(|units| / share) half up == floor((2|units| + share) / 2 share); the numerator
+    # is first made an exact multiple of the divisor so the decimal division is exact.
+    numerator = F.abs(units) * 2 + share
+    denominator = share * 2
     rounded = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
-    signed = F.when(cents < 0, -rounded).otherwise(rounded)
+    signed = F.when(units < 0, -rounded).otherwise(rounded)
     text = (signed / F.lit(100).cast("decimal(3,0)")).cast("decimal(38,2)").cast("string")
     return F.when(n > 0, text)
 
