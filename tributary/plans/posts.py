@@ -8,15 +8,20 @@ starting with ``#``; mentions keep case and punctuation and start with
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.text import NON_WORD_RUN, has_keyword
+from tributary.functions.text import NON_WORD_RUN, has_keyword, utf8_text
+from tributary.operators.graph import page_rank
 from tributary.operators.ranking import global_row_number
 from tributary.operators.relational import follow_authors
 from tributary.operators.windows import windowed
+from tributary.session import stored
 from tributary.sources.files import read_table, stream_table
-from tributary.sources.topics import decoded, drop_redeliveries
+from tributary.sources.topics import decoded, drop_redeliveries, first_sends
+from tributary.streaming.closing import event_range
 from tributary.streaming.runner import run_to_completion
 
 # Tracked keywords, matched as whole lowercased tokens.
@@ -26,6 +31,8 @@ FOLLOWED_AUTHORS = ("kaka_0_0", "loka_0_1", "mika_0_2")
 # Trending-mention windows: length and slide.
 TRENDING_SIZE = "50 seconds"
 TRENDING_SLIDE = "30 seconds"
+# A post by a mentioned author counts as a reply for this long.
+REPLY_TIME = dt.timedelta(hours=1)
 
 
 def post_records(spark: SparkSession, folder: str, streaming: bool = False,
@@ -165,6 +172,71 @@ def approx_mention_reach(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("mention").agg(F.count("author").alias("distinct_authors"))
 
 
+# --- who mentions whom --------------------------------------------------------------
+
+def mentioned_names(text: Column) -> Column:
+    """Distinct lowercased names that the text mentions: "@Sam:" is sam, a bare "@" nobody."""
+    names = F.transform(F.split(text, " ", -1), lambda w: F.lower(F.regexp_extract(w, "^@([A-Za-z0-9_]+)", 1)))
+    return F.array_distinct(F.filter(names, lambda name: name != ""))
+
+
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors and mentioned names by how likely a walk along the mentions visits them.
+
+    Each author is linked once to every other name they mention, so being mentioned by an
+    influential author counts more and repeated or resent posts count nothing.
+    """
+    written = posts(spark, folder).where(F.col("author").isNotNull()).select(
+        F.lower("author").alias("source"), mentioned_names(F.col("text")).alias("targets"))
+    links = stored(written.select("source", F.explode("targets").alias("target")).where("source != target")
+                   .distinct(), "author_influence")
+    names = written.select(F.col("source").alias("name")).union(links.select("target"))
+    mentioned = links.groupBy(F.col("target").alias("name")).agg(F.count(F.lit(1)).alias("n_mentioned_by"))
+    return (page_rank(links, names).join(mentioned, "name", "left")
+            .select("name", "score", F.coalesce("n_mentioned_by", F.lit(0)).alias("n_mentioned_by")))
+
+
+def mention_replies(spark: SparkSession, folder: str, within: dt.timedelta = REPLY_TIME,
+                    delay: dt.timedelta | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """How soon mentioned authors post after being mentioned, if they do ``within`` that time.
+
+    Mentions and posts are two streams of one topic, joined by name and time. By default no
+    record is too late for the join; ``delay`` bounds its state for a topic nearly in order. A
+    third stream keeps the earliest send of every post. What was joined from other sends is
+    dropped at the end, so neither retried sends nor the order of arrival change the result.
+    """
+    events = event_range(post_records(spark, folder), "timestamp")
+    if delay is None:
+        delay = events[1] - events[0] if events else dt.timedelta(0)
+    watermark = f"{-(-delay // dt.timedelta(seconds=1))} seconds"
+    records = lambda: post_records(spark, folder, True, files_per_trigger).select(
+        "partition", "offset", "timestamp", F.lower(utf8_text("key")).alias("author"), utf8_text("value").alias("text"))
+    # Names that are mentioned or post very often are spread over the periods of the time allowed: a
+    # reply lies in the period of the mention or in the next one.
+    length = within // dt.timedelta(microseconds=1)
+    period = F.floor(F.unix_micros("timestamp") / length)
+    mentioned = (records().withWatermark("timestamp", watermark)
+                 .select("partition", "offset", "author", F.col("timestamp").alias("posted_at"),
+                         F.explode(mentioned_names(F.col("text"))).alias("mentioned"), period.alias("_period"))
+                 .where("author IS NULL OR mentioned != author")
+                 .withColumn("period", F.explode(F.array("_period", F.col("_period") + 1))).drop("_period"))
+    replies = (records().where("author IS NOT NULL").withWatermark("timestamp", watermark)
+               .select(F.col("partition").alias("reply_partition"), F.col("offset").alias("reply_offset"),
+                       F.col("author").alias("mentioned"), F.col("timestamp").alias("replied_at"), period.alias("period")))
+    later = F.expr(f"replied_at > posted_at AND replied_at <= posted_at + INTERVAL {length} MICROSECONDS")
+    same = (mentioned["mentioned"] == replies["mentioned"]) & (mentioned["period"] == replies["period"])
+    pairs = mentioned.join(replies, same & later).select(
+        "partition", "offset", "author", mentioned["mentioned"], "posted_at", "reply_partition", "reply_offset", "replied_at")
+    joined = run_to_completion(pairs, "mention_replies", mode="append")
+    firsts = run_to_completion(first_sends(post_records(spark, folder, True, files_per_trigger)),
+                               "mention_replies", mode="update", keys=["message"]).select("partition", "offset")
+    answers = firsts.select(F.col("partition").alias("reply_partition"), F.col("offset").alias("reply_offset"))
+    return (joined.join(firsts, ["partition", "offset"], "left_semi")
+            .join(answers, ["reply_partition", "reply_offset"], "left_semi")
+            .groupBy("partition", "offset", "author", "mentioned", "posted_at")
+            .agg(F.min("replied_at").alias("replied_at")))
+
+
 # --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 _POSTS_SQL = """
@@ -262,3 +334,17 @@ FOLLOWED_AUTHOR_POSTS_SQL = _POSTS_SQL + """
 SELECT partition, "offset", author, text FROM posts
 WHERE author IN ('kaka_0_0', 'loka_0_1', 'mika_0_2')
 """
+
+MENTION_REPLIES_SQL = """
+WITH sends AS (SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY timestamp, partition, "offset") AS send
+               FROM post_records),
+posts AS (SELECT partition, "offset", timestamp, lower(decode(key)) AS author, decode(value) AS text
+          FROM sends WHERE send = 1),
+pieces AS (SELECT *, lower(regexp_extract(unnest(string_split(text, ' ')), '^@([A-Za-z0-9_]+)', 1)) AS mentioned FROM posts),
+mentions AS (SELECT DISTINCT partition, "offset", author, mentioned, timestamp AS posted_at FROM pieces
+             WHERE mentioned <> '' AND mentioned IS DISTINCT FROM author)
+SELECT m.partition, m."offset", m.author, m.mentioned, m.posted_at, min(p.timestamp) AS replied_at
+FROM mentions m JOIN posts p ON p.author = m.mentioned AND p.timestamp > m.posted_at
+                             AND p.timestamp <= m.posted_at + INTERVAL 1 HOUR
+GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. The time zone matters for every window and for
 # the text form of timestamps; adaptive execution coalesces small shuffle
@@ -81,3 +81,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, which cuts its lineage in one pass."""
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

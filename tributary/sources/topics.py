@@ -126,6 +126,24 @@ def drop_redeliveries(records: DataFrame) -> DataFrame:
                          for c in RECORD_COLUMNS])
 
 
+def message_id() -> Column:
+    """A digest that only records with equal key and value share; a null key differs from an empty one."""
+    size = F.coalesce(F.octet_length("key").cast("string"), F.lit("none"))
+    return F.md5(F.concat(F.encode(size, "UTF-8"), F.lit(b":"), F.coalesce("key", F.lit(b"")),
+                          F.coalesce("value", F.lit(b""))))
+
+
+def first_sends(records: DataFrame) -> DataFrame:
+    """Where the earliest send of each message is: ``message, timestamp, partition, offset``.
+
+    Equal timestamps go to the smaller partition, then offset. A stream of records keeps one
+    row of state per message and needs update mode.
+    """
+    return (records.groupBy(message_id().alias("message"))
+            .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+            .select("message", "first.timestamp", "first.partition", "first.offset"))
+
+
 def delivery_report(records: DataFrame) -> DataFrame:
     """Where records landed: count and offset and time ranges per partition."""
     return records.groupBy("topic", "partition").agg(
