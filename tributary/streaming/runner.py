@@ -127,7 +127,8 @@ def written_batches(spark: SparkSession, output: str, schema: T.StructType) -> D
 SNAPSHOT_COLUMN = "upto"
 
 
-def _latest_per_key(rows: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
+    """For each key, its row of the latest batch, without ``_batch_id``."""
     values = [n for n in names if n not in keys]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
@@ -178,7 +179,7 @@ def final_state(spark: SparkSession, output: str, schema: T.StructType, mode: st
             later = batches.where(F.col(BATCH_COLUMN) > F.lit(upto))
             batches = base.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")) \
                 .unionByName(later)
-        return _latest_per_key(batches, names, keys)
+        return latest_per_key(batches, names, keys)
     raise ValueError(f"unknown output mode {mode!r}")
 
 
