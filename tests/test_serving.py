@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.helpers import scale_dir
 from tributary.functions import whole_number
 from tributary.operators.recommend import load_model, top_items_for
@@ -93,12 +95,19 @@ def test_feed_recommendations_come_from_the_model_once_per_batch(spark, scratch)
     assert len(table) == len({tuple(r[:4]) for r in table})
 
 
-def test_upsert_keeps_latest_batch_per_customer(spark):
-    rows = [(1, "c1", 0.5, "d", None, 0), (2, "c1", 0.4, "d", None, 1), (3, "c2", 0.3, "d", None, 0)]
-    table = spark.createDataFrame(rows, purchase_feed.RECOMMENDATION_SCHEMA)
-    current = purchase_feed.current_recommendations(table)
-    assert sorted((r.customerid, r.batch_id) for r in current.collect()) == [("c1", 1), ("c2", 0)]
-    assert current.columns == table.columns
+def test_stored_table_has_one_set_per_customer(spark, scratch):
+    folder = scale_dir("sf0.001")
+    model = purchases.PurchaseTraining(spark, folder).model(**purchases.IMPLICIT)
+    catalogue = purchases.catalogue_of(purchases.retail_lines(spark, folder))
+    feed, run = f"{scratch}/topic", StreamRun(f"{scratch}/job")
+    for _ in range(3):  # every customer comes in every drop
+        purchase_feed.purchase_feed_encode(spark, folder).coalesce(1).write.mode("append").parquet(feed)
+        purchase_feed.keep_recommendations(spark, feed, model, catalogue, run).awaitTermination()
+    table = purchase_feed.recommendation_table(spark, run)
+    stored = spark.read.parquet(table.path)
+    assert {r.batch_id for r in stored.select("batch_id").distinct().collect()} == {2}
+    assert stored.count() == stored.select("customerid", "StockCode", "Description").distinct().count() > 0
+    assert stored.groupBy("customerid").agg(F.countDistinct("StockCode").alias("n")).where("n > 5").isEmpty()
 
 
 def test_model_selection_picks_lowest_error(spark):

@@ -25,7 +25,8 @@ from tributary.session import new_run_dir
 from tributary.sources.changes import Cursor, capture_changes
 from tributary.sources.files import read_table, stream_folder
 from tributary.sources.topics import encode_json_topic
-from tributary.streaming.runner import StreamRun, start_stream, written_batches
+from tributary.streaming.keyed import KeyedTable
+from tributary.streaming.runner import StreamRun, for_each_batch, start_stream, written_batches
 
 # Items listed per served customer.
 SERVE_TOP_K = 5
@@ -202,6 +203,18 @@ def publish_feed(spark: SparkSession, folder: str, topic_folder: str) -> str:
     return topic_folder
 
 
+def _feed_stream(spark: SparkSession, feed_folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    schema = T.StructType([T.StructField("topic", T.StringType()),
+                           T.StructField("key", T.BinaryType()),
+                           T.StructField("value", T.StringType())])
+    return stream_folder(spark, feed_folder, schema, files_per_trigger=files_per_trigger)
+
+
+def _labels(catalogue: DataFrame) -> DataFrame:
+    """The catalogue's distinct (StockCode, Description) pairs, persisted, as every batch joins them."""
+    return catalogue.select("StockCode", "Description").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def serve_purchase_feed(spark: SparkSession, feed_folder: str, model: ALSModel,
                         catalogue: DataFrame, run: StreamRun, available_now: bool = True,
                         every: str = "5 seconds"):
@@ -209,30 +222,43 @@ def serve_purchase_feed(spark: SparkSession, feed_folder: str, model: ALSModel,
 
     Each batch goes to ``_batch_id=<n>``, replacing a partial earlier attempt,
     so with the checkpoint a replayed batch id is written once. The model is
-    loaded once by the caller, not per batch. The catalogue's distinct
-    (StockCode, Description) pairs are computed once and persisted, because
-    every batch joins them.
+    loaded once by the caller, not per batch.
     """
-    schema = T.StructType([T.StructField("topic", T.StringType()),
-                           T.StructField("key", T.BinaryType()),
-                           T.StructField("value", T.StringType())])
-    feed = stream_folder(spark, feed_folder, schema)
-    catalogue = catalogue.select("StockCode", "Description").distinct() \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    return start_stream(feed, run, available_now=available_now, every=every,
-                        transform=lambda b, i: recommend_for_batch(b, i, model, catalogue))
+    labels = _labels(catalogue)
+    return start_stream(_feed_stream(spark, feed_folder), run, available_now=available_now, every=every,
+                        transform=lambda b, i: recommend_for_batch(b, i, model, labels))
+
+
+def recommendation_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
+    """The stored table with one recommendation set per customer."""
+    return KeyedTable(spark, run.output, RECOMMENDATION_SCHEMA, ["customerid"])
+
+
+def keep_recommendations(spark: SparkSession, feed_folder: str, model: ALSModel, catalogue: DataFrame,
+                         run: StreamRun, files_per_trigger: int | None = None):
+    """Start the stream answering the feed into ``recommendation_table(spark, run)``.
+
+    The set of a customer replaces the one before, so the table doesn't grow with the feed.
+    """
+    table, labels = recommendation_table(spark, run), _labels(catalogue)
+    return for_each_batch(_feed_stream(spark, feed_folder, files_per_trigger),
+                          lambda batch, i: table.replace(recommend_for_batch(batch, i, model, labels), i), run.checkpoint)
+
+
+def _feed_and_model(spark: SparkSession, folder: str, root: str) -> tuple[str, ALSModel, DataFrame]:
+    """The published feed, a newly trained and saved purchase model, and the catalogue."""
+    feed_folder = publish_feed(spark, folder, f"{root}/topic")
+    training = PurchaseTraining(spark, folder)
+    path = save_model(training.model(**IMPLICIT), model_path(spark, "purchase"))
+    training.release()
+    return feed_folder, load_model(path), catalogue_of(retail_lines(spark, folder))
 
 
 def purchase_feed_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the feed, train and save the model, then serve the feed as a
     stream into the recommendation table; return the table."""
     run_root = new_run_dir(spark, "purchase_feed_recommendations")
-    feed_folder = publish_feed(spark, folder, f"{run_root}/topic")
-    training = PurchaseTraining(spark, folder)
-    path = save_model(training.model(**IMPLICIT), model_path(spark, "purchase"))
-    training.release()
-    model = load_model(path)
-    catalogue = catalogue_of(retail_lines(spark, folder))
+    feed_folder, model, catalogue = _feed_and_model(spark, folder, run_root)
     # The serving trigger fires every 5 seconds; once everything published so
     # far has been answered the run stops.
     query = serve_purchase_feed(spark, feed_folder, model, catalogue, StreamRun(run_root),
@@ -245,15 +271,14 @@ def purchase_feed_recommendations(spark: SparkSession, folder: str) -> DataFrame
         .select(*RECOMMENDATION_SCHEMA.fieldNames())
 
 
-def current_recommendations(table: DataFrame) -> DataFrame:
-    """One current recommendation set per customer: the rows of its latest batch."""
-    latest = table.groupBy("customerid").agg(F.max("batch_id").alias("batch_id"))
-    return table.join(latest, ["customerid", "batch_id"], "left_semi").select(*table.columns)
-
-
 def recommendation_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The recommendation table with older batches of a customer replaced."""
-    return current_recommendations(purchase_feed_recommendations(spark, folder))
+    """The stored recommendation table after the whole feed, one current set per customer."""
+    run = StreamRun(new_run_dir(spark, "recommendation_table_upsert"))
+    query = keep_recommendations(spark, *_feed_and_model(spark, folder, run.root), run)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return recommendation_table(spark, run).read()
 
 
 # --- expected-result SQL (DuckDB, one view per table) ------------------------------
