@@ -23,7 +23,7 @@ from tributary.operators.recommend import (label_recommendations, load_model, mo
 from tributary.plans.purchases import IMPLICIT, PurchaseTraining, catalogue_of, retail_lines
 from tributary.session import new_run_dir
 from tributary.sources.changes import Cursor, capture_changes
-from tributary.sources.files import read_table, stream_folder
+from tributary.sources.files import PURCHASE_CHANGES, read_table, stream_folder
 from tributary.sources.topics import encode_json_topic
 from tributary.streaming.keyed import KeyedTable
 from tributary.streaming.runner import StreamRun, for_each_batch, start_stream, written_batches
@@ -134,6 +134,34 @@ def purchase_change_rounds(spark: SparkSession, folder: str, hours: int = ROUND_
         .parquet(f"{run}/rounds").select("id", "round", "update_ts")
 
 
+COPY_SCHEMA = T.StructType([*PURCHASE_CHANGES.fields, T.StructField("first_poll", T.IntegerType()),
+                            T.StructField("last_poll", T.IntegerType())])
+
+
+def table_copy(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored copy of the purchase table, with the first and last poll that captured each row."""
+    return KeyedTable(spark, f"{root}/copy", COPY_SCHEMA, ["id"])
+
+
+def poll_into_copy(table: DataFrame, root: str, until: dt.datetime) -> int:
+    """One poll of ``table`` as it is at ``until``: rows changed since the last poll are inserted into the
+    copy or replace their older version there. Returns the number of the poll.
+
+    The cursor in ``root`` moves only after the copy is written. If a poll stops between the two,
+    its repetition finishes the same write and changes nothing else.
+    """
+    spark, cursor = table.sparkSession, Cursor(table.sparkSession, f"{root}/cursor")
+    copy, state = table_copy(spark, root), cursor.load()
+    poll = state[0] + 1 if state else 1
+    after = dt.datetime.fromisoformat(state[1]["until"]) if state else None
+    known = copy.read().select("id", "first_poll")
+    changed = (capture_changes(table, "update_ts", after, until).join(known, "id", "left")
+               .withColumn("first_poll", F.coalesce("first_poll", F.lit(poll))).withColumn("last_poll", F.lit(poll)))
+    copy.replace(changed, poll)
+    cursor.store(poll, {"until": until.isoformat()})
+    return poll
+
+
 def feed_messages(changes: DataFrame, prefix: str = FEED_PREFIX,
                   table: str = FEED_TABLE) -> DataFrame:
     """Changed rows as bare JSON messages on topic ``prefix + table``."""
