@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
+from tests.helpers import scale_dir
 from tributary.functions.avro import decoder, framed_record
 from tributary.operators.ranking import global_row_number
-from tributary.plans.products import decode_products, encode_products, product_line
+from tributary.plans.products import decode_products, decoded_products, encode_products, product_line
 from tributary.sources.changes import capture_changes
 from tributary.sources.topics import delivery_report, drop_redeliveries, replay_from
 
@@ -129,7 +131,7 @@ def _brute_decode(buf, schema_id, n_fields):
 
     def varint(pos):
         value, shift = 0, 0
-        while pos < len(buf):
+        while pos < len(buf) and shift < 70:
             b = buf[pos]
             value |= (b & 0x7F) << shift
             pos += 1
@@ -148,7 +150,7 @@ def _brute_decode(buf, schema_id, n_fields):
                 size, pos = varint(pos)
                 if size < 0 or pos + size > len(buf):
                     return None
-                out.append(buf[pos:pos + size].decode("utf-8", "replace"))
+                out.append(buf[pos:pos + size].decode())
                 pos += size
             else:
                 return None
@@ -163,7 +165,6 @@ def test_product_jobs_match_a_brute_force_decode(spark):
 
     import pyarrow.parquet as pq
 
-    from tests.helpers import scale_dir
     from tributary.plans import products
 
     for name in ("sf0.01", "odd"):
@@ -193,7 +194,6 @@ def test_product_encode_reproduces_the_recorded_bytes(spark):
 
     import pyarrow.parquet as pq
 
-    from tests.helpers import scale_dir
     from tributary.plans import products
 
     folder = scale_dir("sf0.01")
@@ -206,3 +206,37 @@ def test_product_encode_reproduces_the_recorded_bytes(spark):
             assert encoded[(r["partition"], r["offset"])] == (r["key"], r["value"])
             checked += 1
     assert checked > 0.9 * len(table)
+
+
+def test_decoder_equals_brute_force_on_damaged_records(spark):
+    """Records damaged for the test: bytes changed, cut off, repeated, and lengths written with padding."""
+    rng, payloads = random.Random(8), []
+    padded = [b"\x82\x80\x00", b"\x80\x00", b"\x82" + b"\x80" * 8 + b"\x00", b"\x82" + b"\x80" * 9 + b"\x00",
+              b"\xff" * 9 + b"\x01", b"\xff" * 9 + b"\x7f"]
+    for _ in range(4000):
+        payload = bytearray(_frame(2, [rng.choice([None, "", "RED", "é" * 40, "x" * 200]) for _ in range(3)]))
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(3, len(payload) + 1)
+            change = rng.randrange(4)
+            if change == 0:
+                payload[at:at + 1] = bytes([rng.choice([0, 1, 2, 3, 4, 6, 128, 255])])
+            elif change == 1:
+                del payload[at:]
+            elif change == 2:
+                payload[at:at] = payload[at:at + 3]
+            else:
+                payload[5:6] = rng.choice(padded)
+        payloads.append(bytes(payload))
+    df = spark.createDataFrame(list(enumerate(payloads)), "i int, v binary")
+    found = df.select("i", decoder(2, ["a", "b", "c"])(F.col("v")).alias("d")).select("i", "d.*").collect()
+    good = 0
+    for i, ok, *fields in found:
+        expected = _brute_decode(payloads[i], 2, 3)
+        assert (fields if ok else None) == expected, payloads[i].hex(" ")
+        good += ok
+    assert 500 < good < 3500
+
+
+def test_decoding_runs_without_python(spark):
+    plan = decoded_products(spark, scale_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan

@@ -2,7 +2,9 @@
 
 import pytest
 
-from tributary.functions.avro import decode_optional_strings
+from pyspark.sql import functions as F
+
+from tributary.functions.avro import decoder
 from tributary.functions.text import split_spaces_trimmed
 from tributary.plans import commands
 
@@ -39,6 +41,8 @@ def test_trailing_pieces_before_a_line_break(spark):
         ["foo", "\r"], ["", "\r"], ["foo"], []]
 
 
-def test_avro_text_must_be_utf8():
-    assert decode_optional_strings(b"\0\0\0\0\x02\x02\x02a", 2, 1) == ["a"]
-    assert decode_optional_strings(b"\0\0\0\0\x02\x02\x02\xff", 2, 1) is None
+def test_avro_text_must_be_utf8(spark):
+    payloads = [b"\0\0\0\0\x02\x02\x02a", b"\0\0\0\0\x02\x02\x02\xff"]
+    df = spark.createDataFrame([(p,) for p in payloads], "v binary")
+    found = df.select(decoder(2, ["a"])(F.col("v")).alias("d")).select("d.*").collect()
+    assert [tuple(r) for r in found] == [(True, "a"), (False, None)]

@@ -6,89 +6,92 @@ then one Avro record in binary encoding. The records used here have only
 1 for string), then for a string its byte length (zig-zag varint) and UTF-8
 bytes.
 
-Encoding is written with built-in expressions, so it stays in generated
-code. Decoding has to walk variable-length integers, which Spark's
-expressions cannot do, so it runs as a vectorised Pandas UDF over Arrow
-batches: a small per-value helper inside tasks that Spark partitions.
+Encoding and decoding are built-in expressions, so records never leave the JVM.
 When the ``spark-avro`` package is on the classpath, ``from_avro`` on the
 bytes after the header is the alternative for general schemas.
 """
 
 from __future__ import annotations
 
-import sys
+from typing import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MAGIC = 0
 HEADER_BYTES = 5
+# A varint of 64 bits has at most this many bytes; the last may only be padding here.
+_VARINT_BYTES = 10
 
-# Ship this module's functions to Python workers by value, so the decoder
-# runs on executors that do not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _read_varint(buf: bytes, pos: int) -> tuple[int | None, int]:
-    """Zig-zag varint at ``pos``: (value, next position), or (None, pos) if cut off."""
-    shift = 0
-    raw = 0
-    while pos < len(buf) and shift <= 63:
-        b = buf[pos]
-        pos += 1
-        raw |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return (raw >> 1) ^ -(raw & 1), pos
-        shift += 7
-    return None, pos
-
-
-def decode_optional_strings(buf: bytes | None, schema_id: int, n_fields: int) -> list | None:
-    """Decode one framed record; None unless framing, id and record are valid
-    and no bytes remain."""
-    if buf is None or len(buf) < HEADER_BYTES or buf[0] != MAGIC:
-        return None
-    if int.from_bytes(buf[1:HEADER_BYTES], "big") != schema_id:
-        return None
-    pos = HEADER_BYTES
-    fields: list = []
-    for _ in range(n_fields):
-        branch, pos = _read_varint(buf, pos)
-        if branch == 0:
-            fields.append(None)
-            continue
-        if branch != 1:
-            return None
-        length, pos = _read_varint(buf, pos)
-        if length is None or length < 0 or pos + length > len(buf):
-            return None
-        try:
-            fields.append(bytes(buf[pos:pos + length]).decode())
-        except UnicodeDecodeError:
-            return None
-        pos += length
-    return fields if pos == len(buf) else None
-
-
-def decoder(schema_id: int, field_names: list[str]):
-    """A Pandas UDF turning framed payloads into ``struct<ok, <fields>>``."""
-    out_type = T.StructType([T.StructField("ok", T.BooleanType(), False)] +
-                            [T.StructField(n, T.StringType(), True) for n in field_names])
-
-    @F.pandas_udf(out_type)
-    def decode(payloads: pd.Series) -> pd.DataFrame:
-        rows = [decode_optional_strings(p, schema_id, len(field_names)) for p in payloads]
-        frame = pd.DataFrame({"ok": [r is not None for r in rows]})
-        for i, name in enumerate(field_names):
-            frame[name] = [r[i] if r is not None else None for r in rows]
-        return frame
-
-    # Declared non-deterministic only so the optimizer evaluates it once per
-    # row instead of copying it into a pushed-down filter on ``ok``.
-    return decode.asNondeterministic()
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _byte(data: Column, at: Column) -> Column:
+    """The byte at position ``at`` (from 0) as a number, or NULL behind the end."""
+    found = F.substring(data, at + 1, F.lit(1))
+    return F.when(found != F.lit(b""), F.ascii(F.decode(found, "ISO-8859-1")).cast("bigint"))
+
+
+def _varint(data: Column, at: Column) -> Column:
+    """The unsigned varint at ``at`` as ``struct<value, next>``, both NULL if it is cut off or too long."""
+    def long_form(_: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.lit(_VARINT_BYTES - 1)), lambda k: _byte(data, at + k))
+        size = lambda bytes_: F.array_position(F.transform(bytes_, lambda b: F.coalesce(b < 128, F.lit(False))), True)
+        read = lambda bytes_, n: F.aggregate(
+            F.reverse(F.slice(bytes_, 1, n)), F.lit(0).cast("bigint"),
+            lambda total, b: total * 128 + b.bitwiseAND(127))
+        return _given(parts, lambda bytes_: _given(size(bytes_), lambda n: F.when(
+            (n > 0) & ((n < _VARINT_BYTES) | (bytes_[_VARINT_BYTES - 1] == 0)),
+            F.struct(read(bytes_, F.least(n, F.lit(_VARINT_BYTES - 1)).cast("int")).alias("value"),
+                     (at + n.cast("int")).alias("next")))))
+
+    return _given(_byte(data, at), lambda first: F.when(
+        first < 128, F.struct(first.alias("value"), (at + 1).alias("next"))).otherwise(long_form(first)))
+
+
+def decoder(schema_id: int, field_names: list[str]) -> Callable[[Column], Column]:
+    """An expression turning framed payloads into ``struct<ok, <fields>>``.
+
+    A payload is ok if framing, schema id and record are valid and no bytes remain; all
+    fields of others are NULL. Text must be valid UTF-8.
+    """
+    header = F.unhex(F.lit(f"{MAGIC:02X}{schema_id:08X}"))
+
+    def decode(payload: Column) -> Column:
+        size = F.octet_length(payload)
+
+        def text_at(done: Column, at: Column) -> Column:
+            length = _varint(payload, at)
+            return _given(length, lambda n: _given(
+                F.when((n["value"] % 2 == 0) & (n["value"] / 2 <= size - n["next"]),
+                       F.substring(payload, n["next"] + 1, (n["value"] / 2).cast("int"))),
+                lambda data: F.when(F.is_valid_utf8(data.cast("string")), F.struct(
+                    (n["next"] + F.octet_length(data)).alias("at"),
+                    F.concat(done["fields"], F.array(data.cast("string"))).alias("fields")))))
+
+        def null_at(done: Column, at: Column) -> Column:
+            return F.struct(at.alias("at"), F.concat(done["fields"], F.array(F.lit(None).cast("string"))).alias("fields"))
+
+        def field(done: Column, _: Column) -> Column:
+            # Numbers are zig-zag coded: branch 1 is written as 2, and lengths are doubled.
+            branch, at = F.substring(payload, done["at"] + 1, F.lit(1)), done["at"] + 1
+            padded = _given(_varint(payload, done["at"]), lambda read: F.when(
+                read["value"] == 0, null_at(done, read["next"])).when(read["value"] == 2, text_at(done, read["next"])))
+            return (F.when(branch == F.lit(b"\x02"), text_at(done, at)).when(branch == F.lit(b"\x00"), null_at(done, at))
+                    .otherwise(padded))
+
+        start = F.when(F.substring(payload, 1, HEADER_BYTES) == header, F.struct(
+            F.lit(HEADER_BYTES).alias("at"), F.array().cast("array<string>").alias("fields")))
+        record = F.aggregate(F.sequence(F.lit(1), F.lit(len(field_names))), start, field)
+        return _given(record, lambda r: _given(
+            F.coalesce(r["at"] == size, F.lit(False)), lambda ok: F.struct(
+                ok.alias("ok"), *[F.when(ok, F.get(r["fields"], F.lit(i))).alias(name)
+                                  for i, name in enumerate(field_names)])))
+
+    return decode
 
 
 def _varint_bytes(n: Column) -> Column:
