@@ -9,6 +9,8 @@ from collections import defaultdict
 import pytest
 
 from tests.helpers import assert_same, duck, scale_dir
+from tributary.operators.pairs import pairs_within
+from tributary.operators.relational import profile
 from tributary.plans import interactions, movies, purchases, shoppers, spend
 
 
@@ -89,3 +91,20 @@ def test_interactions_from_csv_equal_those_from_parquet(spark, tmp_path):
     found = [sorted(map(tuple, interactions.training_interactions(spark, str(tmp_path), fmt).collect()))
              for fmt in ("parquet", "csv")]
     assert found[0] == found[1] == [("movie", 1, 5, 3.5), ("purchase", 0, 7, 1.0), ("purchase", 3, 9, 1.0)]
+
+
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_pairs_of_large_groups_come_once(spark, block):
+    rows = [(group, item, float(item)) for group, size in (("x", 40), ("y", 3), ("z", 1)) for item in range(size)]
+    rows += [(None, 1, 1.0), (None, 2, 2.0)]
+    members = spark.createDataFrame(rows, "group string, item int, value double")
+    found = sorted(map(tuple, pairs_within(members, "group", "item", "value", block).collect()))
+    assert found == sorted((a, b, float(a), float(b)) for size in (40, 3) for b in range(size) for a in range(b))
+    assert pairs_within(members, "group", "item", block=block).columns == ["a", "b"]
+
+
+def test_profile_of_several_columns(spark):
+    df = spark.createDataFrame([(1, 2.5, "x"), (3, None, "y"), (None, None, "z")], "a int, b double, c string")
+    assert [tuple(r) for r in profile(df, "a", "b").collect()] == [
+        ("a", 2, 2.0, pytest.approx(2 ** 0.5), 1.0, 3.0), ("b", 1, 2.5, None, 2.5, 2.5)]
+    assert tuple(profile(df, "a").first()) == (2, 2.0, pytest.approx(2 ** 0.5), 1, 3)

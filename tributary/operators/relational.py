@@ -149,9 +149,15 @@ def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def profile(df: DataFrame, column: str) -> DataFrame:
-    """One row: count, mean, sample standard deviation, min and max of ``column``."""
-    c = F.col(column)
-    return df.agg(F.count(c).alias("n"), F.avg(c).cast("double").alias("mean"),
-                  F.stddev_samp(c).cast("double").alias("stddev"),
-                  F.min(c).alias("min"), F.max(c).alias("max"))
+def profile(df: DataFrame, *columns: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of number columns, in one pass.
+
+    One column gives one row ``n, mean, stddev, min, max``. Several give a row each with the name in
+    ``column``, and min and max as doubles.
+    """
+    measures = lambda c: [F.count(c).alias("n"), F.avg(c).cast("double").alias("mean"),
+                          F.stddev_samp(c).cast("double").alias("stddev"), F.min(c).alias("min"), F.max(c).alias("max")]
+    if len(columns) == 1:
+        return df.agg(*measures(F.col(columns[0])))
+    rows = [F.struct(F.lit(name).alias("column"), *measures(F.col(name).cast("double"))) for name in columns]
+    return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.pairs import pairs_within
 from tributary.operators.ranking import global_row_number, top_partners
 from tributary.operators.recommend import fit_implicit, top_items_for
 from tributary.plans.purchases import IMPLICIT, retail_lines, split_signals
@@ -30,9 +31,8 @@ def items_bought_together(spark: SparkSession, folder: str, k: int = TOGETHER_TO
     """
     baskets = (retail_lines(spark, folder).where("Quantity > 0 AND StockCode IS NOT NULL")
                .select("InvoiceNo", "StockCode").distinct())
-    pairs = (baskets.select("InvoiceNo", F.col("StockCode").alias("a"))
-             .join(baskets.select("InvoiceNo", F.col("StockCode").alias("b")), "InvoiceNo")
-             .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_baskets")))
+    pairs = (pairs_within(baskets, "InvoiceNo", "StockCode").groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("n_baskets")))
     best = top_partners(pairs, "n_baskets", k)
     own = baskets.groupBy("StockCode").agg(F.count(F.lit(1)).alias("n"))
     total = baskets.agg(F.countDistinct("InvoiceNo")).scalar()
