@@ -9,7 +9,7 @@ anything unusable becomes NULL) so one bad row never stops a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import plain_count, whole_number
@@ -17,7 +17,7 @@ from tributary.operators.quality import QUARANTINE, VALID, read_outcome, write_o
 from tributary.operators.ranking import leaderboard
 from tributary.operators.relational import count_by, project, sql_over, sum_by
 from tributary.operators.windows import sliding_sum, tumbling_sum
-from tributary.session import new_run_dir
+from tributary.session import new_run_dir, stored
 from tributary.sources.files import read_table, stream_table
 from tributary.streaming.runner import run_to_completion
 
@@ -163,6 +163,38 @@ def crime_report_validation(spark: SparkSession, folder: str,
     return valid.unionByName(bad)
 
 
+def crime_trends(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Per borough and category, every month with its last 12 months against the 12 before.
+
+    Months run without gaps from the first to the last of all reports. Boroughs are compared
+    without regard to case; reports with an unusable year or month are left out, and unusable
+    counts are 0.
+    """
+    year, month = F.trim("year"), F.trim("month")
+    months = F.when(year.rlike(r"^[0-9]{4}\z") & month.rlike(r"^[0-9]+\z"),
+                    F.when(month.try_cast("int").between(1, 12), year.cast("int") * 12 + month.try_cast("int") - 1))
+    monthly = (reports(spark, folder, fmt=fmt)
+               .select(F.lower(F.trim("borough")).alias("borough"), "major_category", months.alias("at"),
+                       F.coalesce(convictions(), F.lit(0)).alias("n"))
+               .where("at IS NOT NULL").groupBy("borough", "major_category", "at").agg(F.sum("n").alias("convictions")))
+    monthly = stored(monthly, "crime_trends")
+    first, last = monthly.agg(F.min("at"), F.max("at")).first()
+    # A row for every month of every pair, those without reports included.
+    pairs = monthly.select(F.col("borough").alias("_borough"), F.col("major_category").alias("_category")).distinct()
+    calendar = pairs.withColumn("_at", F.explode(F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))))
+    known = (F.col("borough").eqNullSafe(F.col("_borough")) & F.col("major_category").eqNullSafe(F.col("_category"))
+             & (F.col("at") == F.col("_at")))
+    order = Window.partitionBy("_borough", "_category").orderBy("_at")
+    year_to = lambda end: F.when(F.col("_at") - first >= end + 11, F.sum("count").over(order.rowsBetween(-end - 11, -end)))
+    trends = (calendar.join(monthly, known, "left").withColumn("count", F.coalesce("convictions", F.lit(0)))
+              .withColumn("last_12", year_to(0)).withColumn("previous_12", year_to(12))) if first is not None else \
+        calendar.select("*", *[F.lit(None).cast("bigint").alias(c) for c in ("count", "last_12", "previous_12")])
+    change = F.when(F.col("previous_12") != 0, F.col("last_12") / F.col("previous_12") - 1)
+    return trends.select(F.col("_borough").alias("borough"), F.col("_category").alias("major_category"),
+                         F.floor(F.col("_at") / 12).cast("int").alias("year"), (F.col("_at") % 12 + 1).cast("int").alias("month"),
+                         F.col("count").alias("convictions"), "last_12", "previous_12", change.alias("change"))
+
+
 # --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 _TYPED_REPORTS_SQL = r"""
@@ -241,3 +273,29 @@ SELECT lsoa_code, borough, major_category, minor_category, value, year, month, r
   END AS reason
 FROM crime_reports
 """
+
+CRIME_TRENDS_SQL = r"""
+WITH used AS (
+  SELECT lower(trim(borough)) AS borough, major_category,
+         CAST(trim(year) AS INTEGER) * 12 + TRY_CAST(trim(month) AS INTEGER) - 1 AS m,
+         CASE WHEN regexp_matches(trim(value), '^-?[0-9]+(\.[0-9]*)?$')
+              THEN TRY_CAST(regexp_extract(trim(value), '^(-?[0-9]+)', 1) AS BIGINT) END AS n
+  FROM crime_reports
+  WHERE regexp_matches(trim(year), '^[0-9]{4}$') AND regexp_matches(trim(month), '^[0-9]+$')
+        AND TRY_CAST(trim(month) AS INTEGER) BETWEEN 1 AND 12),
+months AS (SELECT unnest(generate_series(min(m), max(m))) AS m, min(m) AS first FROM used),
+pairs AS (SELECT DISTINCT borough, major_category FROM used),
+monthly AS (
+  SELECT p.borough, p.major_category, c.m, c.first, coalesce(sum(u.n), 0) AS convictions
+  FROM pairs p CROSS JOIN months c LEFT JOIN used u
+       ON u.m = c.m AND u.borough IS NOT DISTINCT FROM p.borough AND u.major_category = p.major_category
+  GROUP BY ALL),
+sums AS (
+  SELECT *, CASE WHEN m - first >= 11 THEN sum(convictions) OVER (pair ROWS 11 PRECEDING) END AS last_12,
+         CASE WHEN m - first >= 23 THEN sum(convictions) OVER (pair ROWS BETWEEN 23 PRECEDING AND 12 PRECEDING) END AS previous_12
+  FROM monthly WINDOW pair AS (PARTITION BY borough, major_category ORDER BY m))
+SELECT borough, major_category, CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month,
+       CAST(convictions AS BIGINT) AS convictions, CAST(last_12 AS BIGINT) AS last_12, CAST(previous_12 AS BIGINT) AS previous_12,
+       CASE WHEN previous_12 <> 0 THEN last_12::DOUBLE / previous_12 - 1 END AS change
+FROM sums
+"""

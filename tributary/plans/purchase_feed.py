@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import millis_to_text, whole_number
-from tributary.operators.recommend import (label_recommendations, load_model, model_path,
+from tributary.operators.recommend import (fit_implicit, label_recommendations, load_model, model_path,
                                            save_model, top_items_for)
-from tributary.plans.purchases import IMPLICIT, PurchaseTraining, catalogue_of, retail_lines
-from tributary.session import new_run_dir
+from tributary.plans.purchases import (IMPLICIT, PurchaseTraining, catalogue_of, retail_lines,
+                                       signals_of)
+from tributary.session import new_run_dir, stored
 from tributary.sources.changes import Cursor, capture_changes
 from tributary.sources.files import PURCHASE_CHANGES, read_table, stream_folder
 from tributary.sources.topics import encode_json_topic
@@ -309,6 +310,33 @@ def recommendation_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return recommendation_table(spark, run).read()
 
 
+# --- retraining with what the feed brought ------------------------------------------
+
+def _whole_ids(df: DataFrame) -> DataFrame:
+    """Rows whose ids fit the model's 32 bits, as integers."""
+    ids = [F.col(c).try_cast("int").alias(c) for c in ("CustomerID", "StockCode")]
+    return df.select(*ids).where("CustomerID IS NOT NULL AND StockCode IS NOT NULL")
+
+
+def purchase_model_refresh(spark: SparkSession, folder: str, k: int = SERVE_TOP_K) -> DataFrame:
+    """Train the purchase model on shop lines and captured purchases together, save it as a new
+    version, and list the ``k`` best items of every customer in the feed.
+
+    ``new_customer`` marks those whom the shop lines don't know. A customer's repeated purchases of an
+    item add up to one stronger signal.
+    """
+    shop = _whole_ids(signals_of(retail_lines(spark, folder)))
+    digits = lambda c: F.when(F.trim(c).rlike(r"^[0-9]+\z"), F.trim(c))
+    feed = _whole_ids(capture_changes(purchase_table(spark, folder), "update_ts").select(
+        digits("customerid").alias("CustomerID"), digits("socketcode").alias("StockCode")))
+    strengths = shop.union(feed).groupBy("CustomerID", "StockCode").agg(F.count(F.lit(1)).cast("float").alias("purch"))
+    trained = fit_implicit(stored(strengths, "purchase_model_refresh"), "CustomerID", "StockCode", "purch", **IMPLICIT)
+    model = load_model(save_model(trained, model_path(spark, "purchase")))
+    known = shop.select("CustomerID").distinct().withColumn("_known", F.lit(True))
+    return (top_items_for(model, feed, k).join(known, "CustomerID", "left")
+            .select("CustomerID", "rank_no", "StockCode", "rating", F.col("_known").isNull().alias("new_customer")))
+
+
 # --- expected-result SQL (DuckDB, one view per table) ------------------------------
 
 PURCHASE_CHANGE_CAPTURE_SQL = """
