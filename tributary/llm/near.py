@@ -9,11 +9,11 @@ each falls on one register, which keeps its earliest point. Two texts then agree
 on a register with a probability equal to their similarity. Processes stop once
 no register can gain.
 
-Registers are banded, and texts that agree on a band are compared exactly: all
-with the first text of the band, then, where texts of a band are still in
-different classes, those with each other, but for pairs that have too many shingles of
-their own to be similar enough. So a large group of copies costs one
-comparison per text and band at most, and no link that a band shows is lost.
+Registers are banded, and texts that agree on a band are compared exactly, each with
+the first text of its bands. Where texts of a band are still in different classes, the
+others are compared too, but for pairs that cannot be similar enough: they have none of their rare
+shingles in common, and too few others. So a large group of copies costs a few
+comparisons per text, edited copies that are not alike cost none, and no link that a band shows is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from tributary.llm.columns import (byte_classes, hash_words, mix, read, saved, s
 
 SHINGLE = 5
 SIMILARITY = 0.8
+# Texts that share an entry which so few have are compared in any case.
+RARE = 5
 
 REGISTERS = 256
 # Registers of a band. The first bands cut the registers into rows, the rest into
@@ -155,8 +157,8 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(verify, "a long, b long"))
 
 
-def _own_entries(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """How many entries each of some documents shares with none of the others: ``doc_id, own``."""
+def _rare_entries(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """Entries that at most ``RARE`` of some documents have: ``entry, doc_id``."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, packed in text_slices(batch.column(1)):
@@ -165,11 +167,10 @@ def _own_entries(ids: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(doc), pa.array(np.frombuffer(b"".join(packed), "<i4"))],
                                       names=["doc_id", "entry"])
 
-    some = texts.select("doc_id", "n", "shingles").join(ids, "doc_id", "left_semi")
-    own = (some.select("doc_id", "shingles").mapInArrow(entries, "doc_id long, entry int")
-           .groupBy("entry").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-           .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own")))
-    return some.select("doc_id").join(own, "doc_id", "left").select("doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+    every = (texts.select("doc_id", "shingles").join(ids, "doc_id", "left_semi")
+             .mapInArrow(entries, "doc_id long, entry int"))
+    rare = every.groupBy("entry").agg(F.count("*").alias("docs")).where(F.col("docs") <= RARE).select("entry")
+    return every.join(rare, "entry")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -194,6 +195,13 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts aren't in one class yet."""
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("class").alias(f"class_{name}"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """The near-duplicate class of every document, named by its smallest id.
@@ -214,31 +222,36 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
               .where("last != pivot.doc_id").select("band", "pivot"))
     members = saved(rows.join(opened, "band"), "near-members")
     alike = lambda n, m: F.least(n, m) >= similarity * F.greatest(n, m)
-    starred = (members.where("doc_id != pivot.doc_id").where(alike(F.col("n"), F.col("pivot.n")))
-               .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = saved(_links(starred, texts, similarity), "near-links")
+    starred = saved(members.where("doc_id != pivot.doc_id").where(alike(F.col("n"), F.col("pivot.n")))
+                    .groupBy(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("bands")),
+                    "near-pairs")
+    # Most texts are linked to the one they share most bands with, which spares their other pairs.
+    closest = starred.groupBy("b").agg(F.max_by("a", "bands").alias("a")).select("a", "b")
+    links = saved(_links(closest, texts, similarity), "near-links")
+    classes = components(links)
+    rest = _apart(starred.select("a", "b"), classes)
+    links = saved(links.union(_links(rest, texts, similarity)), "near-links")
     classes = components(links)
 
     # Bands whose texts are not all in one class yet.
-    known = saved(members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("band", "doc_id", "n", F.col("pivot.doc_id").alias("pivot"),
-                          F.coalesce("class", "doc_id").alias("class")), "near-members")
-    mixed = (known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-             .where("low != high").select("band"))
+    known = (members.select("band", "doc_id", "n").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .withColumn("class", F.coalesce("class", "doc_id")))
+    mixed = (known.groupBy("band").agg(F.min("class").alias("main"), F.max("class").alias("high"))
+             .where("main != high").select("band", "main"))
     known = saved(known.join(mixed, "band"), "near-members")
-    known = known.join(_own_entries(known.select("doc_id").distinct(), texts), "doc_id")
-    known = saved(known.where(F.col("n") - F.col("own") + 1e-6 >= similarity * F.col("n")), "near-members")
-    main = known.groupBy("band").agg(F.min("class").alias("main"))
-    split = known.join(main, "band")
+    rare = saved(_rare_entries(known.select("doc_id").distinct(), texts), "near-entries")
+    sharing = rare.join(rare.select("entry", F.col("doc_id").alias("b")), "entry").where("doc_id < b") \
+        .select(F.col("doc_id").alias("a"), "b").distinct()
+    # All other pairs share none of their rare entries, which bounds what they can have in common.
+    own = rare.groupBy("doc_id").agg(F.count("*").alias("own"))
+    split = (known.join(own, "doc_id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+             .where(F.col("common") + 1e-6 >= similarity * F.col("n")).drop("own"))
     outside = split.where("class != main").select("band", F.col("doc_id").alias("a"), F.col("n").alias("m"),
-                                                  F.col("own").alias("mine"), F.col("class").alias("other"))
-    # Entries of their own count in the union of two texts and never in what they share.
-    fits = lambda n, own, _, mine: n - own + 1e-6 >= similarity * (n + mine)
-    sides = [F.col(c) for c in ("n", "own", "m", "mine")]
-    crossed = (split.join(outside, "band").where("class != other AND (class = main OR a < doc_id)")
-               .where(alike(F.col("n"), F.col("m")) & fits(*sides) & fits(*sides[2:], *sides[:2]))
-               .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-    more = saved(_links(crossed, texts, similarity), "near-links")
+                                                  F.col("common").alias("most"), F.col("class").alias("other"))
+    enough = F.least("common", "most") + 1e-6 >= similarity / (1 + similarity) * (F.col("n") + F.col("m"))
+    crossed = (split.join(outside, "band").where("class != other AND (class = main OR a < doc_id)").where(enough)
+               .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")))
+    more = saved(_links(_apart(sharing, classes).union(crossed).distinct(), texts, similarity), "near-links")
     classes = components(links.union(more))
     return (firsts.join(classes.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.coalesce("class", "first").alias("class_id"))
