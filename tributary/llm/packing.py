@@ -183,34 +183,44 @@ def _sums(tokens: DataFrame, count: Callable[[list[np.ndarray]], np.ndarray]) ->
     return sums
 
 
-def _group(tokens: DataFrame, corpus: Corpus, group_tokens: int) -> DataFrame:
-    """Documents with the telling token that they follow and, where that is common, a part of its documents."""
-    context = tokens.sparkSession.sparkContext
-    rarity, mean_length = context.broadcast(corpus.rarity()), corpus.tokens / max(corpus.docs, 1)
+def _with_telling(tokens: DataFrame, corpus: Corpus) -> DataFrame:
+    """Documents with their most telling tokens."""
+    rarity = tokens.sparkSession.sparkContext.broadcast(corpus.rarity())
+    mean_length = corpus.tokens / max(corpus.docs, 1)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, docs in _token_slices(batches):
+            weights = Weights(docs, rarity.value, mean_length)
+            telling = [np.sort(weights.telling(d)).astype(np.int32) for d in range(len(docs))]
+            offsets = np.cumsum([0, *map(len, telling)]).astype(np.int32)
+            yield pa.record_batch([pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(telling))),
+                                   *rows.columns], names=["telling", *rows.schema.names])
 
-    def telling(docs: list[np.ndarray]) -> list[np.ndarray]:
-        weights = Weights(docs, rarity.value, mean_length)
-        return [np.sort(weights.telling(d)) for d in range(len(docs))]
+    return tokens.mapInArrow(find, f"telling array<int>, {TOKENS}")
 
-    def sizes(docs: list[np.ndarray]) -> np.ndarray:
-        found = telling(docs)
-        return np.bincount(np.concatenate(found), np.repeat([len(d) for d in docs], [len(t) for t in found]))
 
-    size = context.broadcast(_sums(tokens, sizes))
+def _group(tokens: DataFrame, group_tokens: int) -> DataFrame:
+    """Documents with the telling token that they follow and, where that is common, a part of its documents."""
+    sums = tokens.select(F.explode("telling").alias("token"), "n").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    size = np.zeros(max((token for token, _ in sums), default=-1) + 1, np.int64)
+    for token, n in sums:
+        size[token] = n
+    size = tokens.sparkSession.sparkContext.broadcast(size)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for rows, docs in _token_slices(batches):
+        for batch in batches:
             topics = []
-            for found in telling(docs):
+            for telling in batch.column(0):
+                found = telling.values.to_numpy()
                 of = size.value[found]
                 fits = of <= group_tokens
                 topics.append(found[np.where(fits, of, -1).argmax() if fits.any() else of.argmin()])
-            number = np.arange(row, row + len(docs))
-            row += len(docs)
+            topics, number = np.array(topics, np.int64), np.arange(row, row + len(batch))
+            row += len(batch)
             part = mix(number.astype(np.uint64)) % (-(-size.value[topics] // group_tokens)).astype(np.uint64)
             yield pa.record_batch([pa.array(topics, pa.int32()), pa.array(part.astype(np.int64)), pa.array(number),
-                                   *rows.columns], names=["topic", "part", "row", *rows.schema.names])
+                                   *batch.columns[1:]], names=["topic", "part", "row", *batch.schema.names[1:]])
 
     return tokens.mapInArrow(choose, GROUPED)
 
@@ -272,7 +282,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
 
     tasks = min(n_tokens // (FEW_SHARDS * shard_tokens),
                 max(shuffle_partitions(docs.sparkSession), n_tokens // (MANY_SHARDS * shard_tokens))) + 1
-    return (_group(tokens, corpus, shard_tokens // SHARD_GROUPS).repartition(tasks, "topic", "part")
+    telling = saved(_with_telling(tokens, corpus), "packing-telling")
+    return (_group(telling, shard_tokens // SHARD_GROUPS).repartition(tasks, "topic", "part")
             .sortWithinPartitions("topic", "part", "row").mapInArrow(pack_task, PIECES))
 
 
