@@ -196,10 +196,21 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose texts aren't in one class yet."""
-    side = lambda name: classes.select(F.col("node").alias(name), F.col("class").alias(f"class_{name}"))
+    """Those of the pairs (a, b) whose texts aren't in one class yet, with ``class_a, class_b``."""
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("class").alias(f"_{name}"))
     return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+            .select("a", "b", F.coalesce("_a", "a").alias("class_a"), F.coalesce("_b", "b").alias("class_b"))
+            .where("class_a != class_b"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after more links; many links between two classes count as one."""
+    between = _apart(links, classes).select(F.least("class_a", "class_b").alias("a"),
+                                            F.greatest("class_a", "class_b").alias("b")).distinct()
+    found = components(between)
+    moved = (classes.join(found.select(F.col("node").alias("class"), F.col("class").alias("further")), "class", "left")
+             .select("node", F.coalesce("further", "class").alias("class")))
+    return saved(moved.union(found.join(classes, "node", "left_anti").select("node", "class")), "near-classes")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -229,9 +240,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     closest = starred.groupBy("b").agg(F.max_by("a", "bands").alias("a")).select("a", "b")
     links = saved(_links(closest, texts, similarity), "near-links")
     classes = components(links)
-    rest = _apart(starred.select("a", "b"), classes)
-    links = saved(links.union(_links(rest, texts, similarity)), "near-links")
-    classes = components(links)
+    rest = _apart(starred.select("a", "b"), classes).select("a", "b")
+    classes = _merged(classes, saved(_links(rest, texts, similarity), "near-links"))
 
     # Bands whose texts are not all in one class yet.
     known = (members.select("band", "doc_id", "n").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -251,8 +261,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     enough = F.least("common", "most") + 1e-6 >= similarity / (1 + similarity) * (F.col("n") + F.col("m"))
     crossed = (split.join(outside, "band").where("class != other AND (class = main OR a < doc_id)").where(enough)
                .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")))
-    more = saved(_links(_apart(sharing, classes).union(crossed).distinct(), texts, similarity), "near-links")
-    classes = components(links.union(more))
+    sharing = _apart(sharing, classes).select("a", "b")
+    classes = _merged(classes, saved(_links(sharing.union(crossed).distinct(), texts, similarity), "near-links"))
     return (firsts.join(classes.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.coalesce("class", "first").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
