@@ -21,11 +21,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared folder and read back, so it is computed once
     and survives the loss of executors."""
     path = f"{new_run_dir(df.sparkSession, job)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -245,7 +245,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
                                        pa.array(ids, pa.binary())], names=["doc_id", "n", "ids"])
 
     tokens = saved(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-                   .mapInArrow(tokenise, TOKENS), "packing-tokens")
+                   .mapInArrow(tokenise, TOKENS), "packing-tokens", "zstd")
     n_docs, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     corpus = Corpus(n_docs, n_tokens, _sums(tokens, lambda some: np.bincount(_counts(some)[1])))
     held = docs.sparkSession.sparkContext.broadcast(corpus)
@@ -282,7 +282,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
 
     tasks = min(n_tokens // (FEW_SHARDS * shard_tokens),
                 max(shuffle_partitions(docs.sparkSession), n_tokens // (MANY_SHARDS * shard_tokens))) + 1
-    telling = saved(_with_telling(tokens, corpus), "packing-telling")
+    telling = saved(_with_telling(tokens, corpus), "packing-telling", "zstd")
     return (_group(telling, shard_tokens // SHARD_GROUPS).repartition(tasks, "topic", "part")
             .sortWithinPartitions("topic", "part", "row").mapInArrow(pack_task, PIECES))
 
