@@ -11,11 +11,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.session import shuffle_partitions
-
-# Least copies of a large static side when a stream's hot keys are spread out, and
-# the share of the shuffle partitions that one hot key can fill.
-SALT_BUCKETS, SALT_SHARE = 8, 0.25
+# Tasks over which one hot key of a stream is spread, and so copies made of a large
+# static side. It doesn't grow with the cluster, or every batch would shuffle more copies.
+SALT_BUCKETS = 8
 
 
 _FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4}
@@ -48,11 +46,14 @@ def salted_join(stream: DataFrame, dimension: DataFrame, on: str,
     task is retried) and the dimension is copied once per salt, so a key
     holding a third of the stream is joined by ``buckets`` tasks instead of
     one. Every stream row still meets each matching dimension row once.
+
+    The copies are shuffled and merged. Left to itself, the optimizer may judge the
+    dimension by its compressed files and collect all copies on the driver to broadcast them.
     """
     salted = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(buckets)))
     copies = dimension.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted.join(copies, [on, "_salt"], "inner").drop("_salt")
+    return salted.join(copies.hint("merge"), [on, "_salt"], "inner").drop("_salt")
 
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
@@ -73,7 +74,7 @@ def broadcast_limit_of(spark) -> int:
 
 def enrich(stream: DataFrame, dimension: DataFrame, on: str,
            broadcast_limit: int | None = None,
-           salt_buckets: int | None = None) -> DataFrame:
+           salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Inner-join facts to a static dimension on exactly equal ``on``.
 
     NULL or unmatched keys drop and a key listed twice in the dimension
@@ -84,8 +85,8 @@ def enrich(stream: DataFrame, dimension: DataFrame, on: str,
     gets no adaptive re-planning, so the dimension's size is checked here:
     up to ``broadcast_limit`` bytes (default: the session's
     ``spark.sql.autoBroadcastJoinThreshold``; negative turns broadcasting off)
-    it is broadcast and hot keys cost nothing; beyond it the join is salted
-    over ``salt_buckets`` tasks, by default a quarter of the shuffle partitions.
+    it is broadcast and hot keys cost nothing; beyond it the join is shuffled and
+    salted over ``salt_buckets`` tasks.
     """
     if not stream.isStreaming:
         return stream.join(dimension, on=on, how="inner")
@@ -93,8 +94,7 @@ def enrich(stream: DataFrame, dimension: DataFrame, on: str,
         broadcast_limit_of(stream.sparkSession)
     if limit >= 0 and estimated_bytes(dimension) <= limit:
         return stream.join(F.broadcast(dimension), on=on, how="inner")
-    share = int(SALT_SHARE * shuffle_partitions(stream.sparkSession))
-    return salted_join(stream, dimension, on, salt_buckets or max(SALT_BUCKETS, share))
+    return salted_join(stream, dimension, on, salt_buckets)
 
 
 def project(df: DataFrame, columns: list[str], rename: dict[str, str] | None = None) -> DataFrame:
