@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import duck_rows, duck, scale_dir, spark_rows
 from tributary.plans import crime, spend, words
+from tributary.session import shared_dir
 from tributary.sources.files import read_table
 from tributary.streaming.runner import StreamRun, final_state, run_to_completion, start_stream
 
@@ -252,3 +253,21 @@ def test_a_batch_that_fails_is_replayed_once_after_restart(spark, scratch):
         .select("borough", crime.convictions().alias("convictions"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_borough_totals_keep_few_state_partitions(spark, scratch):
+    """Each of them reports to the driver in every batch, however large the cluster."""
+    spark.createDataFrame([("E1", "Ashvale", "3"), ("E2", "Ashvale", "4"), ("E3", "Kestrel Heath", None)],
+                          "lsoa_code string, borough string, value string").write.parquet(f"{scratch}/crime_reports.parquet")
+    runs = os.path.join(shared_dir(spark).removeprefix("file:"), "tributary", "convictions_by_borough")
+    earlier = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        found = crime.convictions_by_borough(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [tuple(r) for r in found.collect()] == [("Ashvale", 7), ("Kestrel Heath", None)]
+    [run] = set(os.listdir(runs)) - earlier
+    state = os.listdir(os.path.join(runs, run, "checkpoint", "state", "0"))
+    assert len([name for name in state if name.isdigit()]) == crime.TOTALS_PARTITIONS

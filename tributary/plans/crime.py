@@ -22,6 +22,11 @@ from tributary.sources.files import read_table, stream_table
 from tributary.streaming.runner import run_to_completion
 
 
+# State partitions of the running totals per borough. Every partition reports to the driver
+# in every batch, and a batch takes few files, so there are only as many as few keys need.
+TOTALS_PARTITIONS = 8
+
+
 def reports(spark: SparkSession, folder: str, streaming: bool = False,
             files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """The report rows with their fixed schema, from Parquet or CSV files."""
@@ -61,7 +66,8 @@ def convictions_by_borough(spark: SparkSession, folder: str,
     totals = (reports(spark, folder, streaming=True, files_per_trigger=files_per_trigger,
                       fmt=fmt)
               .groupBy("borough").agg(F.sum(convictions()).alias("convictions")))
-    result = run_to_completion(totals, "convictions_by_borough", mode="update", keys=["borough"])
+    result = run_to_completion(totals, "convictions_by_borough", mode="update", keys=["borough"],
+                               partitions=TOTALS_PARTITIONS)
     return leaderboard(result, "convictions", ["borough"])
 
 
