@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tests.helpers import assert_same, duck, scale_dir
+from tributary.operators import pairs
 from tributary.operators.pairs import pairs_within
 from tributary.operators.relational import profile
 from tributary.plans import interactions, movies, purchases, shoppers, spend
@@ -108,3 +109,18 @@ def test_profile_of_several_columns(spark):
     assert [tuple(r) for r in profile(df, "a", "b").collect()] == [
         ("a", 2, 2.0, pytest.approx(2 ** 0.5), 1.0, 3.0), ("b", 1, 2.5, None, 2.5, 2.5)]
     assert tuple(profile(df, "a").first()) == (2, 2.0, pytest.approx(2 ** 0.5), 1, 3)
+
+
+def test_best_products_are_summed_without_writing_every_pair(spark, monkeypatch):
+    """A user who rated every movie makes a pair of any two; few of them may leave their task."""
+    monkeypatch.setattr(pairs, "SMALL_BLOCK", 500)
+    monkeypatch.setattr(pairs, "SUMS", 2000)
+    rated = {(user, movie): 1 + (user * 7 + movie * 3) % 5 for user in range(6) for movie in range(300) if movie % (user + 1) == 0}
+    members = spark.createDataFrame([(u, m, float(v)) for (u, m), v in rated.items()], "user int, movie int, value double")
+    found = pairs_within(members, "user", "movie", "value", best=2).collect()
+    product = lambda a, b: sum(rated.get((u, a), 0) * rated.get((u, b), 0) for u in range(6))
+    assert len({(r.a, r.b) for r in found}) == len(found) < 300 * 2 * 3 + 1
+    assert all(r.a < r.b and r["product"] == product(r.a, r.b) for r in found)
+    for movie in range(300):
+        expected = sorted((product(movie, other) for other in range(300) if other != movie), reverse=True)[:2]
+        assert sorted((r["product"] for r in found if movie in (r.a, r.b)), reverse=True)[:2] == expected
