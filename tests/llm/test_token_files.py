@@ -27,6 +27,20 @@ def test_words_encode_like_whole_texts(odd_texts):
             ids[:-1] for ids in encoded(rows, 1).values()]
 
 
+def test_marks_after_a_word_make_no_new_word():
+    words = ["tree", "École", "b2", "don't", "x@y.org", "слово", "abİ", "rock'", "…", "e\u0301", "漢字"]
+    marks = ["", ",", ".", "...", '!"', ")", "$$$"]
+    encoder = WordTokenizer(FILE)
+    rows = [(i, " ".join(word + mark for word in words)) for i, mark in enumerate(marks)]
+    found = encoder.encode([text.encode() for _, text in rows])
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == [ids[:-1] for ids in encoded(rows, 1).values()]
+    learnt = len(encoder.numbers)
+    encoder.encode([" ".join(word + mark for word in ["tree", "b2", "don't", "слово"] for mark in marks).encode()])
+    assert len(encoder.numbers) == learnt
+    encoder.encode([" ".join("house" + mark for mark in marks).encode()])
+    assert len(encoder.numbers) == learnt + 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 300_000])
 def test_block_round_trip_from_any_checkpoint(n):
     rng = np.random.default_rng(n)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.columns import mix, read, saved, shuffle_partitions, text_slices
-from tributary.llm.tokens import WordTokenizer, tokenizer_file
+from tributary.llm.tokens import ENCODED_BYTES, WordTokenizer, tokenizer_file
 
 SEQUENCE = 4096
 # Tokens from which a shard of the index is full; its last group may go beyond.
@@ -238,7 +238,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = S
         encoder = WordTokenizer(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), ENCODED_BYTES):
                 ids = [found + end for found in encoder.encode(texts)]
                 yield pa.record_batch([batch.column(0)[first:first + len(texts)],
                                        pa.array([len(i) // len(end) for i in ids], pa.int64()),
