@@ -1,6 +1,8 @@
 import numpy as np
+import pytest
 
-from tributary.llm.neighbours import embedding_neighbours, nearest
+from tributary.llm.neighbours import (COLLISIONS, GROWTH, HALF_WINDOW, LINES, Projections, embedding_neighbours,
+                                      nearest)
 
 SCHEMA = "vec_id long, embedding array<float>, size string, block string"
 
@@ -35,6 +37,36 @@ def test_odd_vectors_and_ties(spark):
     assert by_query(nearest(docs, docs.where("vec_id = 8")))[8] == [(0, 2.0), (1, 2.0), (2, 2.0)]
 
 
+def widened(block, query, own, k):
+    """The candidates by trying every radius in turn, with collisions counted on every line."""
+    apart = np.abs((block.vectors - query) @ block.directions)
+    distance = np.sqrt(((block.vectors - query) ** 2).sum(axis=1))
+    others = ~np.isin(np.arange(len(apart)), own)
+    radius = float(np.median(block.spread)) * k / len(apart) / (2 * HALF_WINDOW)
+    while True:
+        near = apart <= HALF_WINDOW * radius
+        found = others & (near.sum(axis=1) >= int(COLLISIONS * LINES))
+        if near.all() or (found & (distance <= radius)).sum() >= min(k, others.sum()):
+            return np.flatnonzero(found), distance[found]
+        radius *= GROWTH
+
+
+@pytest.mark.parametrize("spread", [0.05, 1.0])
+def test_search_ends_at_the_first_radius_that_suffices(spread, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(10, 16)).repeat(60, axis=0) + spread * rng.normal(size=(600, 16))
+    block, lookups = Projections(vectors, 10), []
+    rank = Projections._rank
+    monkeypatch.setattr(Projections, "_rank", lambda self, *a: lookups.append(1) or rank(self, *a))
+    # Queries far from all vectors stand between others, so the radius goes up and down.
+    queries = [(vectors[i] * (5 if i % 70 == 0 else 1), [i]) for i in range(0, 600, 10)]
+    for query, own in queries:
+        for found, expected in zip(block.search(query, np.array(own)), widened(block, query, own, 10), strict=True):
+            assert np.allclose(found, expected, rtol=1e-12, atol=0)
+    # Two lookups a radius, and few radii a query.
+    assert len(lookups) < 2 * 8 * len(queries)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest(empty, empty).count() == 0

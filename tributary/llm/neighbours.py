Nearest vectors: begin each search at the radius where the last one ended

Symptom: Finding the ten nearest embeddings took far more processor time than reading and comparing them needs, nearly all of it in Python.
Evidence: Over 51,282 vectors, 3093 of 3219 CPU seconds per input GB were Python. Every search began at a tiny radius and widened its windows some 18 times, with about 96 small array pieces each time.
Fix: Queries of one block end at much the same radius, so a search starts there and moves up or down to the first radius that suffices. Projections are stored line after line, so a window is one piece. Candidates and distances stay the same.
Effect: at 0.6 GB of input CPU 276 -> 165 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11406 -> 3446 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 273 -> 82 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 233 -> 155 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,11 +2,11 @@
 
 Every vector is projected on a number of random lines. For each line the
 projections are kept sorted, and a query looks at a window around its own
-projection. All windows widen together from one radius to the next (virtual
+projection. All windows change together from one radius to the next (virtual
 rehashing: no table is built per radius). A vector that falls into the windows of
 enough lines collides often enough to be a candidate, and its true distance is
-computed. The search of a query ends when its k-th distance is well inside the
-radius that the windows cover.
+computed. The search of a query ends at the smallest radius whose windows cover its
+k-th distance.
 
 Vectors are dealt into blocks of bounded size, and queries into blocks of their own;
 each pair of blocks is one small search, and the best of all are merged.
@@ -40,54 +40,67 @@ def usable(vector: Column) -> Column:
 
 
 class Projections:
-    """Sorted projections of one block of vectors."""
-
-    def __init__(self, vectors: np.ndarray, lines: int = LINES):
-        self.vectors = vectors
-        directions = np.random.default_rng(vectors.shape[1]).normal(size=(vectors.shape[1], lines))
-        self.directions = directions
-        projected = vectors @ directions
-        self.order = np.argsort(projected, axis=0, kind="stable")
-        ordered = np.take_along_axis(projected, self.order, axis=0)
+    """Sorted projections of one block of vectors, to search for the ``k`` nearest."""
+
+    def __init__(self, vectors: np.ndarray, k: int, lines: int = LINES):
+        self.vectors, self.k = vectors, k
+        self.directions = np.random.default_rng(vectors.shape[1]).normal(size=(vectors.shape[1], lines))
+        projected = vectors @ self.directions
+        order = np.argsort(projected, axis=0, kind="stable")
+        ordered = np.take_along_axis(projected, order, axis=0)
         self.low, self.spread = ordered[0], np.maximum(ordered[-1] - ordered[0], 1e-300)
         # Line i lies between 2i and 2i + 1, so one array holds all lines in order.
         self.places = 2.0 * np.arange(lines)
         self.sorted = ((ordered - self.low) / self.spread + self.places).ravel("F")
+        # The vector of each entry, so that a window is one piece of this array.
+        self.rows = order.ravel("F")
+        # The first radius is about where a window holds k vectors.
+        self.radii = [float(np.median(self.spread)) * k / len(vectors) / (2 * HALF_WINDOW)]
+        self.step = 0
 
-    def _rank(self, at: np.ndarray, side: str) -> np.ndarray:
-        """How many projections of each line lie before the line's entry in ``at``."""
-        n = len(self.vectors)
+    def _rank(self, at: np.ndarray, side: str) -> list[int]:
+        """How many entries of all lines lie before each line's entry in ``at``."""
         inside = np.clip((at - self.low) / self.spread, -0.5, 1.5) + self.places
-        return np.searchsorted(self.sorted, inside, side) - n * np.arange(len(at))
+        return np.searchsorted(self.sorted, inside, side).tolist()
 
-    def search(self, query: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of about the ``k`` nearest vectors with their distances; rows in ``own`` don't count."""
-        n, lines = self.order.shape
-        centre = query @ self.directions
-        left = right = self._rank(centre, "left")
-        hits, distance = np.zeros(n, np.int64), np.full(n, np.inf)
-        skip = np.zeros(n, bool)
-        skip[own] = True
-        want, need = min(k, n - len(own)), int(COLLISIONS * lines)
-        # The first radius is about where a window holds k vectors.
-        radius = float(np.median(self.spread)) * k / n / (2 * HALF_WINDOW)
-        while want:
-            half = HALF_WINDOW * radius
-            lower = self._rank(centre - half, "left")
-            upper = self._rank(centre + half, "right")
-            lower, upper = np.minimum(lower, left), np.maximum(upper, right)
-            new = [self.order[a:b, i] for i in range(lines)
-                   for a, b in ((lower[i], left[i]), (right[i], upper[i])) if a < b]
-            if new:
-                hits += np.bincount(np.concatenate(new), minlength=n)
-            left, right = lower, upper
-            fresh = np.flatnonzero((hits >= need) & np.isinf(distance) & ~skip)
-            distance[fresh] = np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))
-            everything = (left == 0).all() and (right == n).all()
-            if everything or np.partition(distance, want - 1)[want - 1] <= radius:
-                break
-            radius *= GROWTH
-        found = np.flatnonzero(np.isfinite(distance))
+        n, lines = len(self.vectors), len(self.places)
+        want, need = min(self.k, n - len(own)), int(COLLISIONS * lines)
+        if not want:
+            return np.zeros(0, np.int64), np.zeros(0)
+        centre, distance = query @ self.directions, np.full(n, np.inf)
+
+        def candidates(step: int) -> np.ndarray | None:
+            """The candidates at a radius if the search may end there."""
+            while len(self.radii) <= step:
+                self.radii.append(self.radii[-1] * GROWTH)
+            half = HALF_WINDOW * self.radii[step]
+            windows = zip(self._rank(centre - half, "left"), self._rank(centre + half, "right"), strict=True)
+            inside = np.concatenate([self.rows[a:b] for a, b in windows])
+            hits = np.bincount(inside, minlength=n)
+            hits[own] = 0
+            found = np.flatnonzero(hits >= need)
+            fresh = found[np.isinf(distance[found])]
+            apart = self.vectors.take(fresh, axis=0)
+            apart -= query
+            apart *= apart
+            distance[fresh] = np.sqrt(apart.sum(axis=1))
+            near = np.count_nonzero(distance[found] <= self.radii[step])
+            if near < want and len(inside) < n * lines:
+                return None
+            return found[np.isfinite(distance[found])]
+
+        # The first radius that suffices is the result. Queries end at much the same one,
+        # so each begins where the one before ended.
+        found = candidates(self.step)
+        if found is None:
+            while found is None:
+                self.step += 1
+                found = candidates(self.step)
+        else:
+            while self.step and (fewer := candidates(self.step - 1)) is not None:
+                self.step, found = self.step - 1, fewer
         return found, distance[found]
 
 
@@ -121,9 +134,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
         if len(block) and len(questions):
             ids, width = block["id"].to_numpy(), block["size"][0].as_py()
             matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-            projections = Projections(matrix(block))
+            projections = Projections(matrix(block), k)
             for query_id, query in zip(questions["id"].to_pylist(), matrix(questions), strict=True):
-                found, distance = projections.search(query, np.flatnonzero(ids == query_id), k)
+                found, distance = projections.search(query, np.flatnonzero(ids == query_id))
                 best = np.lexsort((ids[found], distance))[:k]
                 result.append((np.full(len(best), query_id), ids[found][best], distance[best]))
         query_ids, found, scores = map(np.concatenate, zip(*result, strict=True))
