@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
 from tributary.streaming.keyed import KeyedTable
@@ -41,3 +42,21 @@ def test_batch_that_stopped_half_way_is_finished(spark, scratch, monkeypatch):
     table.path = f"{scratch}/restored"
     table.replace(spark.createDataFrame([("b", 99)], SCHEMA), 1)
     assert current(table) == [("a", 1), ("b", 3)]
+
+
+def test_a_batch_deals_rows_into_buckets_once(spark, scratch, monkeypatch):
+    table, plans, write = KeyedTable(spark, scratch, SCHEMA, ["who"], buckets=4), [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    # A null key, a key that comes twice in a batch, and one that the second batch replaces.
+    table.replace(spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5)], SCHEMA), 0)
+    plans.clear()
+    table.replace(spark.createDataFrame([(None, 6), ("b", 7)], SCHEMA), 1)
+    assert current(table) == [("None", 6), ("a", 1), ("a", 2), ("b", 7), ("c", 5)]
+    assert "".join(plans).count("REPARTITION_BY_COL") == 1
+    files = [r[0] for r in spark.read.parquet(table.path).selectExpr("concat(_bucket, ' ', input_file_name())").distinct().collect()]
+    assert len(files) == len({f.split()[0] for f in files})

@@ -59,5 +59,6 @@ class KeyedTable:
             kept = self._rows().join(touched, _BUCKET, "left_semi").join(keys, same, "left_anti")
             (kept.unionByName(new).withColumn(_BATCH, F.lit(batch_id).cast("long"))
              .repartition(F.col(_BUCKET)).write.mode("overwrite").parquet(merged))
-        (self.spark.read.parquet(merged).drop(_BATCH).repartition(F.col(_BUCKET)).write.partitionBy(_BUCKET)
+        # The side folder was written bucket by bucket, so its files can be copied as they lie.
+        (self.spark.read.parquet(merged).drop(_BATCH).write.partitionBy(_BUCKET)
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))
