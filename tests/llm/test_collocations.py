@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tributary.llm.collocations import collocations, document_collocations
+import tributary.llm.collocations as module
+from tributary.llm.collocations import LONGEST, collocations, document_collocations
 
 SCHEMA = "lang string, text string, n int, words string"
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -54,6 +55,20 @@ def test_equals_counting_every_phrase(spark, odd_texts, slots):
         assert sorted(map(tuple, found.collect())) == expected(rows, min_count, top)
 
 
+def test_longest_phrases_are_not_grouped_again(spark, monkeypatch):
+    plans, saved = {}, module.saved
+
+    def noted(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, job)
+
+    monkeypatch.setattr(module, "saved", noted)
+    rows = texts(random.Random(7), 50)
+    docs = spark.createDataFrame([(lang, text, 1, "x") for lang, text in rows], SCHEMA)
+    assert sorted(map(tuple, collocations(docs, 2, 50, 64).collect())) == expected(rows, 2, 50)
+    assert plans["phrases"].count("Exchange hashpartitioning") == LONGEST - 1
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -219,12 +219,16 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, sl
     edges = saved(texts.mapInArrow(_edges(frequent), f"lang string, {', '.join(f'{w} long' for w in _GRAM)}, n long")
                   .groupBy("lang", *_GRAM).agg(F.sum("n").alias("n")), "phrase-edges")
 
-    flows = [edges.where(F.col(_GRAM[size - 1]) != 0).groupBy("lang", *_GRAM[:size]).agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= min_count).select("lang", F.array(*_GRAM[:size]).alias("words"), "n")
-             for size in range(1, LONGEST + 1)]
-    phrases = flows[0]
-    for flow in flows[1:]:
-        phrases = phrases.union(flow)
+    def flow(size: int) -> DataFrame:
+        """What flows out of the nodes of ``size`` words; the longest phrases are whole edges, summed up already."""
+        begun = edges.where(F.col(_GRAM[size - 1]) != 0)
+        if size < LONGEST:
+            begun = begun.groupBy("lang", *_GRAM[:size]).agg(F.sum("n").alias("n"))
+        return begun.where(F.col("n") >= min_count).select("lang", F.array(*_GRAM[:size]).alias("words"), "n")
+
+    phrases = flow(1)
+    for size in range(2, LONGEST + 1):
+        phrases = phrases.union(flow(size))
     phrases = saved(phrases, "phrases")
 
     side = lambda name: phrases.select("lang", F.col("words").alias(f"{name}_words"), F.col("n").alias(name))
